@@ -23,15 +23,11 @@ def null_if_nan(c: Column) -> Column:
 def ieee_divide(n: Column, d: Column) -> Column:
     """IEEE-style division: x/0 is +-inf by the sign of x, 0/0 and NULL operands are NULL.
 
-    A NaN quotient (``inf/inf``) is also NULL.
+    A NaN quotient (``inf/inf``) is also NULL.  On a zero divisor the result
+    is ``signum(n) * inf``, which is NaN (hence NULL) for ``0/0``; each operand
+    appears twice, keeping the generated code small.
     """
-    return (
-        F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
-        .when(d != 0, null_if_nan(n / d))
-        .when(n > 0, F.lit(POS_INF))
-        .when(n < 0, F.lit(NEG_INF))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    return null_if_nan(F.when(d == 0, F.signum(n) * F.lit(POS_INF)).otherwise(n / d))
 
 
 def is_zero_over_zero(n: Column, d: Column) -> Column:

@@ -15,7 +15,7 @@ from riskloom import schema as S
 from riskloom.functions import features as FX
 from riskloom.functions.arith import (is_zero_over_zero, replace_infinite,
                                       round_half_even)
-from riskloom.operators.stats import median, unpivot_row
+from riskloom.operators.stats import median
 from riskloom.sources import company as C
 
 
@@ -169,28 +169,25 @@ def default_rate_by_staff_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ratio, records whose division gives +inf, -inf, 0/0, a missing operand, or a finite value.
 
-    One wide aggregate over the records (150 conditional counts), then a
-    30-row unpivot of the single result row.
+    Each record gets one small class code per ratio in a projection; the
+    (ratio, class) pairs are counted with a partially aggregated group-by and
+    the 150 counts pivoted into 30 rows.
     """
     recs = C.load_records(spark, data_dir)
-    aggs = []
+    classes = ["pos_inf", "neg_inf", "zero_over_zero", "missing_operand", "finite"]
+    pairs = []
     for name in S.RATIO_NAMES:
-        inputs = FX.formula_inputs(name)
-        missing = FX.any_missing(inputs)
         value = FX.derived_column(name)
-        classes = {
-            "pos_inf": ~missing & (value == float("inf")),
-            "neg_inf": ~missing & (value == float("-inf")),
-            "zero_over_zero": ~missing & value.isNull(),
-            "missing_operand": missing,
-            "finite": ~missing & value.isNotNull() & ~value.isin(float("inf"), float("-inf")),
-        }
-        for cls, cond in classes.items():
-            aggs.append(F.count_if(cond).alias(f"{name}__{cls}"))
-    wide = recs.agg(*aggs)
-    out_names = ["pos_inf", "neg_inf", "zero_over_zero", "missing_operand", "finite"]
-    return unpivot_row(wide, [], {n: [F.col(f"{n}__{o}") for o in out_names]
-                                  for n in S.RATIO_NAMES}, "ratio", out_names)
+        code = (F.when(FX.any_missing(FX.formula_inputs(name)), F.lit(3))
+                .when(value.isNull(), F.lit(2))
+                .when(value == float("inf"), F.lit(0))
+                .when(value == float("-inf"), F.lit(1))
+                .otherwise(F.lit(4)))
+        pairs.append(F.struct(F.lit(name).alias("ratio"), code.alias("cls")))
+    counts = (recs.select(F.inline(F.array(*pairs))).groupBy("ratio", "cls").count())
+    return counts.groupBy("ratio").agg(*[
+        F.coalesce(F.sum(F.when(F.col("cls") == i, F.col("count"))), F.lit(0)).alias(c)
+        for i, c in enumerate(classes)])
 
 
 __all__ = [
