@@ -282,3 +282,38 @@ def feature_array(names_col: str, columns: dict[str, F.Column]) -> F.Column:
     """Per row, the values of the model's named inputs in order (by-name lookup)."""
     lookup = F.create_map(*[x for n, c in columns.items() for x in (F.lit(n), c.cast("double"))])
     return F.transform(F.col(names_col), lambda n: F.element_at(lookup, n))
+
+
+ENSEMBLE_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("model_run", T.StringType()),
+    T.StructField("probability", T.DoubleType()), T.StructField("decision", T.IntegerType())])
+
+
+def score_ensembles(rows: DataFrame, models: dict[int, TreeModel], runs: dict[str, list[int]],
+                    cutoffs: dict[str, float]) -> DataFrame:
+    """Mean probability over a run's models and the decision at its cutoff.
+
+    ``rows`` holds record_id, model_run and ``features`` aligned with the
+    run's input names (shared by all models of the run).  Works on batch and
+    streaming frames alike.
+    """
+    for run, ids in runs.items():
+        names = {tuple(models[i].feature_names) for i in ids}
+        if len(names) != 1:
+            raise ValueError(f"models of run {run!r} do not share one input list")
+    bc = rows.sparkSession.sparkContext.broadcast((models, runs, cutoffs))
+
+    def run(batches):
+        ms, rs, cuts = bc.value
+        for pdf in batches:
+            out = []
+            for name, part in pdf.groupby("model_run"):
+                x = _matrix(part["features"])
+                probs = np.mean([1.0 / (1.0 + np.exp(-ms[i].margin(x))) for i in rs[name]], axis=0)
+                out.append(pd.DataFrame({"record_id": part["record_id"].astype("int64"),
+                                         "model_run": name, "probability": probs,
+                                         "decision": (probs > cuts[name]).astype("int32")}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return rows.select("record_id", "model_run", "features").mapInPandas(run, ENSEMBLE_SCHEMA)
