@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from riskloom.plans import (explain, explain_sql, features, features_sql, groups, groups_sql,
@@ -15,7 +17,9 @@ CASES = ([(features, features_sql, n) for n in sorted(features_sql.SQL)]
          + [(explain, explain_sql, n) for n in sorted(explain_sql.SQL)])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
-def test_jobs_match_sql(spark, sf01, module, sql_module, name):
-    got = getattr(module, name)(spark, sf01)
-    assert_same(got, duck(sf01, sql_module.SQL[name]))
+def test_jobs_match_sql(spark, data_root, folder, module, sql_module, name):
+    data = os.path.join(data_root, folder)
+    got = getattr(module, name)(spark, data)
+    assert_same(got, duck(data, sql_module.SQL[name]))
