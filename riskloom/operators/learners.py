@@ -134,7 +134,7 @@ def l2_logistic(n_rows: int, c: float = 1.0) -> LogisticRegression:
                               maxIter=1000, tol=1e-12)
 
 
-def run_parallel(tasks: list, fn, workers: int = 8) -> list:
+def run_parallel(tasks: list, fn, workers: int = 16) -> list:
     """Run independent fits concurrently (each one submits its own Spark jobs)."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
         return list(pool.map(fn, tasks))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.normal import inverse_normal_cdf_staged
-from riskloom.operators.stats import approx_quantile, exact_quantile, most_frequent
+from riskloom.operators.stats import (approx_quantile, distributed_quantiles, long_values,
+                                      most_frequent)
 
 BOUND = 1e-7  # probability clip of the quantile transform
 
@@ -35,6 +36,18 @@ def _check_finite(df: DataFrame, columns: list[str], what: str) -> None:
         raise ValueError(f"{what}: infinite values in column(s) {', '.join(bad)}")
 
 
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list]:
+    """Exact quantiles of each column's present values, computed distributed.
+
+    Returns ``{column: [q(p) for p in probs]}``, or ``None`` for a column with
+    no present value.  The result is a few numbers per column.
+    """
+    long = long_values(df, columns)
+    rows = distributed_quantiles(long, ["column_name"], probs).collect()
+    found = {r["column_name"]: list(r["quantiles"]) for r in rows}
+    return {c: found.get(c) for c in columns}
+
+
 # ------------------------------------------------------------------ imputer
 @dataclass
 class ImputerModel:
@@ -72,8 +85,7 @@ class Imputer:
     def fit(self, df: DataFrame) -> ImputerModel:
         aggs = [F.count(c).alias(f"n__{i}") for i, c in enumerate(self.columns)]
         if self.strategy == "median":
-            aggs += [exact_quantile(F.col(c), 0.5).alias(f"v__{i}")
-                     for i, c in enumerate(self.columns)]
+            medians = column_quantiles(df, self.columns, [0.5])
         elif self.strategy == "mean":
             aggs += [F.avg(c).alias(f"v__{i}") for i, c in enumerate(self.columns)]
         elif self.strategy == "most_frequent":
@@ -84,7 +96,10 @@ class Imputer:
             raise ValueError(f"unknown imputation strategy {self.strategy!r}")
         row = df.agg(*aggs).first()
         present = {c: int(row[f"n__{i}"]) for i, c in enumerate(self.columns)}
-        if self.strategy != "constant":
+        if self.strategy == "median":
+            _require_present(present, "median imputation")
+            fill = {c: float(medians[c][0]) for c in self.columns}
+        elif self.strategy != "constant":
             _require_present(present, f"{self.strategy} imputation")
             fill = {c: float(row[f"v__{i}"]) for i, c in enumerate(self.columns)}
         else:
@@ -150,9 +165,7 @@ class RobustScaler:
 
     def fit(self, df: DataFrame) -> RobustScalerModel:
         _check_finite(df, self.columns, "robust scaling")
-        row = df.agg(*[exact_quantile(F.col(c), [0.25, 0.5, 0.75]).alias(f"q__{i}")
-                       for i, c in enumerate(self.columns)]).first()
-        q = {c: row[f"q__{i}"] for i, c in enumerate(self.columns)}
+        q = column_quantiles(df, self.columns, [0.25, 0.5, 0.75])
         empty = [c for c, v in q.items() if v is None]
         if empty:
             raise ValueError(f"robust scaling: no present value in column(s) {', '.join(empty)}")
@@ -214,14 +227,15 @@ class QuantileNormalizer:
         counts = df.agg(*[F.count(c).alias(f"n__{i}") for i, c in enumerate(self.columns)]).first()
         present = {c: int(counts[f"n__{i}"]) for i, c in enumerate(self.columns)}
         _require_present(present, "quantile normalisation")
-        aggs = []
-        for i, c in enumerate(self.columns):
-            m = min(self.n_quantiles, present[c])
+        by_m: dict[int, list[str]] = {}
+        for c in self.columns:
+            by_m.setdefault(min(self.n_quantiles, present[c]), []).append(c)
+        knots: dict[str, list[float]] = {}
+        for m, cols in by_m.items():
             probs = [j / (m - 1) if m > 1 else 0.5 for j in range(m)]
-            aggs.append(exact_quantile(F.col(c), probs).alias(f"k__{i}"))
-        row = df.agg(*aggs).first()
-        return QuantileNormalizerModel({c: [float(v) for v in row[f"k__{i}"]]
-                                        for i, c in enumerate(self.columns)})
+            for c, vals in column_quantiles(df, cols, probs).items():
+                knots[c] = [float(v) for v in vals]
+        return QuantileNormalizerModel({c: knots[c] for c in self.columns})
 
 
 # ---------------------------------------------------------------- one-hot

@@ -49,10 +49,15 @@ def prefix_sums(df: DataFrame, within: list[str], order: list[str | Column],
                                                  for k in weights])
     off_w = (Window.partitionBy(*within).orderBy(_PID)
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(_PID, *within, *[
+    offsets = totals.select(F.col(_PID).alias("__o_pid"),
+                            *[F.col(c).alias(f"__o_key_{i}") for i, c in enumerate(within)], *[
         F.coalesce(F.sum(f"__t_{k}").over(off_w), F.lit(0)).alias(f"__o_{k}") for k in weights])
     # One row per range partition and group: bounded by partitions + groups.
-    out = local.join(F.broadcast(offsets), [_PID, *within], "inner")
+    cond = F.col(_PID) == F.col("__o_pid")
+    for i, c in enumerate(within):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__o_key_{i}"))
+    out = local.join(F.broadcast(offsets), cond, "inner").drop(
+        "__o_pid", *[f"__o_key_{i}" for i in range(len(within))])
     out = out.withColumns({k: F.col(f"__o_{k}") + F.col(f"__l_{k}") for k in weights})
     drop = [_PID] + [f"__{p}_{k}" for k in weights for p in ("w", "l", "o")]
     return out.drop(*drop)

@@ -1,16 +1,20 @@
 """Fitted column statistics: exact and approximate quantiles, means, modes.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which pre-aggregates
-value counts on the map side; its final merge holds the distinct values of a
-group, so :func:`approx_quantiles` (bounded rank error, constant memory) is
-offered for very wide value domains.
+Jobs use :func:`distributed_quantiles`, which never holds a group's values in
+one task.  :func:`exact_quantile` (Spark's ``percentile``, whose final merge
+keeps a group's distinct values) is kept for small, bounded groups, and
+:func:`approx_quantile` gives bounded rank error in one pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.ranking import prefix_sums
+
 
 def exact_quantile(col: Column, probs: list[float] | float) -> Column:
     """Linear-interpolated quantile(s) of the non-NULL values (position p*(n-1)).
@@ -50,3 +54,60 @@ def unpivot_row(df: DataFrame, id_cols: list[str], value_cols: dict[str, list[Co
                         *[e.alias(o) for e, o in zip(exprs, out_names)])
                for name, exprs in value_cols.items()]
     return df.select(*id_cols, F.inline(F.array(*structs)))
+
+
+def long_values(df: DataFrame, columns: list[str], keys: list[str] = (),
+                name: str = "column_name", value: str = "value") -> DataFrame:
+    """Stack ``columns`` into (keys..., column_name, value) rows; NULLs dropped."""
+    structs = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value))
+               for c in columns]
+    return df.select(*keys, F.inline(F.array(*structs))).where(F.col(value).isNotNull())
+
+
+def distributed_quantiles(long: DataFrame, group_cols: list[str], probs: list[float],
+                          value: str = "value") -> DataFrame:
+    """Exact linear-interpolated quantiles (position p*(n-1)) per group, without holding a
+    group in one task.
+
+    Values are first counted per (group, value) with map-side partial
+    aggregation, so ties collapse; the distinct values are then ranked by a
+    range-partitioned prefix sum.  Each target rank is matched against its
+    value's [first, last] rank span through a broadcast table of targets (one
+    row per group and probability).  Returns group columns, ``n`` and a
+    ``quantiles`` array aligned with ``probs``; NaN results (the mean of
+    opposite infinities) are NULL.
+    """
+    counts = long.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("__c"))
+    ranked = prefix_sums(counts, list(group_cols), [value], {"__before": F.col("__c")})
+    sizes = counts.groupBy(*group_cols).agg(F.sum("__c").alias("n"))
+    prob_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
+                         for i, p in enumerate(probs)])
+    pos = F.col("t.p") * (F.col("n") - 1)
+    targets = (sizes.select(*group_cols, "n", F.explode(prob_arr).alias("t"))
+               .select(*group_cols, "n", F.col("t.i").alias("__i"),
+                       F.floor(pos).cast("long").alias("__lo"),
+                       F.ceil(pos).cast("long").alias("__hi"),
+                       (pos - F.floor(pos)).alias("__frac")))
+    # One row per group and probability: a small broadcast.
+    both = targets.select(*group_cols, "n", "__i", "__frac",
+                          F.explode(F.array(F.struct(F.lit(0).alias("side"),
+                                                     F.col("__lo").alias("rank")),
+                                            F.struct(F.lit(1).alias("side"),
+                                                     F.col("__hi").alias("rank")))).alias("s"))
+    both = both.select(*[F.col(g).alias(f"__t_{g}") for g in group_cols], "n", "__i", "__frac",
+                       F.col("s.side").alias("__side"), F.col("s.rank").alias("__rank"))
+    cond = [F.col(g).eqNullSafe(F.col(f"__t_{g}")) for g in group_cols]
+    cond.append(F.col("__before") <= F.col("__rank"))
+    cond.append(F.col("__rank") < F.col("__before") + F.col("__c"))
+    joined = ranked.join(F.broadcast(both), reduce(lambda a, b: a & b, cond), "inner")
+    picked = joined.select(*group_cols, "n", "__i", "__frac", "__side",
+                           F.col(value).alias("__v"))
+    per_prob = picked.groupBy(*group_cols, "n", "__i", "__frac").agg(
+        F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias("__a"),
+        F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias("__b"))
+    q = F.when(F.col("__a") == F.col("__b"), F.col("__a")).otherwise(
+        F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__frac"))
+    q = F.nanvl(q, F.lit(None).cast("double"))
+    out = per_prob.groupBy(*group_cols, "n").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("__i"), q.alias("q")))).alias("__qs"))
+    return out.select(*group_cols, "n", F.transform("__qs", lambda s: s["q"]).alias("quantiles"))

@@ -15,7 +15,8 @@ from riskloom import schema as S
 from riskloom.functions import features as FX
 from riskloom.functions.arith import (is_zero_over_zero, replace_infinite,
                                       round_half_even)
-from riskloom.operators.stats import median
+from riskloom.operators.duplicates import null_safe_join
+from riskloom.operators.stats import distributed_quantiles
 from riskloom.sources import company as C
 
 
@@ -151,14 +152,20 @@ def stack_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_rate_summary(train: DataFrame) -> DataFrame:
-    """Records, defaults and median leverage (r_25_a) per staff band and segment."""
-    return (train
-            .select(F.col(S.STAFF_RANGE).alias("staff_band"), FX.has_fin().alias("has_fin"),
-                    F.col(S.LABEL), FX.derived_column("r_25_a").alias("r_25_a"))
-            .groupBy("staff_band", "has_fin")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count_if(F.col(S.LABEL) == 1).alias("defaults"),
-                 median(F.col("r_25_a")).alias("median_r_25_a")))
+    """Records, defaults and median leverage (r_25_a) per staff band and segment.
+
+    Counts come from one partially aggregated group-by; the medians from the
+    distributed exact quantile operator, joined back on the (few) group keys.
+    """
+    rows = train.select(F.col(S.STAFF_RANGE).alias("staff_band"), FX.has_fin().alias("has_fin"),
+                        F.col(S.LABEL), FX.derived_column("r_25_a").alias("value"))
+    keys = ["staff_band", "has_fin"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"),
+                                     F.count_if(F.col(S.LABEL) == 1).alias("defaults"))
+    medians = distributed_quantiles(rows.where(F.col("value").isNotNull()), keys, [0.5]) \
+        .select(*keys, F.col("quantiles")[0].alias("median_r_25_a"))
+    return null_safe_join(counts, medians, keys, "left").select(
+        *keys, "records", "defaults", "median_r_25_a")
 
 
 def default_rate_by_staff_band(spark: SparkSession, data_dir: str) -> DataFrame:
