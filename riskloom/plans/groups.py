@@ -9,6 +9,8 @@ from riskloom import schema as S
 from riskloom.functions import features as FX
 from riskloom.operators import duplicates as D
 from riskloom.operators import splits as SP
+from riskloom.operators.duplicates import attach_by_key
+from riskloom.operators.ranking import row_index
 from riskloom.session import work_dir
 from riskloom.sources import company as C
 
@@ -98,3 +100,50 @@ def shuffled_kfold(spark: SparkSession, data_dir: str, n_folds: int = S.N_FOLDS,
     """Seeded near-equal folds, statements segment."""
     df = statement_train(spark, data_dir).select(S.ID)
     return SP.shuffled_kfold(df, n_folds, seed).select(S.ID, "fold")
+
+
+def parity_key_columns(sentinel: float = -1.0) -> dict[str, F.Column]:
+    """Key of the parity numbering, in key order, with every missing value set to ``sentinel``.
+
+    Raw features (staff band recoded 1/2/3 for its three exact texts; other
+    texts kept and ordered after every number), the statements flag, the 32
+    derived features and the table flag.  Because the fill happens after the
+    derived features are computed, a missing raw value and a real -1 share a
+    key unless a derived feature separates them.
+    """
+    cols: dict[str, F.Column] = {}
+    fill = F.lit(float(sentinel))
+    code = FX.staff_code()
+    for name in S.RAW_FEATURES:
+        if name == S.STAFF_RANGE:
+            text = F.col(S.STAFF_RANGE)
+            cols["__staff_is_text"] = (text.isNotNull() & code.isNull()).cast("int")
+            cols["__staff_num"] = F.when(text.isNull(), fill).otherwise(code.cast("double"))
+            cols["__staff_text"] = F.when(code.isNull(), text)
+        else:
+            cols[name] = F.coalesce(F.col(name), fill)
+    cols["has_fin"] = FX.has_fin().cast("int")
+    for name in S.DERIVED_NAMES:
+        cols[name] = F.coalesce(FX.derived_column(name), fill)
+    cols["test_flg"] = F.when(F.col("dataset") == "test", 1).otherwise(0)
+    return cols
+
+
+def group_duplicates_dense_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense duplicate-group numbers from 0 in sorted key order, -1 fill and staff codes.
+
+    Distinct keys are ranked with the distributed row index (range
+    partitioning, no single-task window), then attached to every record with
+    the hot-key-aware join.
+    """
+    recs = C.load_records(spark, data_dir)
+    key = parity_key_columns()
+    keyed = recs.select("dataset", S.ID, *[v.alias(k) for k, v in key.items()])
+    key_cols = list(key)
+    distinct = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("group_rows"))
+    order = []
+    for c in key_cols:
+        order.append(F.col(c).asc_nulls_first())
+    numbered = row_index(distinct, [], order, name="duplicates_group")
+    out = attach_by_key(keyed, numbered, key_cols)
+    return out.select("dataset", S.ID, "test_flg", "duplicates_group", "group_rows")
