@@ -168,3 +168,62 @@ SQL = {
     "select_model_inputs": SELECT_MODEL_INPUTS,
     "rename_cast_features": RENAME_CAST_FEATURES,
 }
+
+#: Raw columns each ratio reads.
+_RATIO_INPUTS = {
+    "r_1_a": ["ar_revenue", "ab_accounts_receivable"], "r_2_a": ["ar_sale_cost", "ab_inventory"],
+    "r_3_a": ["ar_selling_expenses", "ar_total_expenses"],
+    "r_4_a": ["ar_revenue", "ab_own_capital", "ab_borrowed_capital", "ab_long_term_liabilities",
+              "ab_other_borrowings", "ab_short_term_borrowing"],
+    "r_5_a": ["ar_revenue", "ab_immobilized_assets"],
+    "r_6_a": ["ar_revenue", "ab_mobile_current_assets", "ab_cash_and_securities"],
+    "r_7_a": ["ar_sale_profit", "ar_revenue"], "r_8_a": ["ar_profit_before_tax", "ar_revenue"],
+    "r_9_a": ["ar_net_profit", "ar_revenue"],
+    "r_10_a": ["ab_short_term_borrowing", "ab_accounts_payable", "ab_other_borrowings"],
+    "r_11_a": ["ab_accounts_payable", "ab_short_term_borrowing", "ab_other_borrowings"],
+    "r_12_a": ["ab_inventory", "ar_revenue"], "r_13_a": ["ab_long_term_liabilities", "ar_revenue"],
+    "r_15_a": ["ar_taxes", "ar_revenue"], "r_16_a": ["ab_inventory", "ab_borrowed_capital"],
+    "r_17_a": ["ab_inventory", "ab_mobile_current_assets"],
+    "r_18_a": ["ab_inventory", "ab_accounts_payable"],
+    "r_19_a": ["ab_accounts_receivable", "ab_cash_and_securities"],
+    "r_20_a": ["ab_cash_and_securities", "ab_borrowed_capital"],
+    "r_21_a": ["ab_cash_and_securities", "ab_short_term_borrowing"],
+    "r_22_a": ["ab_cash_and_securities", "ab_short_term_borrowing", "ab_accounts_payable"],
+    "r_23_a": ["ab_cash_and_securities", "ab_short_term_borrowing", "ab_accounts_payable",
+               "ab_other_borrowings"],
+    "r_24_a": ["ar_profit_before_tax", "ar_net_profit"],
+    "r_25_a": ["ab_long_term_liabilities", "ab_other_borrowings", "ab_short_term_borrowing",
+               "ab_own_capital", "ab_borrowed_capital"],
+    "r_26_a": ["ab_accounts_receivable", "ab_cash_and_securities", "ab_own_capital",
+               "ab_borrowed_capital"],
+    "r_27_a": ["ab_mobile_current_assets", "ab_short_term_borrowing"],
+    "r_28_a": ["ab_mobile_current_assets", "ab_inventory", "ab_short_term_borrowing"],
+    "r_29_a": ["ar_sale_profit", "ab_own_capital", "ab_borrowed_capital"],
+    "r_30_a": ["ar_revenue", "ab_accounts_receivable", "ab_cash_and_securities"],
+    "r_31_a": ["ar_revenue", "ab_accounts_receivable", "ab_cash_and_securities", "ab_inventory"],
+}
+
+
+def _anomaly_row(name: str) -> str:
+    miss = " OR ".join(f"{c} IS NULL" for c in _RATIO_INPUTS[name])
+    v = RATIO_SQL[name]
+    return f"""SELECT '{name}' AS ratio,
+  count(*) FILTER (WHERE NOT ({miss}) AND {v} = 'inf'::DOUBLE) AS pos_inf,
+  count(*) FILTER (WHERE NOT ({miss}) AND {v} = '-inf'::DOUBLE) AS neg_inf,
+  count(*) FILTER (WHERE NOT ({miss}) AND {v} IS NULL) AS zero_over_zero,
+  count(*) FILTER (WHERE {miss}) AS missing_operand,
+  count(*) FILTER (WHERE NOT ({miss}) AND {v} IS NOT NULL AND NOT isinf({v})) AS finite
+FROM recs"""
+
+
+RATIO_ANOMALY_COUNTS = f"WITH {RECORDS_CTE}\n" + "\nUNION ALL\n".join(
+    _anomaly_row(n) for n in RATIO_SQL)
+
+INGEST_COMPANY_FILES = f"""SELECT 'train' AS dataset, {_clean_cols()}, default_12m FROM company_train
+UNION ALL
+SELECT 'test' AS dataset, {_clean_cols()}, CAST(NULL AS INTEGER) AS default_12m FROM company_test"""
+
+SQL.update({
+    "ratio_anomaly_counts": RATIO_ANOMALY_COUNTS,
+    "ingest_company_files": INGEST_COMPANY_FILES,
+})

@@ -45,3 +45,12 @@ SQL = {
     "duplicate_group_sizes": DUPLICATE_GROUP_SIZES,
     "duplicate_label_conflicts": DUPLICATE_LABEL_CONFLICTS,
 }
+
+FOLD_LEAKAGE_CHECK = f"""WITH {RECORDS_CTE},
+t AS (SELECT * FROM recs WHERE dataset = 'train'),
+g AS (SELECT min(record_id) OVER (PARTITION BY {_KEY}) AS duplicates_group, record_id FROM t)
+SELECT o.model_run, g.duplicates_group, count(DISTINCT o.fold) AS folds, count(*) AS records
+FROM oof_scores o JOIN g USING (record_id)
+GROUP BY o.model_run, g.duplicates_group HAVING count(DISTINCT o.fold) >= 2"""
+
+SQL["fold_leakage_check"] = FOLD_LEAKAGE_CHECK

@@ -128,3 +128,105 @@ SQL = {
     "fold_balance_report": FOLD_BALANCE_REPORT,
     "merge_submission_files": MERGE_SUBMISSION_FILES,
 }
+
+_REPORT_COUNTS = f"""WITH {_SCORED},
+c AS (
+  SELECT s.model_run,
+    count(*) FILTER (WHERE label = 1 AND probability > cutoff) AS tp,
+    count(*) FILTER (WHERE label = 0 AND probability > cutoff) AS fp,
+    count(*) FILTER (WHERE label = 1 AND NOT probability > cutoff) AS fn,
+    count(*) FILTER (WHERE label = 0 AND NOT probability > cutoff) AS tn
+  FROM scored s JOIN cut USING (model_run) GROUP BY s.model_run
+),
+k AS (
+  SELECT model_run, tp + fp + fn + tn AS n, tp + fn AS s1, tn + fp AS s0,
+    CASE WHEN tp + fp = 0 THEN 0 ELSE tp::DOUBLE / (tp + fp) END AS p1,
+    CASE WHEN tp + fn = 0 THEN 0 ELSE tp::DOUBLE / (tp + fn) END AS r1,
+    CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+    CASE WHEN tn + fn = 0 THEN 0 ELSE tn::DOUBLE / (tn + fn) END AS p0,
+    CASE WHEN tn + fp = 0 THEN 0 ELSE tn::DOUBLE / (tn + fp) END AS r0,
+    CASE WHEN 2 * tn + fn + fp = 0 THEN 0 ELSE 2.0 * tn / (2 * tn + fn + fp) END AS f0,
+    (tp + tn)::DOUBLE / (tp + fp + fn + tn) AS acc
+  FROM c
+)"""
+
+CLASSIFICATION_REPORT = f"""{_REPORT_COUNTS}
+SELECT model_run, '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM k
+UNION ALL SELECT model_run, '1', p1, r1, f1, s1 FROM k
+UNION ALL SELECT model_run, 'accuracy', NULL, NULL, acc, n FROM k
+UNION ALL SELECT model_run, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM k
+UNION ALL SELECT model_run, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n,
+                 (f0 * s0 + f1 * s1) / n, n FROM k"""
+
+CUTOFF_SWEEP = f"""WITH {_SCORED},
+c AS (
+  SELECT model_run, k / 100 AS cutoff,
+    count(*) FILTER (WHERE label = 1 AND probability > k / 100) AS tp,
+    count(*) FILTER (WHERE label = 0 AND probability > k / 100) AS fp,
+    count(*) FILTER (WHERE label = 1 AND NOT probability > k / 100) AS fn,
+    count(*) FILTER (WHERE label = 0 AND NOT probability > k / 100) AS tn
+  FROM scored, range(1, 31) t(k) GROUP BY model_run, k
+)
+SELECT model_run, cutoff, tp, fp, fn, tn,
+  CASE WHEN tp + fp = 0 THEN 0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+  CASE WHEN tp + fn = 0 THEN 0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+  CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+FROM c"""
+
+_PER_SEED = """per_seed AS (
+  SELECT model_run, ([45657, 45667, 45677])[i]::INTEGER AS seed, fold, weight, label,
+         seed_probs[i] AS score
+  FROM scored, range(1, 4) t(i)
+)"""
+
+CV_SUMMARY = f"""WITH {_SCORED}, {_PER_SEED},
+f AS (SELECT model_run, seed, fold,
+             round(CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END, 5) AS auc
+      FROM {_auc('per_seed', 'model_run, seed, fold', 'score')}),
+p AS (SELECT model_run, seed, CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END AS auc
+      FROM {_auc('per_seed', 'model_run, seed', 'score')})
+SELECT f.model_run, f.seed, round(avg(f.auc), 5) AS cv_mean, round(stddev_pop(f.auc), 5) AS cv_std,
+       round(any_value(p.auc), 5) AS pooled_auc
+FROM f JOIN p USING (model_run, seed) GROUP BY f.model_run, f.seed"""
+
+ENSEMBLE_CV_SUMMARY = f"""WITH {_SCORED},
+f AS (SELECT model_run, fold,
+             round(CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END, 5) AS auc
+      FROM {_auc('scored', 'model_run, fold', 'probability')}),
+p AS (SELECT model_run, CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END AS auc
+      FROM {_auc('scored', 'model_run', 'probability')})
+SELECT f.model_run, round(avg(f.auc), 5) AS CV_score, round(any_value(p.auc), 5) AS train_score,
+       round(stddev_pop(f.auc), 5) AS train_score_std
+FROM f JOIN p USING (model_run) GROUP BY f.model_run"""
+
+SLICE_SCORES = f"""WITH {_SCORED},
+band AS (SELECT DISTINCT record_id, ul_staff_range FROM company_train),
+masked AS (SELECT s.* FROM scored s JOIN band b USING (record_id)
+           WHERE b.ul_staff_range = '[1-100]')
+SELECT model_run, fold, round(CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END, 5) AS auc,
+       positives + negatives AS rows
+FROM {_auc('masked', 'model_run, fold', 'probability')}
+UNION ALL
+SELECT model_run, NULL::INTEGER, round(CASE WHEN positives > 0 AND negatives > 0 THEN auc_raw END, 5),
+       positives + negatives
+FROM {_auc('masked', 'model_run', 'probability')}"""
+
+FOLD_SPLIT_COUNTS = """WITH band AS (SELECT DISTINCT record_id, ul_staff_range FROM company_train),
+m AS (SELECT o.model_run, o.record_id, o.fold,
+             (b.record_id IS NOT NULL AND b.ul_staff_range IS NULL) AS excluded
+      FROM oof_scores o LEFT JOIN band b USING (record_id)),
+folds AS (SELECT DISTINCT model_run, fold FROM m)
+SELECT f.model_run, f.fold,
+  count(*) FILTER (WHERE m.fold <> f.fold AND NOT m.excluded) AS train_rows,
+  count(*) FILTER (WHERE m.fold = f.fold) AS held_out_rows,
+  count(*) FILTER (WHERE m.fold <> f.fold AND m.excluded) AS excluded_rows
+FROM folds f JOIN m USING (model_run) GROUP BY f.model_run, f.fold"""
+
+SQL.update({
+    "classification_report": CLASSIFICATION_REPORT,
+    "cutoff_sweep": CUTOFF_SWEEP,
+    "cv_summary": CV_SUMMARY,
+    "ensemble_cv_summary": ENSEMBLE_CV_SUMMARY,
+    "slice_scores": SLICE_SCORES,
+    "fold_split_counts": FOLD_SPLIT_COUNTS,
+})

@@ -26,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, pd.Timestamp) and v == v.normalize() and v.tzinfo is None:
+        return v.date()
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, (list, tuple)):

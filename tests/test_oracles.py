@@ -7,14 +7,17 @@ import os
 import pytest
 
 from riskloom.plans import (explain, explain_sql, features, features_sql, groups, groups_sql,
-                            scores, scores_sql)
+                            preprocess, preprocess_sql, scores, scores_sql)
+from riskloom.streaming import monitor, monitor_sql
 
 from .oracle import assert_same, duck
 
 CASES = ([(features, features_sql, n) for n in sorted(features_sql.SQL)]
-         + [(groups, groups_sql, n) for n in sorted(groups_sql.SQL)]
+         + [(groups, groups_sql, n) for n in sorted(groups_sql.SQL) if hasattr(groups, n)]
          + [(scores, scores_sql, n) for n in sorted(scores_sql.SQL)]
-         + [(explain, explain_sql, n) for n in sorted(explain_sql.SQL)])
+         + [(explain, explain_sql, n) for n in sorted(explain_sql.SQL)]
+         + [(preprocess, preprocess_sql, n) for n in sorted(preprocess_sql.SQL)]
+         + [(monitor, monitor_sql, n) for n in sorted(monitor_sql.SQL)])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -23,3 +26,8 @@ def test_jobs_match_sql(spark, data_root, folder, module, sql_module, name):
     data = os.path.join(data_root, folder)
     got = getattr(module, name)(spark, data)
     assert_same(got, duck(data, sql_module.SQL[name]))
+
+
+def test_leakage_check_matches_sql(spark, sf01):
+    assert_same(scores.fold_leakage_check(spark, sf01),
+                duck(sf01, groups_sql.SQL["fold_leakage_check"]))
