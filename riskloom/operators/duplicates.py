@@ -46,20 +46,26 @@ def group_stats(records: DataFrame, key_cols: list[str], by: list[str] = (),
 
 def attach_by_key(records: DataFrame, stats: DataFrame, key_cols: list[str],
                   by: list[str] = (), size_col: str = "group_rows",
-                  max_hot_keys: int = 1024, min_hot_rows: int = 100_000) -> DataFrame:
+                  max_hot_keys: int = 1024, min_hot_rows: int = 100_000,
+                  row_bound: int | None = None) -> DataFrame:
     """Attach per-key statistics to every record, splitting hot keys off.
 
-    Keys with at least ``max(min_hot_rows, total / max_hot_keys)`` records are
-    hot; at most ``max_hot_keys`` keys can qualify, so their broadcast is
-    bounded.  Their records are matched map-side; the remaining records take
-    a shuffle join that no longer carries the hot keys.
+    Keys with at least ``max(min_hot_rows, row_bound / max_hot_keys)`` records
+    are hot.  ``row_bound`` is an upper bound on the record count (for
+    example the delivered row count, known from file metadata); the sizes of
+    all keys sum to at most that, so at most ``max_hot_keys`` keys qualify
+    and their broadcast is bounded.  Hot records are matched map-side; the
+    others take a shuffle join that no longer carries the hot keys.  Without
+    a bound, one aggregate over ``stats`` supplies it.  The whole split is one
+    plan, so Spark reuses the exchanges the two branches share.
     """
     payload = [c for c in stats.columns if c not in key_cols and c not in by]
     cols = list(by) + list(key_cols)
-    row = stats.agg(F.sum(size_col).alias("total"), F.max(size_col).alias("largest")).first()
-    total, largest = (row["total"] or 0), (row["largest"] or 0)
-    threshold = max(min_hot_rows, math.ceil(total / max_hot_keys) if total else 1)
-    if largest < threshold:
+    if row_bound is None:
+        row = stats.agg(F.sum(size_col).alias("total")).first()
+        row_bound = int(row["total"] or 0)
+    threshold = max(min_hot_rows, math.ceil(row_bound / max_hot_keys) if row_bound else 1)
+    if row_bound < threshold:
         return null_safe_join(records, stats, cols, "inner")
     hot = stats.where(F.col(size_col) >= threshold)
     cold = stats.where(F.col(size_col) < threshold)

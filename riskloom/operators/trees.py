@@ -214,8 +214,10 @@ def model_chunks(manifest: DataFrame, nodes: DataFrame,
 
 
 def _matrix(values: pd.Series) -> np.ndarray:
-    return np.array([[np.nan if v is None else v for v in row] for row in values], dtype=float) \
-        if len(values) else np.zeros((0, 0))
+    """Rows of equal-length arrays (None for missing) as a float matrix with NaN."""
+    if not len(values):
+        return np.zeros((0, 0))
+    return np.array(values.tolist(), dtype=float)
 
 
 SCORE_SCHEMA = T.StructType([
@@ -229,6 +231,17 @@ SHAP_SCHEMA = T.StructType([
     T.StructField("phi", T.DoubleType()), T.StructField("base_value", T.DoubleType())])
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Hash-spread rows over the shuffle partitions before the Python stage, then sort
+    each partition by model so Arrow batches hold long single-model runs.
+
+    Small upstream shuffles may be coalesced into a few partitions; the tree
+    work is CPU-bound, so it gets the full partition count.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.repartition(n, "model_id", "record_id").sortWithinPartitions("model_id")
+
+
 def score_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
     """Margins and probabilities for rows (model_id, dataset, record_id, features array)."""
     bc = rows.sparkSession.sparkContext.broadcast(models)
@@ -248,7 +261,8 @@ def score_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return rows.select("model_id", "dataset", "record_id", "features").mapInPandas(run, SCORE_SCHEMA)
+    return _spread(rows.select("model_id", "dataset", "record_id", "features")) \
+        .mapInPandas(run, SCORE_SCHEMA)
 
 
 def explain_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
@@ -275,13 +289,7 @@ def explain_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return rows.select("model_id", "record_id", "features").mapInPandas(run, SHAP_SCHEMA)
-
-
-def feature_array(names_col: str, columns: dict[str, F.Column]) -> F.Column:
-    """Per row, the values of the model's named inputs in order (by-name lookup)."""
-    lookup = F.create_map(*[x for n, c in columns.items() for x in (F.lit(n), c.cast("double"))])
-    return F.transform(F.col(names_col), lambda n: F.element_at(lookup, n))
+    return _spread(rows.select("model_id", "record_id", "features")).mapInPandas(run, SHAP_SCHEMA)
 
 
 ENSEMBLE_SCHEMA = T.StructType([
@@ -317,3 +325,4 @@ def score_ensembles(rows: DataFrame, models: dict[int, TreeModel], runs: dict[st
                 yield pd.concat(out, ignore_index=True)
 
     return rows.select("record_id", "model_run", "features").mapInPandas(run, ENSEMBLE_SCHEMA)
+

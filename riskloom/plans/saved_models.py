@@ -50,12 +50,29 @@ def held_out_rows(spark: SparkSession, data_dir: str, manifest: DataFrame) -> Da
 
 
 def model_feature_rows(records: DataFrame, pairs: DataFrame, names: list[str],
-                       inf_value: float | None) -> DataFrame:
-    """Join (model, record) pairs to records and build each model's ordered input array."""
+                       inf_value: float | None, manifest: DataFrame) -> DataFrame:
+    """Join (model, record) pairs to records and build each model's ordered input array.
+
+    Models sharing one input list share one ``array(...)`` expression, picked by
+    an integer list id: plain generated code, no per-row lookups.
+    """
     cols = input_columns(names, inf_value)
     feats = records.select(S.ID, *[v.alias(k) for k, v in cols.items()])
-    j = pairs.join(feats, S.ID, "inner")
-    return j.withColumn("features", TR.feature_array("feature_names", {n: F.col(n) for n in names}))
+    lists: dict[tuple, int] = {}
+    ids = []
+    for r in manifest.select("model_id", "feature_names").collect():  # one row per model
+        key = tuple(r["feature_names"])
+        lists.setdefault(key, len(lists))
+        ids.append((int(r["model_id"]), lists[key]))
+    spark = records.sparkSession
+    list_of = spark.createDataFrame(ids, "model_id long, __list int")
+    j = pairs.join(F.broadcast(list_of), "model_id").join(feats, S.ID, "inner")
+    arr = None
+    for key, idx in lists.items():
+        value = F.array(*[F.col(n) for n in key])
+        arr = F.when(F.col("__list") == idx, value) if arr is None \
+            else arr.when(F.col("__list") == idx, value)
+    return j.withColumn("features", arr).drop("__list")
 
 
 def _chunked(manifest: DataFrame, nodes: DataFrame, build, apply) -> DataFrame:
@@ -76,13 +93,14 @@ def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test = C.load_test(spark, data_dir).withColumn("segment", segment_column())
 
     def build(sub: DataFrame) -> DataFrame:
-        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID, "feature_names")
-        train_rows = model_feature_rows(train, held, names, None).withColumn("dataset", F.lit("train"))
+        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID)
+        train_rows = model_feature_rows(train, held, names, None, sub) \
+            .withColumn("dataset", F.lit("train"))
         models = sub.select("model_id", "feature_names",
                             F.element_at(_run_segment_map(), F.col("model_run")).alias("segment"))
         test_pairs = test.select(S.ID, "segment").join(F.broadcast(models), "segment", "inner")
-        test_rows = model_feature_rows(test, test_pairs.select("model_id", S.ID, "feature_names"),
-                                       names, None).withColumn("dataset", F.lit("test"))
+        test_rows = model_feature_rows(test, test_pairs.select("model_id", S.ID), names, None,
+                                       sub).withColumn("dataset", F.lit("test"))
         cols = ["model_id", "dataset", S.ID, "features"]
         return train_rows.select(*cols).unionByName(test_rows.select(*cols))
 
@@ -103,8 +121,8 @@ def explain_saved_models(spark: SparkSession, data_dir: str,
     train = C.load_train(spark, data_dir)
 
     def build(sub: DataFrame) -> DataFrame:
-        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID, "feature_names")
-        return model_feature_rows(train, held, names, 0.0)
+        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID)
+        return model_feature_rows(train, held, names, 0.0, sub)
 
     out = _chunked(manifest, nodes, build, TR.explain_rows)
     if out_dir:

@@ -112,6 +112,19 @@ def load_records(spark: SparkSession, data_dir: str, train: bool = True,
                        load_test(spark, data_dir) if test else None)
 
 
+def delivered_rows(spark: SparkSession, data_dir: str, train: bool = True,
+                   test: bool = True) -> int:
+    """Rows delivered in the company tables (an upper bound on distinct records).
+
+    A Parquet row count comes from file footers, without reading the data.
+    """
+    total = 0
+    for name, wanted in (("company_train", train), ("company_test", test)):
+        if wanted:
+            total += spark.read.parquet(table_path(data_dir, name)).count()
+    return total
+
+
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (record_id, default_12m) pairs of the training table."""
     df = spark.read.parquet(table_path(data_dir, "company_train")).select(S.ID, S.LABEL)
