@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from riskloom import schema as S
-from riskloom.plans.features_sql import RECORDS_CTE
+from riskloom.plans.features_sql import PROFILE_SQL, RATIO_SQL, RECORDS_CTE
 
 _KEY = ", ".join(S.RAW_FEATURES)
 
@@ -54,3 +54,14 @@ FROM oof_scores o JOIN g USING (record_id)
 GROUP BY o.model_run, g.duplicates_group HAVING count(DISTINCT o.fold) >= 2"""
 
 SQL["fold_leakage_check"] = FOLD_LEAKAGE_CHECK
+
+_HAS_NA = "CAST(" + " OR ".join(f"{c} IS NULL" for c in S.RAW_FEATURES) + " AS INTEGER)"
+
+BUILD_FEATURE_TABLES = f"""WITH {RECORDS_CTE}
+SELECT dataset, record_id, {_HAS_NA} AS has_na, ar_revenue IS NOT NULL AS has_fin,
+       ar_revenue IS NULL AS no_fin,
+       {', '.join(f'{v} AS {k}' for k, v in {**RATIO_SQL, **PROFILE_SQL}.items())},
+       min(record_id) OVER (PARTITION BY dataset, {_KEY}) AS duplicates_group
+FROM recs"""
+
+SQL["build_feature_tables"] = BUILD_FEATURE_TABLES
