@@ -26,7 +26,7 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NEG_SENTINEL = -1e300
@@ -88,8 +88,13 @@ class FittedBooster:
 
 
 def fit_boosting(train: DataFrame, params: BoostingParams, seed: int,
-                 valid: DataFrame | None = None) -> FittedBooster:
-    """Fit boosted trees; with ``valid`` and a patience, stop early on its log-loss."""
+                 valid: DataFrame | None = None, refit: bool = True) -> FittedBooster:
+    """Fit boosted trees; with ``valid`` and a patience, stop early on its log-loss.
+
+    With ``refit=False`` the returned model may hold more than
+    ``best_iteration`` trees; callers then score only its first
+    ``best_iteration`` trees (see :func:`boosted_tree_nodes`).
+    """
     if valid is None or params.patience is None:
         model = params.estimator(seed, params.max_trees).fit(train)
         return FittedBooster(model, params.max_trees, params.max_trees)
@@ -102,7 +107,7 @@ def fit_boosting(train: DataFrame, params: BoostingParams, seed: int,
             break
         n = min(params.max_trees, max(2 * n, best + params.patience))
     rounds = min(params.max_trees, best + params.patience)
-    if best != n:
+    if refit and best != n:
         model = params.estimator(seed, best).fit(train)
     return FittedBooster(model, best, rounds)
 
@@ -138,3 +143,41 @@ def run_parallel(tasks: list, fn, workers: int = 16) -> list:
     """Run independent fits concurrently (each one submits its own Spark jobs)."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
         return list(pool.map(fn, tasks))
+
+
+def boosted_tree_nodes(spark: SparkSession, model, model_id: int, feature_names: list[str],
+                       path: str) -> DataFrame:
+    """Save an MLlib boosted-tree model under ``path`` and return its trees as a node table.
+
+    The node table has the catalogue layout (model_id, tree_id, node_id,
+    children, feature name, threshold, missing_left, leaf_value, cover, gain)
+    and is scored by :mod:`riskloom.operators.trees`.  Leaf values carry the
+    tree weight and MLlib's factor 2 of the logistic margin, so the
+    probability is ``sigmoid(sum of reached leaf values)`` with base value 0.
+    Thresholds are mapped back from the sentinel encoding: a split above the
+    largest finite stand-in keeps +inf on the left, and missing values
+    (the largest stand-in) always go right.
+    """
+    model.write().overwrite().save(path)
+    weights = spark.createDataFrame(list(enumerate(float(w) for w in model.treeWeights)),
+                                    "tree_id int, weight double")
+    names = F.array(*[F.lit(n) for n in feature_names])
+    data = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree_id"), "nodeData.*")
+    # One row per tree: a small broadcast.
+    j = data.join(F.broadcast(weights), "tree_id")
+    leaf = F.col("leftChild") < 0
+    raw_t = F.col("split.leftCategoriesOrThreshold")[0]
+    threshold = F.when(leaf, F.lit(None).cast("double")).when(
+        raw_t >= F.lit(POS_SENTINEL), F.lit(float("inf"))).otherwise(raw_t)
+    return j.select(
+        F.lit(int(model_id)).cast("long").alias("model_id"), F.col("tree_id").cast("int"),
+        F.col("id").alias("node_id"), F.col("leftChild").alias("left_child"),
+        F.col("rightChild").alias("right_child"),
+        F.when(leaf, F.lit(None).cast("string"))
+        .otherwise(F.element_at(names, F.col("split.featureIndex") + 1)).alias("feature"),
+        threshold.alias("threshold"),
+        F.when(leaf, F.lit(None).cast("boolean")).otherwise(F.lit(False)).alias("missing_left"),
+        F.when(leaf, 2.0 * F.col("weight") * F.col("prediction")).alias("leaf_value"),
+        F.col("rawCount").cast("double").alias("cover"),
+        F.when(leaf, F.lit(None).cast("double")).otherwise(F.col("gain")).alias("gain"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from riskloom.functions.arith import cutoff_decision
 from riskloom.operators import learners as L
 from riskloom.operators import metrics as M
 from riskloom.operators import splits as SP
+from riskloom.operators import trees as TR
 from riskloom.operators.preprocess import Imputer
 from riskloom.plans import preprocess as PRE
 from riskloom.plans.features import model_inputs
@@ -164,17 +165,21 @@ class CVResult:
 
 def cross_validate_preset(spark: SparkSession, data_dir: str, preset: Preset,
                           run_dir: str | None = None, reuse: bool = True) -> CVResult:
-    """Fit one model per seed and fold (loading any already saved under ``run_dir``)."""
+    """Fit one model per seed and fold (reusing any already saved under ``run_dir``)."""
     recs = segment_records(spark, data_dir, preset.segment)
     folds = materialize(group_folds(recs, preset.n_folds))
+    run_dir = run_dir or work_dir(spark, f"run-{preset.name}")
+    if preset.learner == "forest":
+        return _cv_forest(spark, recs, folds, preset, run_dir, reuse)
+    return _cv_boosted(spark, recs, folds, preset, run_dir, reuse)
+
+
+def _cv_forest(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
     mat = design_matrix(recs, preset)
     mat = materialize(mat.join(folds.select(S.ID, "fold"), S.ID, "left"))
     train = mat.where(F.col("dataset") == "train")
     test = mat.where(F.col("dataset") == "test")
-    run_dir = run_dir or work_dir(spark, f"run-{preset.name}")
     tasks = [(seed, k) for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
-    model_cls = RandomForestClassificationModel if preset.learner == "forest" \
-        else GBTClassificationModel
 
     def fit(task):
         seed, k = task
@@ -182,15 +187,13 @@ def cross_validate_preset(spark: SparkSession, data_dir: str, preset: Preset,
         meta_path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}-meta")
         saved = _read_meta(spark, meta_path) if reuse else None
         if saved is not None:
-            model = model_cls.load(path)
+            model = RandomForestClassificationModel.load(path)
             best, rounds = saved
         else:
-            fitted = _fit_one(preset, train.where(F.col("fold") != k), seed,
-                              train.where(F.col("fold") == k))
+            fitted = _fit_one(preset, train.where(F.col("fold") != k), seed)
             model, best, rounds = fitted.model, fitted.best_iteration, fitted.rounds_run
             model.write().overwrite().save(path)
-            spark.createDataFrame([(best, rounds)], "best_iteration int, rounds_run int") \
-                .coalesce(1).write.mode("overwrite").json(meta_path)
+            _write_meta(spark, meta_path, best, rounds)
         held = L.positive_probability(model, train.where(F.col("fold") == k)).select(
             F.lit(seed).alias("seed"), S.ID, "fold", F.col("probability_1").alias("probability"))
         tst = L.positive_probability(model, test).select(
@@ -199,14 +202,76 @@ def cross_validate_preset(spark: SparkSession, data_dir: str, preset: Preset,
         return (seed, k, best, rounds, path), held, tst
 
     results = L.run_parallel(tasks, fit)
-    oof = results[0][1]
-    tst = results[0][2]
+    oof, tst = results[0][1], results[0][2]
     for _, h, t in results[1:]:
-        oof = oof.unionByName(h)
-        tst = tst.unionByName(t)
+        oof, tst = oof.unionByName(h), tst.unionByName(t)
     return CVResult(oof, tst, [r[0] for r in results], folds)
 
 
+CATALOGUE_SCHEMA = ("model_id long, model_run string, seed int, fold int, "
+                    "feature_names array<string>, cutoff double, learning_rate double, "
+                    "max_depth int, best_iteration int, rounds_run int, base_value double, "
+                    "path string")
+
+
+def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
+    """Boosted folds: fit without refitting, export each model's trees to the run
+    catalogue, then score every held-out and test record with the first
+    ``best_iteration`` trees in one distributed pass."""
+    mat = design_matrix(recs, preset)
+    mat = materialize(mat.join(folds.select(S.ID, "fold"), S.ID, "left"))
+    train = mat.where(F.col("dataset") == "train")
+    tasks = [(seed, k) for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
+    params = preset.boosting
+
+    def fit(task):
+        seed, k = task
+        model_id = seed * 100 + k
+        path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}")
+        nodes_path = os.path.join(run_dir, "tree_nodes", f"model={model_id}")
+        meta_path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}-meta")
+        saved = _read_meta(spark, meta_path) if reuse else None
+        if saved is None:
+            fitted = L.fit_boosting(train.where(F.col("fold") != k), params, seed,
+                                    train.where(F.col("fold") == k), refit=False)
+            nodes = L.boosted_tree_nodes(spark, fitted.model, model_id, preset.inputs, path)
+            nodes.write.mode("overwrite").parquet(nodes_path)
+            saved = (fitted.best_iteration, fitted.rounds_run)
+            _write_meta(spark, meta_path, *saved)
+        return (model_id, preset.name, seed, k, list(preset.inputs), float(preset.cutoff),
+                float(params.learning_rate), int(params.max_depth), int(saved[0]),
+                int(saved[1]), 0.0, nodes_path)
+
+    rows = L.run_parallel(tasks, fit)
+    catalogue = spark.createDataFrame(rows, CATALOGUE_SCHEMA)
+    catalogue.write.mode("overwrite").parquet(os.path.join(run_dir, "model_manifest"))
+    nodes = spark.read.parquet(*[r[-1] for r in rows])
+    models = TR.load_models(catalogue, nodes)
+
+    inputs = model_inputs(recs, preset.inputs).select(
+        "dataset", S.ID, F.array(*preset.inputs).alias("features"))
+    ids = catalogue.select("model_id", "seed", "fold")
+    held_pairs = folds.select(S.ID, "fold").join(F.broadcast(ids), "fold")
+    held = held_pairs.join(inputs.where(F.col("dataset") == "train"), S.ID)
+    # Every test record is scored by every fold-seed model of the run.
+    test_pairs = inputs.where(F.col("dataset") == "test").withColumn(
+        "model_id", F.explode(F.array(*[F.lit(int(r[0])).cast("long") for r in rows])))
+    cols = ["model_id", "dataset", S.ID, "features"]
+    scored = materialize(TR.score_rows(held.select(*cols).unionByName(test_pairs.select(*cols)),
+                                       models).join(F.broadcast(ids), "model_id"))
+    oof = scored.where(F.col("dataset") == "train").select(
+        F.col("seed").cast("int"), S.ID, F.col("fold").cast("int"), "probability")
+    tst = scored.where(F.col("dataset") == "test").select(
+        F.col("seed").cast("int"), F.col("fold").cast("int"), S.ID, "probability")
+    manifest = [(r[2], r[3], r[8], r[9], r[11]) for r in rows]
+    return CVResult(oof, tst, manifest, folds)
+
+
+def _write_meta(spark: SparkSession, path: str, best: int, rounds: int) -> None:
+    spark.createDataFrame([(best, rounds)], "best_iteration int, rounds_run int") \
+        .coalesce(1).write.mode("overwrite").json(path)
+
+
 def _read_meta(spark: SparkSession, path: str):
     """(best_iteration, rounds_run) of a saved model, or None if it was never saved."""
     try:
