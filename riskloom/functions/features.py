@@ -127,12 +127,19 @@ def has_na(columns: list[str] = S.RAW_FEATURES) -> Column:
 
 
 def has_fin(statement_column: str = "ar_revenue") -> Column:
-    """Financial statements present: the marker column is not missing."""
-    return F.col(statement_column).isNotNull()
+    """Financial statements present: the marker column is neither NULL nor NaN.
+
+    NaN-aware, so it means the same on delivered and on cleaned columns and
+    can filter rows at the scan.
+    """
+    c = F.col(statement_column)
+    return c.isNotNull() & ~F.isnan(c)
 
 
 def no_fin(statement_column: str = "ar_revenue") -> Column:
-    return F.col(statement_column).isNull()
+    """Financial statements absent: the marker column is NULL or NaN."""
+    c = F.col(statement_column)
+    return c.isNull() | F.isnan(c)
 
 
 def staff_code(column: str = S.STAFF_RANGE) -> Column:

@@ -86,8 +86,8 @@ def round_model_inputs(spark: SparkSession, data_dir: str,
 
 def statement_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with revenue present (the statements segment), both tables."""
-    recs = C.load_records(spark, data_dir)
-    return recs.where(FX.has_fin()).select("dataset", S.ID)
+    recs = C.load_records(spark, data_dir, where=FX.has_fin())
+    return recs.select("dataset", S.ID)
 
 
 def _incomplete(df: DataFrame) -> F.Column:
@@ -118,7 +118,7 @@ def encode_staff_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_model_inputs(spark: SparkSession, data_dir: str,
                         inputs: list[str] = S.STATEMENT_INPUTS) -> DataFrame:
     """Statements segment projected onto the preset inputs, label kept apart as target."""
-    recs = C.load_records(spark, data_dir).where(FX.has_fin())
+    recs = C.load_records(spark, data_dir, where=FX.has_fin())
     feats = model_inputs(recs, [n for n in inputs if n in FX.DERIVED_FORMULAS], rounded=False)
     feats = feats.withColumn("target", F.col(S.LABEL))
     return select_features(feats, inputs + ["target"], keep=["dataset", S.ID])

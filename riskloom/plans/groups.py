@@ -79,7 +79,7 @@ def group_kfold(spark: SparkSession, data_dir: str, n_folds: int = S.N_FOLDS) ->
 
 def statement_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct training records of the statements segment."""
-    return C.load_train(spark, data_dir).where(FX.has_fin())
+    return C.load_train(spark, data_dir, where=FX.has_fin())
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str, test_size: float = 0.2,

@@ -28,11 +28,11 @@ def forest_frame(records: DataFrame, columns: list[str] = S.FOREST_CONTINUOUS,
 
 
 def _fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_frame(C.load_train(spark, data_dir).where(FX.has_fin()))
+    return forest_frame(C.load_train(spark, data_dir, where=FX.has_fin()))
 
 
 def _apply_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forest_frame(C.load_records(spark, data_dir).where(FX.has_fin()))
+    return forest_frame(C.load_records(spark, data_dir, where=FX.has_fin()))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

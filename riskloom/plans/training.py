@@ -57,8 +57,8 @@ FOREST_PRESET = Preset("fin_forest", "fin", S.FOREST_CONTINUOUS, S.FOREST_CUTOFF
 # ------------------------------------------------------------------ inputs
 def segment_records(spark: SparkSession, data_dir: str, segment: str) -> DataFrame:
     """Distinct records of both tables in one segment, with raw features and label."""
-    recs = C.load_records(spark, data_dir).withColumn("segment", segment_column())
-    return recs.where(F.col("segment") == segment)
+    wanted = FX.has_fin() if segment == "fin" else FX.no_fin()
+    return C.load_records(spark, data_dir, where=wanted).withColumn("segment", segment_column())
 
 
 def design_matrix(records: DataFrame, preset: Preset, fit_rows: DataFrame | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """L2 logistic regression on median-filled no-statements inputs; one row per term."""
-    train = C.load_train(spark, data_dir).where(FX.no_fin()).select(S.ID, S.LABEL,
+    train = C.load_train(spark, data_dir, where=FX.no_fin()).select(S.ID, S.LABEL,
                                                                      *S.NO_STATEMENT_INPUTS)
     filled = Imputer(S.NO_STATEMENT_INPUTS, "median").fit(train).transform(train)
     mat = materialize(L.assemble(filled, S.NO_STATEMENT_INPUTS, S.LABEL, encode_for_trees=False))
@@ -328,15 +328,16 @@ def run_preset(spark: SparkSession, data_dir: str, preset: Preset,
     O.write_submission(submission.orderBy("id"), os.path.join(run_dir, "submission"))
     _write_report(spark, hold, report, os.path.join(run_dir, "report"))
     recs = segment_records(spark, data_dir, preset.segment)
-    held_inputs = model_inputs(recs.where(F.col("dataset") == "train"),
-                               [c for c in preset.inputs if c in FX.DERIVED_FORMULAS]) \
+    held_inputs = model_inputs(recs.where(F.col("dataset") == "train"), preset.inputs) \
         .join(res.folds.select(S.ID, "fold"), S.ID)
     held_inputs.select("fold", S.ID, *preset.inputs).write.mode("overwrite") \
         .partitionBy("fold").parquet(os.path.join(run_dir, "fold_sets"))
-    spark.createDataFrame([(preset.name, s, k, b, r, p) for s, k, b, r, p in res.manifest],
-                          "model_run string, seed int, fold int, best_iteration int, "
-                          "rounds_run int, path string") \
-        .write.mode("overwrite").parquet(os.path.join(run_dir, "manifest"))
+    if preset.learner == "forest":
+        # Boosted runs already wrote their catalogue (manifest plus tree nodes).
+        spark.createDataFrame([(preset.name, s, k, b, r, p) for s, k, b, r, p in res.manifest],
+                              "model_run string, seed int, fold int, best_iteration int, "
+                              "rounds_run int, path string") \
+            .write.mode("overwrite").parquet(os.path.join(run_dir, "model_manifest"))
     C.write_tables(feature_table(spark, data_dir), os.path.join(run_dir, "feature_tables"))
     return {"submission": submission, "report": report, "holdout": hold, "oof": res.oof}
 

@@ -79,14 +79,30 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys or [S.ID])
 
 
-def load_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct training records with NaN read as missing."""
-    return distinct_records(read_company(spark, table_path(data_dir, "company_train"), True))
+def load_train(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Distinct training records with NaN read as missing.
+
+    ``where`` is a row predicate that means the same on delivered and cleaned
+    columns (NaN-aware, like the segment flags).  It is applied to the
+    delivered rows, before cleaning and de-duplication: copies of a record
+    are identical, so they pass or fail together, and the filter reaches the
+    Parquet scan instead of following a shuffle.
+    """
+    return distinct_records(_read_where(spark, table_path(data_dir, "company_train"), True,
+                                        where))
+
+
+def load_test(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Distinct test records with NaN read as missing (``where`` as in :func:`load_train`)."""
+    return distinct_records(_read_where(spark, table_path(data_dir, "company_test"), False,
+                                        where))
 
 
-def load_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct test records with NaN read as missing."""
-    return distinct_records(read_company(spark, table_path(data_dir, "company_test"), False))
+def _read_where(spark: SparkSession, path: str, with_label: bool, where) -> DataFrame:
+    df = spark.read.parquet(path)
+    if where is not None:
+        df = df.where(where)
+    return clean_company(df, with_label, os.path.basename(path.rstrip("/")))
 
 
 def tag_dataset(train: DataFrame | None, test: DataFrame | None) -> DataFrame:
@@ -106,10 +122,10 @@ def tag_dataset(train: DataFrame | None, test: DataFrame | None) -> DataFrame:
 
 
 def load_records(spark: SparkSession, data_dir: str, train: bool = True,
-                 test: bool = True) -> DataFrame:
+                 test: bool = True, where=None) -> DataFrame:
     """Distinct records of both tables with a ``dataset`` column."""
-    return tag_dataset(load_train(spark, data_dir) if train else None,
-                       load_test(spark, data_dir) if test else None)
+    return tag_dataset(load_train(spark, data_dir, where) if train else None,
+                       load_test(spark, data_dir, where) if test else None)
 
 
 def delivered_rows(spark: SparkSession, data_dir: str, train: bool = True,
