@@ -71,13 +71,18 @@ class BoostingParams:
     def patience_for(learning_rate: float) -> int:
         return int(round(5 / learning_rate))
 
+    weight_col: str | None = None  # fit weight column; None fits with unit weights
+
     def estimator(self, seed: int, n_trees: int) -> GBTClassifier:
-        return GBTClassifier(
+        est = GBTClassifier(
             featuresCol="features", labelCol="label", lossType="logistic", maxIter=n_trees,
             maxDepth=self.max_depth, stepSize=self.learning_rate,
             subsamplingRate=self.row_subsample,
             featureSubsetStrategy=str(self.column_subsample),
             minInstancesPerNode=self.min_rows_per_leaf, maxBins=self.max_bins, seed=seed)
+        if self.weight_col:
+            est = est.setWeightCol(self.weight_col)
+        return est
 
 
 @dataclass
@@ -127,16 +132,19 @@ def random_forest(seed: int, num_trees: int = 120, max_depth: int = 15,
                                   featureSubsetStrategy="sqrt", seed=seed)
 
 
-def l2_logistic(n_rows: int, c: float = 1.0) -> LogisticRegression:
-    """Minimises ``C * sum(log-loss) + |w|^2 / 2`` (intercept unpenalised).
+def l2_logistic(n_rows: int, c: float = 1.0, penalty: str = "l2") -> LogisticRegression:
+    """Minimises ``C * sum(log-loss) + |w|^2 / 2`` (``penalty='l2'``) or
+    ``C * sum(log-loss) + |w|_1`` (``penalty='l1'``); the intercept is unpenalised.
 
-    MLlib minimises ``mean(log-loss) + regParam * |w|^2 / 2``, so
-    ``regParam = 1 / (C * n)``; ``standardization=False`` keeps the penalty on
-    the raw coefficients.
+    MLlib minimises ``mean(log-loss) + regParam * (a |w|_1 + (1 - a) |w|^2 / 2)``,
+    so ``regParam = 1 / (C * n)`` with ``a`` = 0 or 1; ``standardization=False``
+    keeps the penalty on the raw coefficients.
     """
+    if penalty not in ("l1", "l2"):
+        raise ValueError(f"penalty must be 'l1' or 'l2', not {penalty!r}")
     return LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n_rows),
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                              maxIter=1000, tol=1e-12)
+                              elasticNetParam=1.0 if penalty == "l1" else 0.0,
+                              standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12)
 
 
 def run_parallel(tasks: list, fn, workers: int = 16) -> list:
@@ -158,7 +166,7 @@ def boosted_tree_nodes(spark: SparkSession, model, model_id: int, feature_names:
     largest finite stand-in keeps +inf on the left, and missing values
     (the largest stand-in) always go right.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     weights = spark.createDataFrame(list(enumerate(float(w) for w in model.treeWeights)),
                                     "tree_id int, weight double")
     names = F.array(*[F.lit(n) for n in feature_names])

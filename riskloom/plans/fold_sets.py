@@ -26,7 +26,7 @@ def held_out_inputs(spark: SparkSession, data_dir: str, model_run: str = "fin_lg
 
 
 def write_fold_sets(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").partitionBy("fold").parquet(path)
+    df.write.mode("errorifexists").partitionBy("fold").parquet(path)
     return path
 
 

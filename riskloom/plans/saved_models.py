@@ -126,6 +126,6 @@ def explain_saved_models(spark: SparkSession, data_dir: str,
 
     out = _chunked(manifest, nodes, build, TR.explain_rows)
     if out_dir:
-        out.write.mode("overwrite").parquet(out_dir)
+        out.write.mode("errorifexists").parquet(out_dir)
         return spark.read.parquet(out_dir)
     return out

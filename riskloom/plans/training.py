@@ -46,6 +46,10 @@ class Preset:
     seeds: list[int] = field(default_factory=lambda: list(S.TRAIN_SEEDS))
     n_folds: int = S.N_FOLDS
     holdout_size: float = 0.2
+    #: Records matching this predicate leave training only; they are still held out and scored.
+    exclude: object = None
+    #: Optional fit-weight column of the records (evaluation stays unweighted).
+    fit_weight: str | None = None
 
 
 STATEMENTS = Preset("fin_lgbm", "fin", S.STATEMENT_INPUTS, S.STATEMENTS_CUTOFF)
@@ -69,13 +73,24 @@ def design_matrix(records: DataFrame, preset: Preset, fit_rows: DataFrame | None
         mat = PRE.preprocess_matrix(fit, PRE.forest_frame(records), [S.STAFF_RANGE],
                                     S.FOREST_CONTINUOUS,
                                     categories={S.STAFF_RANGE: list(S.STAFF_CODES)})
-        labels = records.select("dataset", S.ID, S.LABEL)
+        labels = _training_flags(records, preset).select("dataset", S.ID, S.LABEL, "__excluded",
+                                                         "__fit_w")
         mat = mat.join(labels, ["dataset", S.ID])
-        cols = [c for c in mat.columns if c not in ("dataset", S.ID, S.LABEL)]
+        cols = [c for c in mat.columns
+                if c not in ("dataset", S.ID, S.LABEL, "__excluded", "__fit_w")]
         return L.assemble(mat, cols, S.LABEL, encode_for_trees=False).select(
-            "dataset", S.ID, "label", "features")
+            "dataset", S.ID, "label", "features", "__excluded", "__fit_w")
     rounded = model_inputs(records, preset.inputs)
-    return L.assemble(rounded, preset.inputs, S.LABEL).select("dataset", S.ID, "label", "features")
+    extra = _training_flags(rounded, preset)
+    return L.assemble(extra, preset.inputs, S.LABEL).select("dataset", S.ID, "label", "features",
+                                                            "__excluded", "__fit_w")
+
+
+def _training_flags(df: DataFrame, preset: Preset) -> DataFrame:
+    excluded = F.lit(False) if preset.exclude is None else F.coalesce(preset.exclude, F.lit(False))
+    weight = F.lit(1.0) if not preset.fit_weight else \
+        F.coalesce(F.col(preset.fit_weight).cast("double"), F.lit(1.0))
+    return df.withColumns({"__excluded": excluded, "__fit_w": weight})
 
 
 def group_folds(records: DataFrame, n_folds: int) -> DataFrame:
@@ -190,9 +205,9 @@ def _cv_forest(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
             model = RandomForestClassificationModel.load(path)
             best, rounds = saved
         else:
-            fitted = _fit_one(preset, train.where(F.col("fold") != k), seed)
+            fitted = _fit_one(preset, _fit_rows(train, k), seed)
             model, best, rounds = fitted.model, fitted.best_iteration, fitted.rounds_run
-            model.write().overwrite().save(path)
+            model.write().save(path)
             _write_meta(spark, meta_path, best, rounds)
         held = L.positive_probability(model, train.where(F.col("fold") == k)).select(
             F.lit(seed).alias("seed"), S.ID, "fold", F.col("probability_1").alias("probability"))
@@ -223,6 +238,8 @@ def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
     train = mat.where(F.col("dataset") == "train")
     tasks = [(seed, k) for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
     params = preset.boosting
+    if preset.fit_weight:
+        params = L.BoostingParams(**{**params.__dict__, "weight_col": "__fit_w"})
 
     def fit(task):
         seed, k = task
@@ -232,10 +249,10 @@ def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
         meta_path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}-meta")
         saved = _read_meta(spark, meta_path) if reuse else None
         if saved is None:
-            fitted = L.fit_boosting(train.where(F.col("fold") != k), params, seed,
+            fitted = L.fit_boosting(_fit_rows(train, k), params, seed,
                                     train.where(F.col("fold") == k), refit=False)
             nodes = L.boosted_tree_nodes(spark, fitted.model, model_id, preset.inputs, path)
-            nodes.write.mode("overwrite").parquet(nodes_path)
+            nodes.write.mode("errorifexists").parquet(nodes_path)
             saved = (fitted.best_iteration, fitted.rounds_run)
             _write_meta(spark, meta_path, *saved)
         return (model_id, preset.name, seed, k, list(preset.inputs), float(preset.cutoff),
@@ -244,7 +261,8 @@ def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
 
     rows = L.run_parallel(tasks, fit)
     catalogue = spark.createDataFrame(rows, CATALOGUE_SCHEMA)
-    catalogue.write.mode("overwrite").parquet(os.path.join(run_dir, "model_manifest"))
+    # Appended: a resumed run adds its rows and never removes earlier ones.
+    catalogue.write.mode("append").parquet(os.path.join(run_dir, "model_manifest"))
     nodes = spark.read.parquet(*[r[-1] for r in rows])
     models = TR.load_models(catalogue, nodes)
 
@@ -267,9 +285,14 @@ def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
     return CVResult(oof, tst, manifest, folds)
 
 
+def _fit_rows(train: DataFrame, k: int) -> DataFrame:
+    """Training rows of fold ``k``'s model: other folds, excluded records left out."""
+    return train.where((F.col("fold") != k) & ~F.col("__excluded"))
+
+
 def _write_meta(spark: SparkSession, path: str, best: int, rounds: int) -> None:
     spark.createDataFrame([(best, rounds)], "best_iteration int, rounds_run int") \
-        .coalesce(1).write.mode("overwrite").json(path)
+        .coalesce(1).write.mode("errorifexists").json(path)
 
 
 def _read_meta(spark: SparkSession, path: str):
@@ -330,14 +353,14 @@ def run_preset(spark: SparkSession, data_dir: str, preset: Preset,
     recs = segment_records(spark, data_dir, preset.segment)
     held_inputs = model_inputs(recs.where(F.col("dataset") == "train"), preset.inputs) \
         .join(res.folds.select(S.ID, "fold"), S.ID)
-    held_inputs.select("fold", S.ID, *preset.inputs).write.mode("overwrite") \
+    held_inputs.select("fold", S.ID, *preset.inputs).write.mode("errorifexists") \
         .partitionBy("fold").parquet(os.path.join(run_dir, "fold_sets"))
     if preset.learner == "forest":
         # Boosted runs already wrote their catalogue (manifest plus tree nodes).
         spark.createDataFrame([(preset.name, s, k, b, r, p) for s, k, b, r, p in res.manifest],
                               "model_run string, seed int, fold int, best_iteration int, "
                               "rounds_run int, path string") \
-            .write.mode("overwrite").parquet(os.path.join(run_dir, "model_manifest"))
+            .write.mode("append").parquet(os.path.join(run_dir, "model_manifest"))
     C.write_tables(feature_table(spark, data_dir), os.path.join(run_dir, "feature_tables"))
     return {"submission": submission, "report": report, "holdout": hold, "oof": res.oof}
 
@@ -346,7 +369,7 @@ def _write_report(spark: SparkSession, hold: DataFrame, report: DataFrame, path:
     """Write the hold-out metrics and cross-validated scores as one JSON record."""
     # Both inputs are single-row metric tables.
     row = {**hold.first().asDict(), **report.first().asDict()}
-    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
+    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(path)
 
 
 def train_statements_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,3 +474,24 @@ def vector_to_list(col: str, size: int) -> F.Column:
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
                        lambda i: F.coalesce(F.element_at(arr, i + 1), F.lit(0.0)))
 
+
+
+def explain_run(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Exact TreeSHAP attributions of a boosted run's models on the records each held out.
+
+    Reads only the run folder: the model catalogue, the exported tree nodes and
+    the fold sets (the inputs the models scored).  One row per model, record
+    and input, with the expected margin as ``base_value``.
+    """
+    catalogue = spark.read.parquet(os.path.join(run_dir, "model_manifest"))
+    # A resumed run appends catalogue rows; the latest row of each model wins.
+    catalogue = catalogue.groupBy("model_id").agg(
+        F.max_by(F.struct(*[c for c in catalogue.columns if c != "model_id"]),
+                 F.col("best_iteration")).alias("m")).select("model_id", "m.*")
+    nodes = spark.read.parquet(os.path.join(run_dir, "tree_nodes")).drop("model")
+    models = TR.load_models(catalogue, nodes)
+    names = list(next(iter(models.values())).feature_names)
+    sets = spark.read.parquet(os.path.join(run_dir, "fold_sets"))
+    pairs = sets.join(F.broadcast(catalogue.select("model_id", "fold")), "fold")
+    rows = pairs.select("model_id", S.ID, F.array(*[F.col(n) for n in names]).alias("features"))
+    return TR.explain_rows(rows, models)

@@ -161,5 +161,5 @@ def ingest(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
 
 def write_tables(df: DataFrame, out_dir: str, partition_by: str = "dataset") -> str:
     """Publish typed tables as Parquet, one folder per dataset value."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(out_dir)
+    df.write.mode("errorifexists").partitionBy(partition_by).parquet(out_dir)
     return out_dir

@@ -77,6 +77,6 @@ def write_submission(df: DataFrame, path: str, sep: str = ";") -> str:
     A sorted frame is written as ordered part files; read in name order they
     form one file in ascending id, without funnelling the data through one task.
     """
-    df.select("id", "predict").write.mode("overwrite").option("header", True) \
+    df.select("id", "predict").write.mode("errorifexists").option("header", True) \
         .option("sep", sep).csv(path)
     return path

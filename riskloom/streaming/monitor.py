@@ -2,14 +2,17 @@
 
 Two complete-mode aggregations run over the stream: row-level totals after
 dropping identical repeated rows, and distinct records per run and day.
-Late rows simply update the totals of their own day.  Each trigger rewrites
-the small per-day result tables, so replays after a restart are idempotent.
+Late rows simply update the totals of their own day.  Each trigger writes
+the small per-day result table to its own ``batch=<id>`` folder; a batch
+replayed after a restart finds its folder already written and skips it, so
+nothing is removed or counted twice.  Readers take the latest batch.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,24 @@ TEST_SCORES_SCHEMA = ("model_run string, record_id long, model_probs array<doubl
                       "scored_at timestamp")
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_batch(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = os.path.join(path, f"batch={batch_id}")
+        try:
+            batch.write.mode("errorifexists").parquet(target)
+        except AnalysisException as err:
+            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+                raise
     return write
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The result table written by the most recent trigger."""
+    df = spark.read.parquet(path)
+    last = df.agg(F.max("batch")).first()[0]
+    return df.where(F.col("batch") == last).drop("batch")
+
+
 def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          spread_limit: float = 0.1) -> DataFrame:
     """Records, mean probability and high-spread rows per run and UTC scoring day."""
@@ -43,13 +58,13 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     queries = []
     for name, frame in (("rows", rows), ("records", records)):
         queries.append(frame.writeStream.outputMode("complete")
-                       .foreachBatch(_overwrite(os.path.join(base, name)))
+                       .foreachBatch(_write_batch(os.path.join(base, name)))
                        .option("checkpointLocation", os.path.join(base, f"checkpoint-{name}"))
                        .trigger(availableNow=True).start())
     for q in queries:
         q.awaitTermination()
-    a = spark.read.parquet(os.path.join(base, "rows"))
-    b = spark.read.parquet(os.path.join(base, "records"))
+    a = latest_batch(spark, os.path.join(base, "rows"))
+    b = latest_batch(spark, os.path.join(base, "records"))
     return a.join(b, ["model_run", "day"]).select(
         "model_run", "day", F.col("records").cast("long"),
         (F.col("prob_sum") / F.col("rows")).alias("mean_probability"),

@@ -22,7 +22,7 @@ def _plan(df) -> str:
 
 
 def test_fold_set_read_prunes_partitions(spark, sf001):
-    path = tempfile.mkdtemp(prefix="fold-sets-", dir="/tmp")
+    path = os.path.join(tempfile.mkdtemp(prefix="fold-sets-", dir="/tmp"), "sets")
     fold_sets.write_fold_sets(fold_sets.held_out_inputs(spark, sf001), path)
     one = fold_sets.read_fold_set(spark, path, fold=2)
     assert "PartitionFilters: [isnotnull(fold" in _plan(one)

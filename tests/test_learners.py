@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import numpy as np
@@ -30,7 +31,8 @@ def test_exported_trees_score_like_mllib(spark):
     mat = L.assemble(df, ["a", "b", "c"], "y")
     params = L.BoostingParams(max_trees=12, min_rows_per_leaf=10, max_depth=3, patience=None)
     model = params.estimator(7, 12).fit(mat)
-    nodes = L.boosted_tree_nodes(spark, model, 1, ["a", "b", "c"], tempfile.mkdtemp(dir="/tmp"))
+    nodes = L.boosted_tree_nodes(spark, model, 1, ["a", "b", "c"],
+                                 os.path.join(tempfile.mkdtemp(dir="/tmp"), "model"))
     catalogue = spark.createDataFrame([(1, ["a", "b", "c"], 0.0, 12)],
                                       "model_id long, feature_names array<string>, "
                                       "base_value double, best_iteration int")
@@ -71,3 +73,28 @@ def test_l2_logistic_reaches_the_optimum(spark):
         hess = (xb * (p * (1 - p))[:, None]).T @ xb + np.diag([0.0, 1.0, 1.0])
         w -= np.linalg.solve(hess, grad)
     assert np.allclose(got, w, rtol=1e-3, atol=1e-6)
+
+
+def test_trained_run_is_explained_additively(spark, sf001):
+    from riskloom import schema as S
+    from riskloom.plans import training as T
+
+    small = T.Preset("fin_small", "fin", S.STATEMENT_INPUTS, 0.05, n_folds=2, seeds=[1],
+                     boosting=L.BoostingParams(max_trees=8, patience=3, first_chunk=4,
+                                               min_rows_per_leaf=20, max_depth=3))
+    run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = T.run_preset(spark, sf001, small, run_dir=os.path.join(run_dir, "r"))
+    assert out["submission"].where(~F.col("predict").isin(0, 1)).count() == 0
+    phi = T.explain_run(spark, os.path.join(run_dir, "r"))
+    per = phi.groupBy("model_id", "record_id").agg(
+        (F.first("base_value") + F.sum("phi")).alias("total"))
+    catalogue = spark.read.parquet(os.path.join(run_dir, "r", "model_manifest"))
+    nodes = spark.read.parquet(os.path.join(run_dir, "r", "tree_nodes")).drop("model")
+    models = TR.load_models(catalogue, nodes)
+    sets = spark.read.parquet(os.path.join(run_dir, "r", "fold_sets")).toPandas()
+    by_fold = {r["fold"]: r["model_id"] for r in catalogue.collect()}
+    totals = {(r["model_id"], r["record_id"]): r["total"] for r in per.collect()}
+    for _, row in sets.iterrows():
+        mid = by_fold[row["fold"]]
+        x = np.array([[row[c] for c in S.STATEMENT_INPUTS]], dtype=float)
+        assert abs(models[mid].margin(x)[0] - totals[(mid, row["record_id"])]) < 1e-9
