@@ -176,22 +176,27 @@ def default_rate_by_staff_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ratio, records whose division gives +inf, -inf, 0/0, a missing operand, or a finite value.
 
-    Each record gets one small class code per ratio in a projection; the
-    (ratio, class) pairs are counted with a partially aggregated group-by and
-    the 150 counts pivoted into 30 rows.
+    One projection computes each ratio and its missing-operand flag once; a
+    second turns them into a small class code per ratio (so the ratio
+    expression is not repeated inside the classification); the (ratio,
+    class) pairs are counted with a partially aggregated group-by and the
+    150 counts pivoted into 30 rows.
     """
     recs = C.load_records(spark, data_dir)
     classes = ["pos_inf", "neg_inf", "zero_over_zero", "missing_operand", "finite"]
+    staged = recs.select(*[FX.derived_column(n).alias(f"v_{n}") for n in S.RATIO_NAMES],
+                         *[FX.any_missing(FX.formula_inputs(n)).alias(f"m_{n}")
+                           for n in S.RATIO_NAMES])
     pairs = []
     for name in S.RATIO_NAMES:
-        value = FX.derived_column(name)
-        code = (F.when(FX.any_missing(FX.formula_inputs(name)), F.lit(3))
+        value, missing = F.col(f"v_{name}"), F.col(f"m_{name}")
+        code = (F.when(missing, F.lit(3))
                 .when(value.isNull(), F.lit(2))
                 .when(value == float("inf"), F.lit(0))
                 .when(value == float("-inf"), F.lit(1))
                 .otherwise(F.lit(4)))
         pairs.append(F.struct(F.lit(name).alias("ratio"), code.alias("cls")))
-    counts = (recs.select(F.inline(F.array(*pairs))).groupBy("ratio", "cls").count())
+    counts = staged.select(F.inline(F.array(*pairs))).groupBy("ratio", "cls").count()
     return counts.groupBy("ratio").agg(*[
         F.coalesce(F.sum(F.when(F.col("cls") == i, F.col("count"))), F.lit(0)).alias(c)
         for i, c in enumerate(classes)])
