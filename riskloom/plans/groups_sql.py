@@ -65,3 +65,34 @@ SELECT dataset, record_id, {_HAS_NA} AS has_na, ar_revenue IS NOT NULL AS has_fi
 FROM recs"""
 
 SQL["build_feature_tables"] = BUILD_FEATURE_TABLES
+
+
+def _parity_key() -> list[str]:
+    code = ("(CASE ul_staff_range WHEN '[1-100]' THEN 1 WHEN '(100-500]' THEN 2 "
+            "WHEN '> 500' THEN 3 END)")
+    cols = []
+    for c in S.RAW_FEATURES:
+        if c == S.STAFF_RANGE:
+            cols += [f"(ul_staff_range IS NOT NULL AND {code} IS NULL)::INTEGER",
+                     f"(CASE WHEN ul_staff_range IS NULL THEN -1.0 ELSE {code} END)::DOUBLE",
+                     f"(CASE WHEN {code} IS NULL THEN ul_staff_range END)"]
+        else:
+            cols.append(f"COALESCE({c}, -1.0)")
+    cols.append("(ar_revenue IS NOT NULL)::INTEGER")
+    cols += [f"COALESCE({v}, -1.0)" for v in {**RATIO_SQL, **PROFILE_SQL}.values()]
+    cols.append("(CASE WHEN dataset = 'test' THEN 1 ELSE 0 END)")
+    return cols
+
+
+_PKEY = _parity_key()
+
+GROUP_DUPLICATES_DENSE_PARITY = f"""WITH {RECORDS_CTE},
+k AS (SELECT dataset, record_id, {', '.join(f'{e} AS k{i}' for i, e in enumerate(_PKEY))}
+      FROM recs)
+SELECT dataset, record_id, k{len(_PKEY) - 1}::INTEGER AS test_flg,
+       dense_rank() OVER (ORDER BY {', '.join(f'k{i} ASC NULLS FIRST' for i in range(len(_PKEY)))})
+         - 1 AS duplicates_group,
+       count(*) OVER (PARTITION BY {', '.join(f'k{i}' for i in range(len(_PKEY)))}) AS group_rows
+FROM k"""
+
+SQL["group_duplicates_dense_parity"] = GROUP_DUPLICATES_DENSE_PARITY
