@@ -2,7 +2,10 @@
 
 A model is a set of binary trees whose internal nodes route a row left when
 ``value <= threshold`` (missing values follow ``missing_left``; infinities
-compare as numbers) and whose leaves add ``leaf_value`` to the margin.
+compare as numbers) and whose leaves add ``leaf_value`` to the margin.  A
+split that cannot be evaluated (its feature or threshold is missing) sends
+every row the way missing values go (right when ``missing_left`` is missing
+too); a missing leaf value adds nothing.
 
 Models are small next to the data, so they travel to the executors as a
 broadcast variable after a size check; rows are scored in Arrow batches with
@@ -43,6 +46,9 @@ class Tree:
     leaves: list = field(default_factory=list)   # [(leaf, [(node, goes_left), ...])]
 
     def __post_init__(self):
+        internal = self.left >= 0
+        # Splits without a feature or threshold route every row the missing way.
+        self.fixed = internal & ((self.feature < 0) | np.isnan(self.threshold))
         if not self.leaves:
             self.leaves = []
             stack = [(0, [])]
@@ -56,12 +62,17 @@ class Tree:
 
     def goes_left(self, x: np.ndarray) -> np.ndarray:
         """(rows, nodes) booleans: would each row go left at each internal node."""
-        internal = self.feature >= 0
-        feats = np.where(internal, self.feature, 0)
+        feats = np.where(self.feature >= 0, self.feature, 0)
         vals = x[:, feats]
         with np.errstate(invalid="ignore"):
             left = vals <= self.threshold[None, :]
-        return np.where(np.isnan(vals), self.missing_left[None, :], left)
+        missing = np.isnan(vals) | self.fixed[None, :]
+        return np.where(missing, self.missing_left[None, :], left)
+
+    def _reachable(self, path) -> bool:
+        """False if the path leaves a fixed split the way no row goes."""
+        return all(to_left == bool(self.missing_left[node])
+                   for node, to_left in path if self.fixed[node])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         gl = self.goes_left(x)
@@ -78,8 +89,12 @@ class Tree:
     def expected_value(self) -> float:
         total = 0.0
         for leaf, path in self.leaves:
+            if not self._reachable(path):
+                continue
             share = 1.0
             for node, to_left in path:
+                if self.fixed[node]:
+                    continue
                 child = self.left[node] if to_left else self.right[node]
                 share *= self.cover[child] / self.cover[node]
             total += self.leaf_value[leaf] * share
@@ -91,12 +106,14 @@ class Tree:
         phi = np.zeros((n, n_features))
         gl = self.goes_left(x)
         for leaf, path in self.leaves:
-            if not path:
+            if not path or not self._reachable(path):
                 continue
             v = self.leaf_value[leaf]
             a: dict[int, np.ndarray] = {}
             b: dict[int, float] = {}
             for node, to_left in path:
+                if self.fixed[node]:
+                    continue
                 d = int(self.feature[node])
                 child = self.left[node] if to_left else self.right[node]
                 follow = gl[:, node] if to_left else ~gl[:, node]
@@ -104,6 +121,8 @@ class Tree:
                 b[d] = b.get(d, 1.0) * (self.cover[child] / self.cover[node])
             feats = list(a)
             m = len(feats)
+            if m == 0:
+                continue
             weights = [math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m)
                        for s in range(m)]
             for i in feats:
@@ -176,25 +195,37 @@ def load_models(manifest: DataFrame, nodes: DataFrame,
             arr["left"][:] = -1
             arr["right"][:] = -1
             arr["feature"][:] = -1
+            arr["threshold"][:] = np.nan
             for r in t.itertuples(index=False):
                 k = int(r.node_id)
                 arr["left"][k] = int(r.left_child)
                 arr["right"][k] = int(r.right_child)
                 arr["cover"][k] = float(r.cover)
-                if r.feature is not None and not (isinstance(r.feature, float)):
-                    if r.feature not in index:
-                        raise ValueError(f"model {mid}: split feature {r.feature!r} is not an input")
-                    arr["feature"][k] = index[r.feature]
-                    arr["threshold"][k] = float(r.threshold)
-                    arr["missing_left"][k] = bool(r.missing_left)
+                if int(r.left_child) >= 0:
+                    name = r.feature if isinstance(r.feature, str) else None
+                    if name is not None and name not in index:
+                        raise ValueError(f"model {mid}: split feature {name!r} is not an input")
+                    arr["feature"][k] = index[name] if name is not None else -1
+                    arr["threshold"][k] = _as_float(r.threshold)
+                    arr["missing_left"][k] = r.missing_left is True or r.missing_left == 1.0
                 else:
-                    arr["leaf_value"][k] = float(r.leaf_value) if r.leaf_value == r.leaf_value \
-                        and r.leaf_value is not None else 0.0
+                    value = _as_float(r.leaf_value)
+                    arr["leaf_value"][k] = 0.0 if np.isnan(value) else value
             trees.append(Tree(**arr))
         models[int(mid)] = TreeModel(int(mid), names, float(mrow["base_value"]), trees)
     return models
 
 
+def _as_float(v) -> float:
+    """A stored number as float; missing (None or NaN) as NaN."""
+    if v is None:
+        return float("nan")
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return float("nan")
+
+
 def model_chunks(manifest: DataFrame, nodes: DataFrame,
                  max_nodes: int = MAX_BROADCAST_NODES) -> list[list[int]]:
     """Split model ids into groups whose used node count stays under ``max_nodes``."""

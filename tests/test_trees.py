@@ -66,3 +66,42 @@ def test_shap_equals_brute_force_and_is_additive():
     for row in range(x.shape[0]):
         assert np.allclose(phi[row], 2 * brute_force(t, x[row], 3), atol=1e-12)
     assert np.allclose(model.shap_base_value() + phi.sum(axis=1), model.margin(x), atol=1e-12)
+
+
+def test_unevaluable_split_routes_the_missing_way():
+    t = small_tree()
+    # Node 2 loses its threshold: every row takes its missing direction (left).
+    threshold = t.threshold.copy()
+    threshold[2] = np.nan
+    broken = Tree(t.left, t.right, t.feature, threshold, t.missing_left, t.leaf_value, t.cover)
+    x = np.array([[4.0, 1.0, 0.0], [9.0, -1.0, 0.0], [np.nan, 2.0, 0.0]])
+    assert list(broken.predict(x)) == [0.5, 0.5, -0.2]
+
+    def expectation_fixed(x_row, known):
+        def rec(node):
+            if broken.left[node] < 0:
+                return broken.leaf_value[node]
+            if broken.fixed[node]:
+                return rec(broken.left[node] if broken.missing_left[node] else broken.right[node])
+            f = broken.feature[node]
+            if f in known:
+                v = x_row[f]
+                go = broken.missing_left[node] if np.isnan(v) else v <= broken.threshold[node]
+                return rec(broken.left[node] if go else broken.right[node])
+            lc, rc = broken.left[node], broken.right[node]
+            return (broken.cover[lc] * rec(lc) + broken.cover[rc] * rec(rc)) / broken.cover[node]
+        return rec(0)
+
+    model = TreeModel(2, ["a", "b", "c"], 0.0, [broken])
+    phi = model.shap(x)
+    for row in range(x.shape[0]):
+        want = np.zeros(3)
+        for i in range(3):
+            others = [j for j in range(3) if j != i]
+            for r in range(3):
+                for s in itertools.combinations(others, r):
+                    w = math.factorial(r) * math.factorial(2 - r) / math.factorial(3)
+                    want[i] += w * (expectation_fixed(x[row], set(s) | {i})
+                                    - expectation_fixed(x[row], set(s)))
+        assert np.allclose(phi[row], want, atol=1e-12)
+    assert np.allclose(model.shap_base_value() + phi.sum(axis=1), model.margin(x), atol=1e-12)
