@@ -143,11 +143,6 @@ def binned_auc(df: DataFrame, group_cols: list[str], score: str = "score", label
     return agg.select(*group_cols, auc.alias("auc"), "positives", "negatives")
 
 
-def round_half_away(c: Column, decimals: int = 5) -> Column:
-    """Round half away from zero (Spark's ``round``), for reported scores."""
-    return F.round(c, decimals)
-
-
 def cv_summary(fold_auc: DataFrame, group_cols: list[str], auc: str = "auc",
                decimals: int = 5) -> DataFrame:
     """Mean and population deviation of fold scores rounded to ``decimals`` first."""

@@ -43,19 +43,6 @@ def most_frequent(col: Column) -> Column:
     return F.mode(col, deterministic=True)
 
 
-def unpivot_row(df: DataFrame, id_cols: list[str], value_cols: dict[str, list[Column]],
-                name_col: str, out_names: list[str]) -> DataFrame:
-    """Turn a few wide rows into long rows: one per entry of ``value_cols``.
-
-    ``value_cols`` maps a name to the expressions forming that row's values.
-    Used on small aggregated tables only.
-    """
-    structs = [F.struct(F.lit(name).alias(name_col),
-                        *[e.alias(o) for e, o in zip(exprs, out_names)])
-               for name, exprs in value_cols.items()]
-    return df.select(*id_cols, F.inline(F.array(*structs)))
-
-
 def long_values(df: DataFrame, columns: list[str], keys: list[str] = (),
                 name: str = "column_name", value: str = "value") -> DataFrame:
     """Stack ``columns`` into (keys..., column_name, value) rows; NULLs dropped."""

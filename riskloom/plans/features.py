@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schema as S
 from riskloom.functions import features as FX
-from riskloom.functions.arith import (is_zero_over_zero, replace_infinite,
-                                      round_half_even)
+from riskloom.functions.arith import replace_infinite, round_half_even
 from riskloom.operators.duplicates import null_safe_join
 from riskloom.operators.stats import distributed_quantiles
 from riskloom.sources import company as C
@@ -207,5 +206,5 @@ __all__ = [
     "round_model_inputs", "statement_segment_rows", "drop_incomplete_rows",
     "keep_incomplete_rows", "encode_staff_band", "select_model_inputs",
     "rename_cast_features", "ingest_company_files", "stack_train_test",
-    "default_rate_by_staff_band", "ratio_anomaly_counts", "is_zero_over_zero",
+    "default_rate_by_staff_band", "ratio_anomaly_counts",
 ]
