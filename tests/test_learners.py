@@ -98,3 +98,23 @@ def test_trained_run_is_explained_additively(spark, sf001):
         mid = by_fold[row["fold"]]
         x = np.array([[row[c] for c in S.STATEMENT_INPUTS]], dtype=float)
         assert abs(models[mid].margin(x)[0] - totals[(mid, row["record_id"])]) < 1e-9
+
+
+def test_resumed_cross_validation_reuses_models(spark, sf001):
+    from riskloom import schema as S
+    from riskloom.plans import training as T
+
+    small = T.Preset("fin_small", "fin", S.STATEMENT_INPUTS, 0.05, n_folds=2, seeds=[1, 2],
+                     boosting=L.BoostingParams(max_trees=6, patience=2, first_chunk=3,
+                                               min_rows_per_leaf=20, max_depth=2))
+    run_dir = os.path.join(tempfile.mkdtemp(prefix="resume-", dir="/tmp"), "run")
+    first = T.cross_validate_preset(spark, sf001, small, run_dir=run_dir)
+    a_oof = sorted(map(tuple, first.oof.collect()))
+    a_test = sorted(map(tuple, first.test.collect()))
+    # A second pass over the same folder loads every saved model instead of fitting.
+    again = T.cross_validate_preset(spark, sf001, small, run_dir=run_dir)
+    assert sorted(map(tuple, again.oof.collect())) == a_oof
+    assert sorted(map(tuple, again.test.collect())) == a_test
+    assert [m[:4] for m in again.manifest] == [m[:4] for m in first.manifest]
+    catalogue = spark.read.parquet(os.path.join(run_dir, "model_manifest"))
+    assert catalogue.select("model_id").distinct().count() == 4
