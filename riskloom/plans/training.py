@@ -10,6 +10,7 @@ folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -340,8 +341,11 @@ def run_preset(spark: SparkSession, data_dir: str, preset: Preset,
                run_dir: str | None = None) -> dict[str, DataFrame]:
     """Run a preset end to end and write its outputs under ``run_dir``."""
     run_dir = run_dir or work_dir(spark, f"run-{preset.name}")
-    hold = holdout_evaluate(spark, data_dir, preset)
-    res = cross_validate_preset(spark, data_dir, preset, run_dir)
+    # The hold-out check is independent of the fold models: run both at once.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(lambda: materialize(holdout_evaluate(spark, data_dir, preset)))
+        res = cross_validate_preset(spark, data_dir, preset, run_dir)
+        hold = pending.result()
     labels = C.load_labels(spark, data_dir).select(S.ID, F.col(S.LABEL).alias("label"))
     report = _cv_report(res.oof, labels)
     test_prob = res.test.groupBy(S.ID).agg(F.avg("probability").alias("probability"))
