@@ -8,6 +8,7 @@ folder of their own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -41,16 +42,22 @@ def build_session(master: str = "local[*]", app_name: str = "riskloom",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
+    """Return the session's checkpoint folder.
+
+    A local session without one gets a fresh local folder.  Executors of a
+    cluster would not see that, so there the setting is required.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="riskloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir() or configured
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
