@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType)
 
+from riskloom.llm.suffixes import suffix_array
 from riskloom.llm.words import ALPHANUMERIC, free_name, split_words, with_text_columns
 
 WINDOW_WORDS = 10
@@ -26,25 +27,6 @@ BLOCK_BYTES = 16 << 20
 SAMPLE_EVERY = 8
 
 
-def suffix_array(symbols: np.ndarray, unique_below: int) -> np.ndarray:
-    """Sort all suffixes by prefix doubling.
-
-    Symbols under ``unique_below`` occur once each, so comparisons end there.
-    """
-    n = len(symbols)
-    rank, width = symbols.astype(np.int64), 1
-    while True:
-        after = np.zeros(n, np.int64)
-        after[:max(n - width, 0)] = rank[width:] + 1
-        key = rank * (max(n, int(rank.max())) + 2) + after
-        order = np.argsort(key, kind="stable")
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
-        if new[order[-1]] == n - 1:
-            return order
-        rank, width = new, width * 2
-
-
 class WaveletMatrix:
     """Rank queries over a sequence of small integers, one bit level at a time."""
 
