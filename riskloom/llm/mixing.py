@@ -25,6 +25,8 @@ CHUNK_ROWS = 256
 #: The words that the rates take differ from a target by this part of it at most.
 TOLERANCE = 1e-6
 _ROUNDS = 100
+#: Sums of fractions depend on their order a little; rates rounded to this do not.
+_RATE_DIGITS = 9
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -123,7 +125,7 @@ def mix(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, most: int =
     tilts = entropy_tilts(histogram, stage(weighted_targets(totals, weights, most), "targets"), most).drop("source")
     rate = F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(math.log(most))))
     order = F.xxhash64("id", "size")
-    chunks = (sizes.join(tilts, "key").withColumn("rate", F.least(rate, F.lit(float(most))))
+    chunks = (sizes.join(tilts, "key").withColumn("rate", F.round(F.least(rate, F.lit(float(most))), _RATE_DIGITS))
               .withColumn("chunk", F.pmod(order, F.ceil(F.col("rows") / CHUNK_ROWS)))
               .groupBy("key", "chunk", "source", "source_size", "target")
               .agg(F.array_sort(F.collect_list(F.struct(
