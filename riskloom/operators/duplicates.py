@@ -46,12 +46,10 @@ def group_stats(records: DataFrame, key_cols: list[str], by: list[str] = (),
 
 def attach_by_key(records: DataFrame, stats: DataFrame, key_cols: list[str],
                   by: list[str] = (), size_col: str = "group_rows",
-                  max_hot_keys: int = 1024, min_hot_rows: int = 100_000,
-                  row_bound: int | None = None) -> DataFrame:
+                  max_hot_keys: int = 1024, row_bound: int | None = None) -> DataFrame:
     """Attach per-key statistics to every record, splitting hot keys off.
 
-    Keys with at least ``max(min_hot_rows, row_bound / max_hot_keys)`` records
-    are hot.  ``row_bound`` is an upper bound on the record count (for
+    Keys with at least ``row_bound / max_hot_keys`` records are hot.  ``row_bound`` is an upper bound on the record count (for
     example the delivered row count, known from file metadata); the sizes of
     all keys sum to at most that, so at most ``max_hot_keys`` keys qualify
     and their broadcast is bounded.  Hot records are matched map-side; the
@@ -64,9 +62,7 @@ def attach_by_key(records: DataFrame, stats: DataFrame, key_cols: list[str],
     if row_bound is None:
         row = stats.agg(F.sum(size_col).alias("total")).first()
         row_bound = int(row["total"] or 0)
-    threshold = max(min_hot_rows, math.ceil(row_bound / max_hot_keys) if row_bound else 1)
-    if row_bound < threshold:
-        return null_safe_join(records, stats, cols, "inner")
+    threshold = max(1, math.ceil(row_bound / max_hot_keys))
     hot = stats.where(F.col(size_col) >= threshold)
     cold = stats.where(F.col(size_col) < threshold)
     marker = "__hot_match"
@@ -89,8 +85,11 @@ def with_duplicate_groups(records: DataFrame, key_cols: list[str] = S.RAW_FEATUR
 def keep_last(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES,
               order_col: str = S.ID, carry: list[str] = (S.ID, S.LABEL)) -> DataFrame:
     """One record per key: the one with the largest ``order_col`` (file order stand-in)."""
-    picked = F.max_by(F.struct(*[F.col(c) for c in carry]), F.col(order_col)).alias("__kept")
-    return records.groupBy(*key_cols).agg(picked).select("__kept.*")
+    # Plain values, not a struct of them, keep this a hash aggregate.
+    picked = [F.max(c).alias(f"__kept_{c}") if c == order_col
+              else F.max_by(c, order_col).alias(f"__kept_{c}") for c in carry]
+    return records.groupBy(*key_cols).agg(*picked).select(
+        *[F.col(f"__kept_{c}").alias(c) for c in carry])
 
 
 def group_size_profile(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES) -> DataFrame:

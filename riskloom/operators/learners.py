@@ -21,7 +21,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
@@ -29,6 +28,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 NEG_SENTINEL = -1e300
 POS_SENTINEL = 1e300
 MISSING_SENTINEL = 2e300
@@ -42,6 +43,21 @@ def tree_encoded(c: Column) -> Column:
             .otherwise(c))
 
 
+#: Rows per partition of a training matrix.  A boosted tree takes several small jobs, so
+#: partitions with little work would mostly wait.
+FIT_ROWS = 50_000
+
+
+def fit_ready(matrix: DataFrame, row_bound: int, id_col: str = "record_id") -> DataFrame:
+    """Stage a matrix for fitting, its rows in a fixed order in partitions of a useful size.
+
+    Learners sample rows by their place in a partition, and a shuffle leaves that place
+    to chance; with the order fixed, equal seeds give equal models.
+    """
+    n = row_bound // FIT_ROWS + 1
+    return materialize(matrix.repartition(n, id_col).sortWithinPartitions(id_col))
+
+
 def assemble(df: DataFrame, inputs: list[str], label: str | None = None,
              encode_for_trees: bool = True, out: str = "features") -> DataFrame:
     """Add the feature vector (and a double ``label``) for MLlib."""
@@ -85,6 +101,20 @@ class BoostingParams:
         return est
 
 
+def stopping_round(losses, patience: int) -> tuple[int, bool]:
+    """Best round (from 1) and whether ``patience`` rounds in a row did not improve on it.
+
+    Losses are taken in order, so rounds after the stop never count.
+    """
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 @dataclass
 class FittedBooster:
     model: object
@@ -106,11 +136,10 @@ def fit_boosting(train: DataFrame, params: BoostingParams, seed: int,
     n = min(params.first_chunk, params.max_trees)
     while True:
         model = params.estimator(seed, n).fit(train)
-        losses = np.asarray(model.evaluateEachIteration(valid))
-        best = int(np.argmin(losses)) + 1
-        if best + params.patience <= n or n >= params.max_trees:
+        best, stopped = stopping_round(model.evaluateEachIteration(valid), params.patience)
+        if stopped or n >= params.max_trees:
             break
-        n = min(params.max_trees, max(2 * n, best + params.patience))
+        n = min(params.max_trees, 2 * n)
     rounds = min(params.max_trees, best + params.patience)
     if refit and best != n:
         model = params.estimator(seed, best).fit(train)

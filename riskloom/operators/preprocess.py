@@ -8,7 +8,6 @@ projection with no shuffle.  Test rows never reach ``fit``.
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.normal import inverse_normal_cdf_staged
 from riskloom.operators.stats import (approx_quantile, distributed_quantiles, long_values,
-                                      most_frequent)
+                                      most_frequent_values)
 
 BOUND = 1e-7  # probability clip of the quantile transform
 
@@ -65,14 +64,6 @@ class ImputerModel:
         rows = [(c, int(self.present[c]), float(self.fill[c])) for c in self.fill]
         return spark.createDataFrame(rows, "column_name string, present long, fill double")
 
-    def to_json(self) -> str:
-        return json.dumps({"fill": self.fill, "present": self.present, "strategy": self.strategy})
-
-    @classmethod
-    def from_json(cls, text: str) -> "ImputerModel":
-        d = json.loads(text)
-        return cls(d["fill"], d["present"], d["strategy"])
-
 
 @dataclass
 class Imputer:
@@ -89,7 +80,8 @@ class Imputer:
         elif self.strategy == "mean":
             aggs += [F.avg(c).alias(f"v__{i}") for i, c in enumerate(self.columns)]
         elif self.strategy == "most_frequent":
-            aggs += [most_frequent(F.col(c)).alias(f"v__{i}") for i, c in enumerate(self.columns)]
+            modes = {r["column_name"]: r["most_frequent"]
+                     for r in most_frequent_values(df, self.columns).collect()}
         elif self.strategy == "constant":
             pass
         else:
@@ -99,6 +91,9 @@ class Imputer:
         if self.strategy == "median":
             _require_present(present, "median imputation")
             fill = {c: float(medians[c][0]) for c in self.columns}
+        elif self.strategy == "most_frequent":
+            _require_present(present, "most_frequent imputation")
+            fill = {c: float(modes[c]) for c in self.columns}
         elif self.strategy != "constant":
             _require_present(present, f"{self.strategy} imputation")
             fill = {c: float(row[f"v__{i}"]) for i, c in enumerate(self.columns)}

@@ -1,9 +1,8 @@
 """Fitted column statistics: exact and approximate quantiles, means, modes.
 
-Jobs use :func:`distributed_quantiles`, which never holds a group's values in
-one task.  :func:`exact_quantile` (Spark's ``percentile``, whose final merge
-keeps a group's distinct values) is kept for small, bounded groups, and
-:func:`approx_quantile` gives bounded rank error in one pass.
+:func:`distributed_quantiles` and :func:`most_frequent_values` never hold a
+column's values in one task; :func:`approx_quantile` gives bounded rank error in
+one pass.
 """
 
 from __future__ import annotations
@@ -16,33 +15,12 @@ from pyspark.sql import functions as F
 from riskloom.operators.ranking import prefix_sums
 
 
-def exact_quantile(col: Column, probs: list[float] | float) -> Column:
-    """Linear-interpolated quantile(s) of the non-NULL values (position p*(n-1)).
-
-    NaN results (the mean of opposite infinities) become NULL.
-    """
-    if isinstance(probs, (list, tuple)):
-        return F.transform(F.percentile(col, F.array(*[F.lit(float(p)) for p in probs])),
-                           lambda v: F.nanvl(v, F.lit(None).cast("double")))
-    return F.nanvl(F.percentile(col, F.lit(float(probs))), F.lit(None).cast("double"))
-
-
-def median(col: Column) -> Column:
-    """Middle value, or the mean of the two middle values for an even count."""
-    return exact_quantile(col, 0.5)
-
-
 def approx_quantile(col: Column, probs: list[float], relative_error: float = 0.001) -> Column:
     """Greenwald-Khanna quantiles: actual values with rank error at most ``relative_error * n``."""
     accuracy = int(max(1, round(1.0 / relative_error)))
     return F.percentile_approx(col, F.array(*[F.lit(float(p)) for p in probs]), F.lit(accuracy))
 
 
-def most_frequent(col: Column) -> Column:
-    """The most frequent non-NULL value, the smallest one on ties."""
-    return F.mode(col, deterministic=True)
-
-
 def long_values(df: DataFrame, columns: list[str], keys: list[str] = (),
                 name: str = "column_name", value: str = "value") -> DataFrame:
     """Stack ``columns`` into (keys..., column_name, value) rows; NULLs dropped."""
@@ -92,9 +70,22 @@ def distributed_quantiles(long: DataFrame, group_cols: list[str], probs: list[fl
     per_prob = picked.groupBy(*group_cols, "n", "__i", "__frac").agg(
         F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias("__a"),
         F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias("__b"))
-    q = F.when(F.col("__a") == F.col("__b"), F.col("__a")).otherwise(
+    # Beside an infinite lower value, the difference below would not be a number.
+    q = F.when((F.col("__a") == F.col("__b")) | (F.col("__frac") == 0)
+               | ((F.col("__a") == float("-inf")) & (F.col("__b") < float("inf"))),
+               F.col("__a")).otherwise(
         F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__frac"))
     q = F.nanvl(q, F.lit(None).cast("double"))
     out = per_prob.groupBy(*group_cols, "n").agg(
         F.sort_array(F.collect_list(F.struct(F.col("__i"), q.alias("q")))).alias("__qs"))
     return out.select(*group_cols, "n", F.transform("__qs", lambda s: s["q"]).alias("quantiles"))
+
+
+def most_frequent_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, most_frequent) per column: the commonest non-NULL value, the smallest on ties.
+
+    Counts per value come first, so no task holds all the values of a column.
+    """
+    counts = long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("column_name").agg(
+        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("most_frequent"))

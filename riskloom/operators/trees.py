@@ -10,7 +10,7 @@ too); a missing leaf value adds nothing.
 Models are small next to the data, so they travel to the executors as a
 broadcast variable after a size check; rows are scored in Arrow batches with
 NumPy, vectorised over rows (``mapInPandas``).  Beyond the size bound the
-models are scored in chunks, each broadcast on its own.
+trees are broadcast in several batches and the partial margins add up.
 
 Attributions are exact path-dependent TreeSHAP values (cover-weighted
 conditional expectations).  For one leaf, the expectation game is a product
@@ -168,8 +168,7 @@ def load_models(manifest: DataFrame, nodes: DataFrame,
                 max_nodes: int = MAX_BROADCAST_NODES) -> dict[int, TreeModel]:
     """Collect the used trees (``tree_id < best_iteration``) of the listed models.
 
-    Fails if the node count exceeds ``max_nodes``; callers split the manifest
-    into chunks (see :func:`model_chunks`) to stay under it.
+    Fails if the node count exceeds ``max_nodes``; :func:`load_batches` has no such limit.
     """
     used = nodes.join(F.broadcast(manifest.select("model_id", "best_iteration")), "model_id") \
         .where(F.col("tree_id") < F.col("best_iteration"))
@@ -226,22 +225,39 @@ def _as_float(v) -> float:
         return float("nan")
 
 
-def model_chunks(manifest: DataFrame, nodes: DataFrame,
-                 max_nodes: int = MAX_BROADCAST_NODES) -> list[list[int]]:
-    """Split model ids into groups whose used node count stays under ``max_nodes``."""
-    sizes = (nodes.join(F.broadcast(manifest.select("model_id", "best_iteration")), "model_id")
-             .where(F.col("tree_id") < F.col("best_iteration"))
-             .groupBy("model_id").count().collect())
-    chunks, current, used = [], [], 0
-    for r in sorted(sizes, key=lambda r: r["model_id"]):
-        if current and used + r["count"] > max_nodes:
-            chunks.append(current)
-            current, used = [], 0
-        current.append(int(r["model_id"]))
-        used += r["count"]
-    if current:
-        chunks.append(current)
-    return chunks
+def load_batches(manifest: DataFrame, nodes: DataFrame,
+                 max_nodes: int = MAX_BROADCAST_NODES) -> list[dict[int, TreeModel]]:
+    """The used trees of all listed models, in batches of at most ``max_nodes`` nodes.
+
+    A model may be spread over several batches: its margin is the sum over them, and
+    only the first one carries its base value.
+    """
+    limits = F.broadcast(manifest.select("model_id", "best_iteration"))  # one row per model
+    sizes = nodes.join(limits, "model_id").where(F.col("tree_id") < F.col("best_iteration")) \
+        .groupBy("model_id", "tree_id").count().collect()
+    trees = {(r["model_id"], -1): 0 for r in manifest.select("model_id").collect()}
+    trees |= {(r["model_id"], r["tree_id"]): r["count"] for r in sizes}
+    spans: list[dict[int, list[int]]] = [{}]
+    held = 0
+    for (model, tree), count in sorted(trees.items()):
+        if spans[-1] and held + count > max_nodes:
+            spans.append({})
+            held = 0
+        spans[-1].setdefault(model, [tree, tree])[1] = tree
+        held += count
+    batches, started = [], set()
+    for span in spans:
+        wanted = manifest.sparkSession.createDataFrame(
+            [(m, a, b) for m, (a, b) in span.items()], "model_id long, __first int, __last int")
+        part = nodes.join(F.broadcast(wanted), "model_id").where(
+            F.col("tree_id").between(F.col("__first"), F.col("__last"))).drop("__first", "__last")
+        models = load_models(manifest.where(F.col("model_id").isin(list(span))), part,
+                             max(max_nodes, held))
+        for m in started & set(models):
+            models[m].base_value = 0.0
+        started |= set(models)
+        batches.append(models)
+    return batches
 
 
 def _matrix(values: pd.Series) -> np.ndarray:
@@ -296,6 +312,53 @@ def score_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
         .mapInPandas(run, SCORE_SCHEMA)
 
 
+def score_fold_models(rows: DataFrame, folds: dict[int, int],
+                      batches: list[dict[int, TreeModel]]) -> DataFrame:
+    """Score a run: training rows by the models that held them out, test rows by all.
+
+    ``rows`` has one row per record (dataset, record_id, fold, features), so each record
+    is moved once, however many models score it; ``folds`` gives the fold each model held
+    out.  All models share one input list.
+    """
+    def partial(models: dict[int, TreeModel]) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast((models, folds))
+
+        def run(frames):
+            own, held_out = shared.value
+            for pdf in frames:
+                x = _matrix(pdf["features"])
+                test, fold = (pdf["dataset"] == "test").to_numpy(), pdf["fold"].to_numpy(dtype=float)
+                for mid, model in own.items():
+                    mine = test | (fold == held_out[mid])
+                    if mine.any():
+                        yield pd.DataFrame({
+                            "model_id": mid, "dataset": pdf["dataset"][mine],
+                            "record_id": pdf["record_id"][mine], "margin": model.margin(x[mine])})
+
+        return spread.mapInPandas(run, "model_id long, dataset string, record_id long, margin double")
+
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = rows.select("dataset", "record_id", "fold", "features").repartition(n, "record_id")
+    margins = partial(batches[0])
+    for models in batches[1:]:
+        margins = margins.unionByName(partial(models))
+    if len(batches) > 1:
+        margins = margins.groupBy("model_id", "dataset", "record_id").agg(F.sum("margin").alias("margin"))
+    return margins.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+
+
+def explain_batches(rows: DataFrame, batches: list[dict[int, TreeModel]]) -> DataFrame:
+    """:func:`explain_rows` for models in several batches; contributions of trees add up."""
+    parts = [explain_rows(rows.where(F.col("model_id").isin(list(models))), models) for models in batches]
+    if len(parts) == 1:
+        return parts[0]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy("model_id", "record_id", "feature").agg(
+        F.first("value").alias("value"), F.sum("phi").alias("phi"), F.sum("base_value").alias("base_value"))
+
+
 def explain_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
     """Long table of exact TreeSHAP values for rows (model_id, record_id, features array)."""
     bc = rows.sparkSession.sparkContext.broadcast(models)

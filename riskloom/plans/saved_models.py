@@ -10,6 +10,7 @@ from riskloom.functions import features as FX
 from riskloom.functions.arith import replace_infinite, round_half_even
 from riskloom.operators import trees as TR
 from riskloom.plans.groups import segment_column
+from riskloom.session import work_dir
 from riskloom.sources import company as C
 from riskloom.sources import outputs as O
 
@@ -37,10 +38,6 @@ def _manifest_names(manifest: DataFrame) -> list[str]:
     return sorted(r["n"] for r in rows)
 
 
-def _run_segment_map() -> F.Column:
-    return F.create_map(*[x for k, v in RUN_SEGMENT.items() for x in (F.lit(k), F.lit(v))])
-
-
 def held_out_rows(spark: SparkSession, data_dir: str, manifest: DataFrame) -> DataFrame:
     """(model_id, record_id) for every training record each model held out."""
     oof = O.read_oof_scores(spark, data_dir).select("model_run", S.ID, "fold")
@@ -75,36 +72,27 @@ def model_feature_rows(records: DataFrame, pairs: DataFrame, names: list[str],
     return j.withColumn("features", arr).drop("__list")
 
 
-def _chunked(manifest: DataFrame, nodes: DataFrame, build, apply) -> DataFrame:
-    out = None
-    for ids in TR.model_chunks(manifest, nodes):
-        sub = manifest.where(F.col("model_id").isin(ids))
-        part = apply(build(sub), TR.load_models(sub, nodes))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def rescore_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out and test margins and probabilities recomputed from the saved trees."""
     manifest = O.read_manifest(spark, data_dir)
     nodes = O.read_tree_nodes(spark, data_dir)
-    names = _manifest_names(manifest)
     train = C.load_train(spark, data_dir)
     test = C.load_test(spark, data_dir).withColumn("segment", segment_column())
-
-    def build(sub: DataFrame) -> DataFrame:
-        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID)
-        train_rows = model_feature_rows(train, held, names, None, sub) \
-            .withColumn("dataset", F.lit("train"))
-        models = sub.select("model_id", "feature_names",
-                            F.element_at(_run_segment_map(), F.col("model_run")).alias("segment"))
-        test_pairs = test.select(S.ID, "segment").join(F.broadcast(models), "segment", "inner")
-        test_rows = model_feature_rows(test, test_pairs.select("model_id", S.ID), names, None,
-                                       sub).withColumn("dataset", F.lit("test"))
-        cols = ["model_id", "dataset", S.ID, "features"]
-        return train_rows.select(*cols).unionByName(test_rows.select(*cols))
-
-    return _chunked(manifest, nodes, build, TR.score_rows)
+    oof = O.read_oof_scores(spark, data_dir)
+    groups: dict[tuple, dict[int, int]] = {}
+    for r in manifest.collect():  # one row per model
+        groups.setdefault((r["model_run"], tuple(r["feature_names"])), {})[r["model_id"]] = r["fold"]
+    out = None
+    for (run, names), folds in groups.items():
+        features = F.array(*input_columns(list(names)).values()).alias("features")
+        held = oof.where(F.col("model_run") == run).select(S.ID, "fold")
+        rows = train.join(held, S.ID).select(F.lit("train").alias("dataset"), S.ID, "fold", features) \
+            .unionByName(test.where(F.col("segment") == RUN_SEGMENT[run]).select(
+                F.lit("test").alias("dataset"), S.ID, F.lit(None).cast("int").alias("fold"), features))
+        part = TR.score_fold_models(rows, folds, TR.load_batches(
+            manifest.where(F.col("model_id").isin(list(folds))), nodes))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def explain_saved_models(spark: SparkSession, data_dir: str,
@@ -113,19 +101,13 @@ def explain_saved_models(spark: SparkSession, data_dir: str,
 
     Inputs as the explanation view uses them: infinities set to 0, rounded to
     6 decimals.  The reported base value is the expected margin, so
-    ``base_value + sum(phi)`` equals each record's margin.
+    ``base_value + sum(phi)`` equals each record's margin.  The table is written
+    to ``out_dir``, or to a fresh folder, and read back.
     """
     manifest = O.read_manifest(spark, data_dir)
-    nodes = O.read_tree_nodes(spark, data_dir)
-    names = _manifest_names(manifest)
-    train = C.load_train(spark, data_dir)
-
-    def build(sub: DataFrame) -> DataFrame:
-        held = held_out_rows(spark, data_dir, sub).select("model_id", S.ID)
-        return model_feature_rows(train, held, names, 0.0, sub)
-
-    out = _chunked(manifest, nodes, build, TR.explain_rows)
-    if out_dir:
-        out.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return out
+    held = held_out_rows(spark, data_dir, manifest).select("model_id", S.ID)
+    rows = model_feature_rows(C.load_train(spark, data_dir), held, _manifest_names(manifest), 0.0, manifest)
+    out = TR.explain_batches(rows, TR.load_batches(manifest, O.read_tree_nodes(spark, data_dir)))
+    path = out_dir or work_dir(spark, "attributions")
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -10,10 +10,12 @@ folder.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.errors import AnalysisException
 
 from riskloom import schema as S
 from riskloom.functions import features as FX
-from riskloom.functions.arith import cutoff_decision
+from riskloom.functions.arith import cutoff_decision, replace_infinite
 from riskloom.operators import learners as L
 from riskloom.operators import metrics as M
 from riskloom.operators import splits as SP
@@ -51,6 +53,14 @@ class Preset:
     exclude: object = None
     #: Optional fit-weight column of the records (evaluation stays unweighted).
     fit_weight: str | None = None
+    #: Any MLlib classifier by seed, fitted on median-filled inputs (learner 'estimator').
+    estimator: Callable[[int], Estimator] | None = None
+    #: Training records (record_id, raw features, label) to (record_id, fold); default: duplicate
+    #: groups kept whole.
+    splitter: Callable[[DataFrame], DataFrame] | None = None
+    #: Scored rows (fold, probability, label, weight) and group columns to groups and ``score``;
+    #: default: area under the ROC curve.
+    metric: Callable[[DataFrame, list[str]], DataFrame] | None = None
 
 
 STATEMENTS = Preset("fin_lgbm", "fin", S.STATEMENT_INPUTS, S.STATEMENTS_CUTOFF)
@@ -83,6 +93,11 @@ def design_matrix(records: DataFrame, preset: Preset, fit_rows: DataFrame | None
             "dataset", S.ID, "label", "features", "__excluded", "__fit_w")
     rounded = model_inputs(records, preset.inputs)
     extra = _training_flags(rounded, preset)
+    if preset.learner == "estimator":
+        finite = extra.withColumns({c: replace_infinite(F.col(c), 0.0) for c in preset.inputs})
+        fill = Imputer(preset.inputs, "median").fit(finite.where(F.col("dataset") == "train"))
+        return L.assemble(fill.transform(finite), preset.inputs, S.LABEL, encode_for_trees=False).select(
+            "dataset", S.ID, "label", "features", "__excluded", "__fit_w")
     return L.assemble(extra, preset.inputs, S.LABEL).select("dataset", S.ID, "label", "features",
                                                             "__excluded", "__fit_w")
 
@@ -94,28 +109,38 @@ def _training_flags(df: DataFrame, preset: Preset) -> DataFrame:
     return df.withColumns({"__excluded": excluded, "__fit_w": weight})
 
 
-def group_folds(records: DataFrame, n_folds: int) -> DataFrame:
-    """record_id -> fold for training records, duplicate groups kept whole (greedy rule)."""
-    train = records.where(F.col("dataset") == "train").select(S.ID, *S.RAW_FEATURES)
-    return SP.group_kfold(train, n_folds=n_folds).select(S.ID, "duplicates_group", "fold")
+def assign_folds(records: DataFrame, preset: Preset) -> DataFrame:
+    """(record_id, fold) of the training records by the preset's splitter."""
+    train = records.where(F.col("dataset") == "train").select(S.ID, *S.RAW_FEATURES, S.LABEL)
+    if preset.splitter:
+        return preset.splitter(train).select(S.ID, "fold")
+    return SP.group_kfold(train.drop(S.LABEL), n_folds=preset.n_folds).select(S.ID, "fold")
 
 
 # ------------------------------------------------------------- single fits
+def _boosting(preset: Preset) -> L.BoostingParams:
+    return replace(preset.boosting, weight_col="__fit_w") if preset.fit_weight else preset.boosting
+
+
 def _fit_one(preset: Preset, train: DataFrame, seed: int, valid: DataFrame | None = None,
              trees: int | None = None):
-    if preset.learner == "forest":
-        model = L.random_forest(seed, S.FOREST["num_trees"], S.FOREST["max_depth"],
-                                S.FOREST["impurity"]).fit(train)
-        return L.FittedBooster(model, S.FOREST["num_trees"], S.FOREST["num_trees"])
-    params = preset.boosting
+    if preset.learner != "boosting":
+        estimator = preset.estimator(seed) if preset.estimator else L.random_forest(
+            seed, S.FOREST["num_trees"], S.FOREST["max_depth"], S.FOREST["impurity"])
+        if preset.fit_weight:
+            estimator = estimator.setWeightCol("__fit_w")
+        n = S.FOREST["num_trees"] if preset.learner == "forest" else 1
+        return L.FittedBooster(estimator.fit(train), n, n)
+    params = _boosting(preset)
     if trees is not None:
-        params = L.BoostingParams(**{**params.__dict__, "max_trees": trees, "patience": None})
+        params = replace(params, max_trees=trees, patience=None)
     return L.fit_boosting(train, params, seed, valid)
 
 
 def _statement_booster(spark: SparkSession, data_dir: str, trees: int = 300,
                        seed: int = S.TRAIN_SEEDS[0]):
-    mat = materialize(design_matrix(segment_records(spark, data_dir, "fin"), STATEMENTS))
+    mat = L.fit_ready(design_matrix(segment_records(spark, data_dir, "fin"), STATEMENTS),
+                      C.delivered_rows(spark, data_dir))
     fitted = _fit_one(STATEMENTS, mat.where(F.col("dataset") == "train"), seed, trees=trees)
     return fitted.model, mat
 
@@ -136,7 +161,8 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest preset's random forest on preprocessed inputs; test probabilities."""
-    mat = materialize(design_matrix(segment_records(spark, data_dir, "fin"), FOREST_PRESET))
+    mat = L.fit_ready(design_matrix(segment_records(spark, data_dir, "fin"), FOREST_PRESET),
+                      C.delivered_rows(spark, data_dir))
     fitted = _fit_one(FOREST_PRESET, mat.where(F.col("dataset") == "train"), S.TRAIN_SEEDS[0])
     return L.positive_probability(fitted.model, mat.where(F.col("dataset") == "test")).select(
         S.ID, F.col("probability_1").alias("probability"))
@@ -160,7 +186,8 @@ def holdout_evaluate(spark: SparkSession, data_dir: str, preset: Preset = STATEM
     """Fit on a stratified 80%, early-stop and score on the held-out 20%, decision metrics."""
     mat = design_matrix(segment_records(spark, data_dir, preset.segment), preset)
     train = mat.where(F.col("dataset") == "train").withColumn(S.LABEL, F.col("label"))
-    split = materialize(SP.stratified_holdout(train, preset.holdout_size, seed))
+    split = L.fit_ready(SP.stratified_holdout(train, preset.holdout_size, seed),
+                        C.delivered_rows(spark, data_dir))
     fitted = _fit_one(preset, split.where(~F.col("holdout")), preset.seeds[0],
                       split.where(F.col("holdout")))
     scored = L.positive_probability(fitted.model, split.where(F.col("holdout")))
@@ -176,52 +203,55 @@ class CVResult:
     oof: DataFrame          # seed, record_id, fold, probability
     test: DataFrame         # seed, fold, record_id, probability
     manifest: list          # (seed, fold, best_iteration, rounds_run, path)
-    folds: DataFrame        # record_id, duplicates_group, fold
+    folds: DataFrame        # record_id, fold
 
 
 def cross_validate_preset(spark: SparkSession, data_dir: str, preset: Preset,
-                          run_dir: str | None = None, reuse: bool = True) -> CVResult:
-    """Fit one model per seed and fold (reusing any already saved under ``run_dir``)."""
+                          run_dir: str | None = None,
+                          saved: tuple[DataFrame, DataFrame] | None = None) -> CVResult:
+    """Fit one model per seed and fold, and score held-out and test records.
+
+    Models already saved under ``run_dir`` are loaded.  So are those of an
+    earlier run given by ``saved``: its catalogue and its tree nodes.
+    """
     recs = segment_records(spark, data_dir, preset.segment)
-    folds = materialize(group_folds(recs, preset.n_folds))
+    folds = materialize(assign_folds(recs, preset))
     run_dir = run_dir or work_dir(spark, f"run-{preset.name}")
-    if preset.learner == "forest":
-        return _cv_forest(spark, recs, folds, preset, run_dir, reuse)
-    return _cv_boosted(spark, recs, folds, preset, run_dir, reuse)
+    mat = L.fit_ready(design_matrix(recs, preset).join(folds, S.ID, "left"),
+                      C.delivered_rows(spark, data_dir))
+    if preset.learner == "boosting":
+        rows = _fit_boosted(spark, mat, [(preset, run_dir)], saved)[0]
+        return _score_boosted(spark, recs, folds, preset, run_dir, rows, saved)
+    return _cv_estimator(spark, mat, folds, preset, run_dir)
 
 
-def _cv_forest(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
-    mat = design_matrix(recs, preset)
-    mat = materialize(mat.join(folds.select(S.ID, "fold"), S.ID, "left"))
+def _cv_estimator(spark, mat, folds, preset, run_dir) -> CVResult:
     train = mat.where(F.col("dataset") == "train")
     test = mat.where(F.col("dataset") == "test")
     tasks = [(seed, k) for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
 
     def fit(task):
         seed, k = task
-        path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}")
-        meta_path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}-meta")
-        saved = _read_meta(spark, meta_path) if reuse else None
-        if saved is not None:
-            model = RandomForestClassificationModel.load(path)
-            best, rounds = saved
-        else:
+        saved = _read_meta(spark, run_dir, seed, k)
+        if saved is None:
             fitted = _fit_one(preset, _fit_rows(train, k), seed)
-            model, best, rounds = fitted.model, fitted.best_iteration, fitted.rounds_run
-            model.write().save(path)
-            _write_meta(spark, meta_path, best, rounds)
+            path = _attempt(run_dir, seed, k)
+            PipelineModel([fitted.model]).write().save(path)
+            saved = (fitted.best_iteration, fitted.rounds_run, path)
+            _write_meta(spark, run_dir, seed, k, saved)
+        model = PipelineModel.load(saved[2]).stages[0]
         held = L.positive_probability(model, train.where(F.col("fold") == k)).select(
             F.lit(seed).alias("seed"), S.ID, "fold", F.col("probability_1").alias("probability"))
         tst = L.positive_probability(model, test).select(
             F.lit(seed).alias("seed"), F.lit(k).alias("fold"), S.ID,
             F.col("probability_1").alias("probability"))
-        return (seed, k, best, rounds, path), held, tst
+        return (seed, k, *saved), held, tst
 
     results = L.run_parallel(tasks, fit)
     oof, tst = results[0][1], results[0][2]
     for _, h, t in results[1:]:
         oof, tst = oof.unionByName(h), tst.unionByName(t)
-    return CVResult(oof, tst, [r[0] for r in results], folds)
+    return CVResult(materialize(oof), materialize(tst), [r[0] for r in results], folds)
 
 
 CATALOGUE_SCHEMA = ("model_id long, model_run string, seed int, fold int, "
@@ -230,60 +260,68 @@ CATALOGUE_SCHEMA = ("model_id long, model_run string, seed int, fold int, "
                     "path string")
 
 
-def _cv_boosted(spark, recs, folds, preset, run_dir, reuse) -> CVResult:
-    """Boosted folds: fit without refitting, export each model's trees to the run
-    catalogue, then score every held-out and test record with the first
-    ``best_iteration`` trees in one distributed pass."""
-    mat = design_matrix(recs, preset)
-    mat = materialize(mat.join(folds.select(S.ID, "fold"), S.ID, "left"))
+def _fit_boosted(spark, mat, runs: list[tuple[Preset, str]], saved=None) -> list[list[tuple]]:
+    """Catalogue rows of every run's fold-seed models, fitted in one pool unless saved.
+
+    Models are exported as tree nodes and later scored with their first
+    ``best_iteration`` trees, so none is fitted again at its best round.
+    """
     train = mat.where(F.col("dataset") == "train")
-    tasks = [(seed, k) for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
-    params = preset.boosting
-    if preset.fit_weight:
-        params = L.BoostingParams(**{**params.__dict__, "weight_col": "__fit_w"})
+    tasks = [(preset, run_dir, seed, k) for preset, run_dir in runs
+             for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
+    given = {} if saved is None else {(r["model_run"], r["seed"], r["fold"]): r for r in saved[0].collect()}
 
     def fit(task):
-        seed, k = task
-        model_id = seed * 100 + k
-        path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}")
-        nodes_path = os.path.join(run_dir, "tree_nodes", f"model={model_id}")
-        meta_path = os.path.join(run_dir, "models", f"seed={seed}", f"fold={k}-meta")
-        saved = _read_meta(spark, meta_path) if reuse else None
-        if saved is None:
+        preset, run_dir, seed, k = task
+        old = given.get((preset.name, seed, k))
+        if old is not None:
+            return tuple(old[c] if c in old else old["best_iteration"] for c in _CATALOGUE_COLUMNS)
+        params, model_id = _boosting(preset), seed * 100 + k
+        meta = _read_meta(spark, run_dir, seed, k)
+        if meta is None:
             fitted = L.fit_boosting(_fit_rows(train, k), params, seed,
                                     train.where(F.col("fold") == k), refit=False)
-            nodes = L.boosted_tree_nodes(spark, fitted.model, model_id, preset.inputs, path)
-            nodes.write.mode("errorifexists").parquet(nodes_path)
-            saved = (fitted.best_iteration, fitted.rounds_run)
-            _write_meta(spark, meta_path, *saved)
+            path = _attempt(run_dir, seed, k)
+            nodes = L.boosted_tree_nodes(spark, fitted.model, model_id, preset.inputs, f"{path}/model")
+            nodes.write.mode("errorifexists").parquet(f"{path}/tree_nodes")
+            meta = (fitted.best_iteration, fitted.rounds_run, f"{path}/tree_nodes")
+            _write_meta(spark, run_dir, seed, k, meta)
         return (model_id, preset.name, seed, k, list(preset.inputs), float(preset.cutoff),
-                float(params.learning_rate), int(params.max_depth), int(saved[0]),
-                int(saved[1]), 0.0, nodes_path)
+                float(params.learning_rate), int(params.max_depth), int(meta[0]), int(meta[1]), 0.0, meta[2])
 
     rows = L.run_parallel(tasks, fit)
+    out, at = [], 0
+    for preset, _ in runs:
+        size = len(preset.seeds) * preset.n_folds
+        out.append(rows[at:at + size])
+        at += size
+    return out
+
+
+_CATALOGUE_COLUMNS = [c.split()[0] for c in CATALOGUE_SCHEMA.split(", ")]
+
+
+def _score_boosted(spark, recs, folds, preset, run_dir, rows, saved=None, test: bool = True) -> CVResult:
+    """Write a run's catalogue, and score every record once by all models that may score it."""
     catalogue = spark.createDataFrame(rows, CATALOGUE_SCHEMA)
     # Appended: a resumed run adds its rows and never removes earlier ones.
     catalogue.write.mode("append").parquet(os.path.join(run_dir, "model_manifest"))
-    nodes = spark.read.parquet(*[r[-1] for r in rows])
-    models = TR.load_models(catalogue, nodes)
-
-    inputs = model_inputs(recs, preset.inputs).select(
-        "dataset", S.ID, F.array(*preset.inputs).alias("features"))
-    ids = catalogue.select("model_id", "seed", "fold")
-    held_pairs = folds.select(S.ID, "fold").join(F.broadcast(ids), "fold")
-    held = held_pairs.join(inputs.where(F.col("dataset") == "train"), S.ID)
-    # Every test record is scored by every fold-seed model of the run.
-    test_pairs = inputs.where(F.col("dataset") == "test").withColumn(
-        "model_id", F.explode(F.array(*[F.lit(int(r[0])).cast("long") for r in rows])))
-    cols = ["model_id", "dataset", S.ID, "features"]
-    scored = materialize(TR.score_rows(held.select(*cols).unionByName(test_pairs.select(*cols)),
-                                       models).join(F.broadcast(ids), "model_id"))
-    oof = scored.where(F.col("dataset") == "train").select(
-        F.col("seed").cast("int"), S.ID, F.col("fold").cast("int"), "probability")
-    tst = scored.where(F.col("dataset") == "test").select(
-        F.col("seed").cast("int"), F.col("fold").cast("int"), S.ID, "probability")
-    manifest = [(r[2], r[3], r[8], r[9], r[11]) for r in rows]
-    return CVResult(oof, tst, manifest, folds)
+    given = set() if saved is None else {r["model_id"] for r in saved[0].select("model_id").collect()}
+    fitted = [r[-1] for r in rows if r[0] not in given]
+    nodes = spark.read.parquet(*fitted) if fitted else None
+    if given:
+        old = saved[1].where(F.col("model_id").isin(list(given)))
+        nodes = old if nodes is None else nodes.unionByName(old.select(*nodes.columns))
+    wanted = recs if test else recs.where(F.col("dataset") == "train")
+    inputs = model_inputs(wanted, preset.inputs).select("dataset", S.ID, F.array(*preset.inputs).alias("features"))
+    ids = catalogue.select("model_id", "seed", F.col("fold").alias("model_fold"))
+    scored = materialize(TR.score_fold_models(
+        inputs.join(folds, S.ID, "left"), {r[0]: r[3] for r in rows}, TR.load_batches(catalogue, nodes))
+        .join(F.broadcast(ids), "model_id"))  # one row per model
+    columns = [F.col("seed").cast("int"), F.col("model_fold").cast("int").alias("fold"), S.ID, "probability"]
+    oof = scored.where(F.col("dataset") == "train").select(*columns)
+    tst = scored.where(F.col("dataset") == "test").select(*columns)
+    return CVResult(oof, tst, [(r[2], r[3], r[8], r[9], r[11]) for r in rows], folds)
 
 
 def _fit_rows(train: DataFrame, k: int) -> DataFrame:
@@ -291,18 +329,29 @@ def _fit_rows(train: DataFrame, k: int) -> DataFrame:
     return train.where((F.col("fold") != k) & ~F.col("__excluded"))
 
 
-def _write_meta(spark: SparkSession, path: str, best: int, rounds: int) -> None:
-    spark.createDataFrame([(best, rounds)], "best_iteration int, rounds_run int") \
-        .coalesce(1).write.mode("errorifexists").json(path)
+def _meta_path(run_dir: str, seed: int, fold: int) -> str:
+    return os.path.join(run_dir, "models", f"seed={seed}", f"fold={fold}", "done")
+
+
+def _attempt(run_dir: str, seed: int, fold: int) -> str:
+    """A fresh folder for one attempt at a model; what a stopped attempt left is never in the way."""
+    return os.path.join(run_dir, "models", f"seed={seed}", f"fold={fold}", f"attempt-{uuid.uuid4().hex[:12]}")
+
 
+def _write_meta(spark: SparkSession, run_dir: str, seed: int, fold: int, meta: tuple[int, int, str]) -> None:
+    """Publish a model: its folder counts only once this is written."""
+    spark.createDataFrame([meta], "best_iteration int, rounds_run int, path string") \
+        .coalesce(1).write.mode("append").json(_meta_path(run_dir, seed, fold))
 
-def _read_meta(spark: SparkSession, path: str):
-    """(best_iteration, rounds_run) of a saved model, or None if it was never saved."""
+
+def _read_meta(spark: SparkSession, run_dir: str, seed: int, fold: int) -> tuple[int, int, str] | None:
+    """(best_iteration, rounds_run, path) of a saved model, or None if it was never published."""
     try:
-        row = spark.read.schema("best_iteration int, rounds_run int").json(path).first()
+        row = spark.read.schema("best_iteration int, rounds_run int, path string").json(
+            _meta_path(run_dir, seed, fold)).first()
     except AnalysisException:
         return None
-    return None if row is None else (row["best_iteration"], row["rounds_run"])
+    return None if row is None else tuple(row)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,24 +368,44 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_load_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist every fold-seed model with a manifest; reloaded models score identically."""
-    res = cross_validate_preset(spark, data_dir, STATEMENTS)
+    """Persist every fold-seed model with a manifest; reloaded models score identically.
+
+    The run folder also gets the fold sets, under the name that the manifest's folder implies.
+    """
+    run_dir = work_dir(spark, "run-ensemble")
+    res = cross_validate_preset(spark, data_dir, STATEMENTS, run_dir)
+    _write_fold_sets(spark, data_dir, STATEMENTS, res.folds, run_dir)
     return spark.createDataFrame([(s, k, p, b) for s, k, b, _, p in res.manifest],
                                  "seed int, fold int, path string, best_iteration int")
 
 
-def _cv_report(oof: DataFrame, labels: DataFrame) -> DataFrame:
+def roc_score(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """The default metric: exact area under the ROC curve per group."""
+    return M.weighted_auc(scored, groups, score="probability", label="label").withColumnRenamed("auc", "score")
+
+
+def _cv_report(oof: DataFrame, labels: DataFrame, metric=None) -> DataFrame:
+    metric = metric or roc_score
     avg = oof.groupBy(S.ID, "fold").agg(F.avg("probability").alias("probability"))
-    scored = avg.join(labels, S.ID).withColumn("weight", F.lit(1.0))
-    folds = M.weighted_auc(scored, ["fold"], score="probability", label="label")
-    summary = M.cv_summary(folds.withColumn("g", F.lit(1)), ["g"])
-    pooled = M.weighted_auc(scored.withColumn("g", F.lit(1)), ["g"], score="probability",
-                            label="label")
-    return summary.join(pooled, "g").select(
-        F.col("cv_mean").alias("CV_score"), F.round("auc", 5).alias("train_score"),
+    scored = materialize(avg.join(labels, S.ID).withColumns({"weight": F.lit(1.0), "g": F.lit(1)}))
+    folds = metric(scored, ["fold"]).withColumn("g", F.lit(1)).withColumnRenamed("score", "auc")
+    return M.cv_summary(folds, ["g"]).join(metric(scored, ["g"]), "g").select(
+        F.col("cv_mean").alias("CV_score"), F.round("score", 5).alias("train_score"),
         F.col("cv_std").alias("train_score_std"))
 
 
+def _write_fold_sets(spark: SparkSession, data_dir: str, preset: Preset, folds: DataFrame, run_dir: str) -> None:
+    """Write the held-out inputs that the models of a run scored, one partition per fold."""
+    recs = segment_records(spark, data_dir, preset.segment)
+    if preset.learner == "boosting":
+        held = model_inputs(recs.where(F.col("dataset") == "train"), preset.inputs).select(S.ID, *preset.inputs)
+    else:
+        held = design_matrix(recs, preset).where(F.col("dataset") == "train").select(
+            S.ID, vector_to_array("features").alias("features"))
+    held.join(folds.select(S.ID, "fold"), S.ID).write.mode("errorifexists") \
+        .partitionBy("fold").parquet(os.path.join(run_dir, "fold_sets"))
+
+
 def run_preset(spark: SparkSession, data_dir: str, preset: Preset,
                run_dir: str | None = None) -> dict[str, DataFrame]:
     """Run a preset end to end and write its outputs under ``run_dir``."""
@@ -347,19 +416,15 @@ def run_preset(spark: SparkSession, data_dir: str, preset: Preset,
         res = cross_validate_preset(spark, data_dir, preset, run_dir)
         hold = pending.result()
     labels = C.load_labels(spark, data_dir).select(S.ID, F.col(S.LABEL).alias("label"))
-    report = _cv_report(res.oof, labels)
+    report = _cv_report(res.oof, labels, preset.metric)
     test_prob = res.test.groupBy(S.ID).agg(F.avg("probability").alias("probability"))
     submission = test_prob.select(F.col(S.ID).alias("id"),
                                   cutoff_decision(F.col("probability"), preset.cutoff).alias("predict"))
     submission = materialize(submission)
     O.write_submission(submission.orderBy("id"), os.path.join(run_dir, "submission"))
     _write_report(spark, hold, report, os.path.join(run_dir, "report"))
-    recs = segment_records(spark, data_dir, preset.segment)
-    held_inputs = model_inputs(recs.where(F.col("dataset") == "train"), preset.inputs) \
-        .join(res.folds.select(S.ID, "fold"), S.ID)
-    held_inputs.select("fold", S.ID, *preset.inputs).write.mode("errorifexists") \
-        .partitionBy("fold").parquet(os.path.join(run_dir, "fold_sets"))
-    if preset.learner == "forest":
+    _write_fold_sets(spark, data_dir, preset, res.folds, run_dir)
+    if preset.learner != "boosting":
         # Boosted runs already wrote their catalogue (manifest plus tree nodes).
         spark.createDataFrame([(preset.name, s, k, b, r, p) for s, k, b, r, p in res.manifest],
                               "model_run string, seed int, fold int, best_iteration int, "
@@ -406,10 +471,14 @@ def score_both_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
-def resume_cross_validation(spark: SparkSession, data_dir: str,
-                            run_dir: str | None = None) -> DataFrame:
-    """Finish a statements-preset run: saved fold-seed models are loaded, missing ones trained."""
-    res = cross_validate_preset(spark, data_dir, STATEMENTS, run_dir, reuse=True)
+def resume_cross_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Finish the statements run listed in the model catalogue.
+
+    Models in the catalogue (or saved under ``run_dir``) are loaded; only missing ones are trained.
+    """
+    saved = (O.read_manifest(spark, data_dir).where(F.col("model_run") == STATEMENTS.name),
+             O.read_tree_nodes(spark, data_dir))
+    res = cross_validate_preset(spark, data_dir, STATEMENTS, run_dir, saved)
     train = res.oof.groupBy(S.ID, "fold").agg(F.avg("probability").alias("probability")).select(
         F.lit("train").alias("dataset"), S.ID, F.col("fold").cast("int"), "probability")
     test = res.test.groupBy(S.ID).agg(F.avg("probability").alias("probability")).select(
@@ -417,21 +486,32 @@ def resume_cross_validation(spark: SparkSession, data_dir: str,
     return train.unionByName(test)
 
 
+#: Depths that MLlib's trees can stand in for: at most 32 leaves limit depth 6 to that of 5.
+TREE_DEPTHS = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     rates: tuple[float, ...] = (0.02, 0.05, 0.1),
-                    depths: tuple[int, ...] = (4, 6)) -> DataFrame:
-    """Cross-validated quality of each boosting setting on the same group folds."""
+                    depths: tuple[int, ...] = (4, 6), base: Preset = STATEMENTS) -> DataFrame:
+    """Cross-validated quality of each boosting setting on the same folds.
+
+    Folds and inputs are made once, and all models of all settings are fitted in one pool.
+    """
+    if unknown := [d for d in depths if d not in TREE_DEPTHS]:
+        raise ValueError(f"depths must be 1 to 6 (with at most 32 leaves), not {unknown}")
     labels = C.load_labels(spark, data_dir).select(S.ID, F.col(S.LABEL).alias("label"))
+    recs = segment_records(spark, data_dir, base.segment)
+    folds = materialize(assign_folds(recs, base))
+    mat = L.fit_ready(design_matrix(recs, base).join(folds, S.ID, "left"), C.delivered_rows(spark, data_dir))
+    settings = [(rate, depth) for rate in rates for depth in depths]
+    runs = [(replace(base, name=f"sweep-{rate}-{depth}", boosting=replace(
+        base.boosting, learning_rate=rate, max_depth=TREE_DEPTHS[depth],
+        patience=L.BoostingParams.patience_for(rate))), work_dir(spark, "run-sweep")) for rate, depth in settings]
     rows = []
-    for lr in rates:
-        for depth in depths:
-            params = L.BoostingParams(learning_rate=lr, max_depth=min(depth, 5),
-                                      patience=L.BoostingParams.patience_for(lr))
-            preset = Preset(f"sweep-{lr}-{depth}", "fin", S.STATEMENT_INPUTS,
-                            S.STATEMENTS_CUTOFF, boosting=params)
-            res = cross_validate_preset(spark, data_dir, preset)
-            r = _cv_report(res.oof, labels).first()
-            rows.append((lr, depth, r["CV_score"], r["train_score"], r["train_score_std"]))
+    for (rate, depth), (preset, run_dir), models in zip(settings, runs, _fit_boosted(spark, mat, runs)):
+        res = _score_boosted(spark, recs, folds, preset, run_dir, models, test=False)
+        r = _cv_report(res.oof, labels, preset.metric).first()
+        rows.append((rate, depth, r["CV_score"], r["train_score"], r["train_score_std"]))
     return spark.createDataFrame(rows, "learning_rate double, max_depth int, cv_score double, "
                                        "train_score double, train_score_std double")
 
@@ -445,8 +525,9 @@ def cross_validate_multiclass(spark: SparkSession, data_dir: str,
                     & ~F.exists("embedding", lambda x: x.isNull()))
     classes = sorted(r[0] for r in emb.select("label").distinct().collect())  # class set
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
-    dim = emb.select(F.max(F.size("embedding"))).first()[0]
-    emb = emb.where(F.size("embedding") == dim)
+    shortest, dim = emb.select(F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+    if shortest != dim:
+        raise ValueError(f"embeddings have different lengths, from {shortest} to {dim}")
     cols = {f"e{i}": F.col("embedding")[i].cast("double") for i in range(dim)}
     mat = VectorAssembler(inputCols=list(cols), outputCol="features").transform(
         emb.withColumns(cols)).withColumn("label_index", F.element_at(index, F.col("label")))
@@ -479,7 +560,6 @@ def vector_to_list(col: str, size: int) -> F.Column:
                        lambda i: F.coalesce(F.element_at(arr, i + 1), F.lit(0.0)))
 
 
-
 def explain_run(spark: SparkSession, run_dir: str) -> DataFrame:
     """Exact TreeSHAP attributions of a boosted run's models on the records each held out.
 
@@ -488,14 +568,11 @@ def explain_run(spark: SparkSession, run_dir: str) -> DataFrame:
     and input, with the expected margin as ``base_value``.
     """
     catalogue = spark.read.parquet(os.path.join(run_dir, "model_manifest"))
-    # A resumed run appends catalogue rows; the latest row of each model wins.
-    catalogue = catalogue.groupBy("model_id").agg(
-        F.max_by(F.struct(*[c for c in catalogue.columns if c != "model_id"]),
-                 F.col("best_iteration")).alias("m")).select("model_id", "m.*")
-    nodes = spark.read.parquet(os.path.join(run_dir, "tree_nodes")).drop("model")
-    models = TR.load_models(catalogue, nodes)
-    names = list(next(iter(models.values())).feature_names)
+    # A resumed run appends catalogue rows; one row of each model will do.
+    catalogue = catalogue.dropDuplicates(["model_id"])
+    listed = catalogue.select("path", "feature_names").collect()  # one row per model
+    nodes = spark.read.parquet(*[r["path"] for r in listed])
     sets = spark.read.parquet(os.path.join(run_dir, "fold_sets"))
     pairs = sets.join(F.broadcast(catalogue.select("model_id", "fold")), "fold")
-    rows = pairs.select("model_id", S.ID, F.array(*[F.col(n) for n in names]).alias("features"))
-    return TR.explain_rows(rows, models)
+    rows = pairs.select("model_id", S.ID, F.array(*listed[0]["feature_names"]).alias("features"))
+    return TR.explain_batches(rows, TR.load_batches(catalogue, nodes))

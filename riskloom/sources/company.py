@@ -73,10 +73,14 @@ def read_company_csv(spark: SparkSession, path: str, with_label: bool,
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per record id; repeated rows are identical copies, so any copy will do.
 
-    A hash aggregate with map-side partial aggregation: copies collapse
-    before the shuffle.
+    Copies collapse map-side, before the shuffle.  Text columns join the key
+    (they are equal in all copies), because Spark hashes text keys but
+    sorts the rows when it has to carry a text value.
     """
-    return df.dropDuplicates(keys or [S.ID])
+    keys = keys or [S.ID]
+    texts = [f.name for f in df.schema.fields
+             if isinstance(f.dataType, T.StringType) and f.name not in keys]
+    return df.dropDuplicates([*keys, *texts])
 
 
 def load_train(spark: SparkSession, data_dir: str, where=None) -> DataFrame:

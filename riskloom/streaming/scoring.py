@@ -21,14 +21,14 @@ from riskloom.sources import company as C
 from riskloom.sources import outputs as O
 
 
-def scoring_stream(spark: SparkSession, source_dir: str, manifest: DataFrame,
-                   nodes: DataFrame, pattern: str = "*.parquet") -> DataFrame:
+def scoring_stream(spark: SparkSession, source: str, manifest: DataFrame,
+                   nodes: DataFrame) -> DataFrame:
     """Streaming frame of (record_id, model_run, probability, decision) for arriving records.
 
-    New files matching ``pattern`` in ``source_dir`` are picked up as they land.
+    ``source`` is a table: a folder whose new files are picked up as they land, or one file.
     """
     rows = (spark.readStream.schema(S.company_schema(False)).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", pattern).parquet(source_dir))
+            .parquet(source))
     rows = C.clean_company(rows, with_label=False, table="company stream")
     rows = rows.dropDuplicates([S.ID])
     models = TR.load_models(manifest, nodes)
@@ -60,8 +60,8 @@ def stream_score_companies(spark: SparkSession, data_dir: str, out_dir: str | No
     base = out_dir or work_dir(spark, "stream-decisions")
     sink = os.path.join(base, "table")
     ckpt = checkpoint or os.path.join(base, "checkpoint")
-    stream = scoring_stream(spark, data_dir, O.read_manifest(spark, data_dir),
-                            O.read_tree_nodes(spark, data_dir), pattern="company_test.parquet")
+    stream = scoring_stream(spark, C.table_path(data_dir, "company_test"),
+                            O.read_manifest(spark, data_dir), O.read_tree_nodes(spark, data_dir))
     query = (stream.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", ckpt).outputMode("append")
              .trigger(availableNow=True).start())

@@ -27,8 +27,8 @@ def test_stream_scores_equal_batch_rescoring(spark, sf001):
 
 def test_hot_key_split_matches_plain_join(spark, sf01):
     recs = C.load_records(spark, sf01).select("dataset", S.ID, *S.RAW_FEATURES)
-    plain = D.with_duplicate_groups(recs, by=["dataset"], min_hot_rows=10**12)
-    split = D.with_duplicate_groups(recs, by=["dataset"], min_hot_rows=2, max_hot_keys=64)
+    plain = D.with_duplicate_groups(recs, by=["dataset"], max_hot_keys=1)
+    split = D.with_duplicate_groups(recs, by=["dataset"], max_hot_keys=4096)
     # 8,128 records / 64 keys: groups of at least 127 records (the blank profile) go hot.
     assert split.where(F.col("group_rows") >= 127).count() > 0
     a = sorted((r["dataset"], r[S.ID], r["duplicates_group"], r["group_rows"])

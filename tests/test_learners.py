@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import learners as L
@@ -44,6 +45,39 @@ def test_exported_trees_score_like_mllib(spark):
     assert max(abs(mine[k] - ml[k]) for k in ml) < 1e-12
 
 
+def test_patience_takes_losses_in_order(spark):
+    losses = [5, 1, 3, 3, 3, 3, 3, 3, 0.5, 3]
+    assert [L.stopping_round(losses[:n], 5) for n in (6, 7, 10)] == [(2, False), (2, True), (2, True)]
+    assert L.stopping_round([3, 2, 1], 5) == (3, False) and L.stopping_round([1, 1, 1], 2) == (1, True)
+
+
+def test_row_order_does_not_change_a_fit(spark):
+    df = L.assemble(_frame(spark), ["a", "b", "c"], "y")
+    params = L.BoostingParams(max_trees=5, min_rows_per_leaf=10, max_depth=3, patience=None)
+    fits = []
+    for frame in (df, df.repartition(7).orderBy(F.desc("record_id"))):
+        model = L.fit_boosting(L.fit_ready(frame, 600), params, 3).model
+        fits.append({r.record_id: r.probability_1 for r in L.positive_probability(model, df).collect()})
+    assert fits[0] == fits[1]
+
+
+def test_many_nodes_are_scored_in_batches(spark, sf001):
+    from riskloom.sources import outputs as O
+
+    manifest, nodes = O.read_manifest(spark, sf001), O.read_tree_nodes(spark, sf001)
+    manifest = manifest.orderBy("model_id").limit(2)
+    folds = {r["model_id"]: r["fold"] for r in manifest.collect()}
+    size = len(manifest.first()["feature_names"])
+    rows = spark.createDataFrame([("test", i, None, [float(i * j % 7) for j in range(size)]) for i in range(9)],
+                                 "dataset string, record_id long, fold int, features array<double>")
+    found = []
+    for limit in (10**6, 40):
+        batches = TR.load_batches(manifest, nodes, limit)
+        found.append({(r.model_id, r.record_id): r.margin for r in TR.score_fold_models(rows, folds, batches).collect()})
+    assert len(batches) > 2 and found[0].keys() == found[1].keys()
+    assert max(abs(found[0][k] - found[1][k]) for k in found[0]) < 1e-9
+
+
 def test_early_stopping_laws(spark):
     df = _frame(spark, seed=1)
     mat = L.assemble(df, ["a", "b", "c"], "y").withColumn("v", F.col("record_id") % 4 == 0)
@@ -89,7 +123,7 @@ def test_trained_run_is_explained_additively(spark, sf001):
     per = phi.groupBy("model_id", "record_id").agg(
         (F.first("base_value") + F.sum("phi")).alias("total"))
     catalogue = spark.read.parquet(os.path.join(run_dir, "r", "model_manifest"))
-    nodes = spark.read.parquet(os.path.join(run_dir, "r", "tree_nodes")).drop("model")
+    nodes = spark.read.parquet(*[r["path"] for r in catalogue.collect()])
     models = TR.load_models(catalogue, nodes)
     sets = spark.read.parquet(os.path.join(run_dir, "r", "fold_sets")).toPandas()
     by_fold = {r["fold"]: r["model_id"] for r in catalogue.collect()}
@@ -100,7 +134,7 @@ def test_trained_run_is_explained_additively(spark, sf001):
         assert abs(models[mid].margin(x)[0] - totals[(mid, row["record_id"])]) < 1e-9
 
 
-def test_resumed_cross_validation_reuses_models(spark, sf001):
+def test_resumed_cross_validation_reuses_models(spark, sf001, monkeypatch):
     from riskloom import schema as S
     from riskloom.plans import training as T
 
@@ -118,3 +152,38 @@ def test_resumed_cross_validation_reuses_models(spark, sf001):
     assert [m[:4] for m in again.manifest] == [m[:4] for m in first.manifest]
     catalogue = spark.read.parquet(os.path.join(run_dir, "model_manifest"))
     assert catalogue.select("model_id").distinct().count() == 4
+    # A catalogue that lacks one model: only that one is trained, to the same scores.
+    fits, fit = [], L.fit_boosting
+    monkeypatch.setattr(L, "fit_boosting", lambda *a, **k: fits.append(a[2]) or fit(*a, **k))
+    known = catalogue.dropDuplicates(["model_id"]).where("NOT (seed = 2 AND fold = 1)")
+    nodes = spark.read.parquet(*[r["path"] for r in known.collect()])
+    resumed = T.cross_validate_preset(spark, sf001, small, saved=(known, nodes))
+    assert fits == [2]
+    want = {r[:3]: r[3] for r in a_oof}
+    assert all(abs(want[tuple(r)[:3]] - r["probability"]) < 1e-12 for r in resumed.oof.collect())
+
+
+def test_other_learner_folds_and_metric(spark, sf001):
+    from riskloom import schema as S
+    from riskloom.operators import splits as SP
+    from riskloom.plans import training as T
+
+    def share_right(scored, groups):
+        right = (F.col("probability") > 0.5) == (F.col("label") == 1)
+        return scored.groupBy(*groups).agg(F.avg(right.cast("double")).alias("score"))
+
+    preset = T.Preset("linear", "nofin", S.NO_STATEMENT_INPUTS, 0.1, learner="estimator", seeds=[1], n_folds=3,
+                      estimator=lambda seed: L.l2_logistic(200), metric=share_right,
+                      splitter=lambda train: SP.stratified_kfold(train, 3, 7, label=S.LABEL))
+    res = T.cross_validate_preset(spark, sf001, preset)
+    records = res.folds.count()
+    assert res.oof.count() == records > 0 and res.oof.select("fold").distinct().count() == 3
+    labels = T.C.load_labels(spark, sf001).select(S.ID, F.col(S.LABEL).alias("label"))
+    assert 0.8 < T._cv_report(res.oof, labels, preset.metric).first()["train_score"] <= 1
+
+
+def test_sweep_refuses_depths_it_cannot_honour(spark, sf001):
+    from riskloom.plans import training as T
+
+    with pytest.raises(ValueError, match="depths"):
+        T.parameter_sweep(spark, sf001, depths=(7,))
