@@ -30,13 +30,6 @@ def ieee_divide(n: Column, d: Column) -> Column:
     return null_if_nan(F.when(d == 0, F.signum(n) * F.lit(POS_INF)).otherwise(n / d))
 
 
-def is_zero_over_zero(n: Column, d: Column) -> Column:
-    """True where ``ieee_divide(n, d)`` is missing although both operands are present."""
-    return n.isNotNull() & d.isNotNull() & (
-        ((d == 0) & (n == 0)) | ((d != 0) & F.isnan(n / d))
-    )
-
-
 def is_infinite(c: Column) -> Column:
     return c.isin(POS_INF, NEG_INF)
 

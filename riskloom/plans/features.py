@@ -16,6 +16,7 @@ from riskloom.functions import features as FX
 from riskloom.functions.arith import replace_infinite, round_half_even
 from riskloom.operators.duplicates import null_safe_join
 from riskloom.operators.stats import distributed_quantiles
+from riskloom.session import work_dir
 from riskloom.sources import company as C
 
 
@@ -137,10 +138,16 @@ def rename_cast_features(spark: SparkSession, data_dir: str,
     return out.select("dataset", S.ID, *[F.col(c).cast("double").alias(c) for c in selected])
 
 
-def ingest_company_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered row of both tables, typed and validated."""
-    return C.ingest(spark, C.table_path(data_dir, "company_train"),
+def ingest_company_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every delivered row of both tables and publish them typed.
+
+    The tables are written to ``out_dir``, or to a fresh folder, one partition
+    per table, and read back; writing them checks every label.
+    """
+    rows = C.ingest(spark, C.table_path(data_dir, "company_train"),
                     C.table_path(data_dir, "company_test"))
+    path = C.write_tables(rows, out_dir or work_dir(spark, "company-tables"))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def stack_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,15 +80,6 @@ FOREST_CUTOFF = 0.06
 BASELINE_CUTOFF = 0.06
 
 #: Boosting settings shared by the boosted presets.
-BOOSTING = {
-    "learning_rate": 0.05,
-    "max_depth": 6,
-    "num_leaves": 32,
-    "max_trees": 2000,
-    "min_rows_per_leaf": 100,
-    "row_subsample": 0.8,
-    "column_subsample": 0.8,
-}
 FOREST = {"num_trees": 120, "max_depth": 15, "impurity": "gini"}
 
 #: Seeds of the stored runs, in the order of their per-seed score arrays.

@@ -21,6 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A table as a stream source: a pattern, since Spark streams a plain path only if it is a folder."""
+    return os.path.join(data_dir, f"{name}.{{parquet}}")
+
+
 def validate_columns(df: DataFrame, expected: T.StructType, table: str) -> None:
     """Fail, naming the column, if a required column is absent or has another type."""
     actual = {f.name: f.dataType for f in df.schema.fields}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import array_mean, array_spread
 from riskloom.session import work_dir
-from riskloom.sources.company import table_path
+from riskloom.sources.company import stream_path
 
 TEST_SCORES_SCHEMA = ("model_run string, record_id long, model_probs array<double>, "
                       "scored_at timestamp")
@@ -47,7 +47,7 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     """Records, mean probability and high-spread rows per run and UTC scoring day."""
     base = out_dir or work_dir(spark, "stream-monitor")
     src = (spark.readStream.schema(TEST_SCORES_SCHEMA).option("maxFilesPerTrigger", 1)
-           .parquet(table_path(data_dir, "test_scores"))
+           .parquet(stream_path(data_dir, "test_scores"))
            .withColumn("day", F.to_date("scored_at")))
     rows = (src.dropDuplicates(["model_run", "record_id", "scored_at"])
             .groupBy("model_run", "day")

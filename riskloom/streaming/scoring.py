@@ -25,7 +25,7 @@ def scoring_stream(spark: SparkSession, source: str, manifest: DataFrame,
                    nodes: DataFrame) -> DataFrame:
     """Streaming frame of (record_id, model_run, probability, decision) for arriving records.
 
-    ``source`` is a table: a folder whose new files are picked up as they land, or one file.
+    New files of ``source`` are picked up as they land.
     """
     rows = (spark.readStream.schema(S.company_schema(False)).option("maxFilesPerTrigger", 1)
             .parquet(source))
@@ -60,7 +60,7 @@ def stream_score_companies(spark: SparkSession, data_dir: str, out_dir: str | No
     base = out_dir or work_dir(spark, "stream-decisions")
     sink = os.path.join(base, "table")
     ckpt = checkpoint or os.path.join(base, "checkpoint")
-    stream = scoring_stream(spark, C.table_path(data_dir, "company_test"),
+    stream = scoring_stream(spark, C.stream_path(data_dir, "company_test"),
                             O.read_manifest(spark, data_dir), O.read_tree_nodes(spark, data_dir))
     query = (stream.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", ckpt).outputMode("append")
