@@ -93,7 +93,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("lang").isNotNull() & has_letters(F.col("text")))
-    counts = rows.groupBy("lang").count()
+    counts = stage(rows.groupBy("lang").count(), "language_counts")
     share = (F.abs(F.xxhash64("text", "lang") % 1_000_000) + 0.5) / 1_000_000
     chosen = (rows.join(counts, "lang").filter(share * F.col("count") < sample_per_language)
               .select("lang", "text").distinct())
