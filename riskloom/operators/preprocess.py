@@ -20,6 +20,9 @@ from riskloom.operators.stats import (approx_quantile, distributed_quantiles, lo
 
 BOUND = 1e-7  # probability clip of the quantile transform
 
+#: One-hot encoding a column with more distinct values is refused: it gets a column for each.
+MAX_CATEGORIES = 1000
+
 
 def _require_present(counts: dict[str, int], what: str) -> None:
     empty = [c for c, n in counts.items() if not n]
@@ -285,8 +288,9 @@ class OneHotEncoder:
             if self.categories and c in self.categories:
                 values = list(self.categories[c])
             else:
-                # Distinct categories of one column: bounded by the vocabulary.
-                values = [r[0] for r in df.select(c).distinct().collect()]
+                values = [r[0] for r in df.select(c).distinct().limit(MAX_CATEGORIES + 1).collect()]
+                if len(values) > MAX_CATEGORIES:
+                    raise ValueError(f"column {c!r} has more than {MAX_CATEGORIES} categories to encode")
             cats[c] = sorted(values, key=lambda v: (v is None, v))
         return OneHotModel(cats)
 
