@@ -1,7 +1,7 @@
 """Near-duplicate groups by SimHash.
 
-Method: each 64-bit fingerprint is embedded as the bit counts of its 16
-four-bit segments.  The Manhattan distance of two embeddings never exceeds the
+Method: each 64-bit fingerprint is embedded as the bit counts of its 21
+segments of three bits (the last one has four).  The Manhattan distance of two embeddings never exceeds the
 Hamming distance of the fingerprints, so a grid range join on the embeddings
 finds every candidate; the survivors are then verified exactly.
 """
@@ -22,6 +22,8 @@ SHINGLE_WORDS = 3
 #: Differing bits at which fingerprints link; the midpoint search below is made for two.
 MAX_BITS = 2
 _HASH_SEED = 42
+#: First bit of each segment.
+_SEGMENTS = range(0, 63, 3)
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
 
@@ -54,9 +56,10 @@ def with_fingerprints(docs: DataFrame, text_col: str = "text", name: str = "fing
 
 
 def _segment_counts(p: Column) -> Column:
-    """Bit counts of the 16 four-bit segments, packed into one long."""
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(p, i).bitwiseAND(ones) for i in range(1, 4)), p.bitwiseAND(ones))
+    """Bit counts of the segments, packed into one long with three bits for each."""
+    firsts = F.lit(sum(1 << i for i in _SEGMENTS))
+    counts = [F.shiftrightunsigned(p, i).bitwiseAND(firsts) for i in range(3)]
+    return counts[0] + counts[1] + counts[2] + F.shiftleft(F.shiftrightunsigned(p, 63), _SEGMENTS[-1])
 
 
 def _signed(x: int) -> int:
@@ -66,18 +69,19 @@ def _signed(x: int) -> int:
 def _grid_cells(counts: Column) -> Column:
     """Cells at Manhattan distance 0 or 1; two embeddings at distance 2 or less share one."""
     cells = [counts]
-    for shift in range(0, 64, 4):
-        digit, one = F.shiftrightunsigned(counts, shift).bitwiseAND(F.lit(15)), F.lit(_signed(1 << shift))
-        cells += [F.when(digit < 4, counts + one), F.when(digit > 0, counts - one)]
+    for shift in _SEGMENTS:
+        count, one = F.shiftrightunsigned(counts, shift).bitwiseAND(F.lit(7)), F.lit(1 << shift)
+        most = 4 if shift == _SEGMENTS[-1] else 3
+        cells += [F.when(count < most, counts + one), F.when(count > 0, counts - one)]
     return F.array_compact(F.array(*cells))
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that join exactly the fingerprints within two bits of each other.
 
-    ``prints`` has one ``fingerprint`` per row, each once.  Two fingerprints
-    differ in at most two bits if and only if some value is within one bit of both.
-    So verification groups the survivors of the grid by those values
+    ``prints`` has one ``fingerprint`` per row, each once.  The grid join drops those that
+    share no cell with another.  Two fingerprints differ in at most two bits if and only if some
+    value is within one bit of both, so verification groups the survivors by those values
     and links each to the smallest of its group: a group has at most 65 members, and
     no pairs are formed inside dense groups, yet none is lost to the components.
     """
@@ -110,8 +114,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of_root = (by_print.join(roots, by_print.fingerprint == roots.node)
                .groupBy("root").agg(F.min("first_id").alias("component_id")))
     linked = roots.join(of_root, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    groups = by_print.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Staged, so that the last join can split a fingerprint that very many documents share.
+    groups = stage(by_print.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
     return (prints.join(groups, "fingerprint")
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
 
