@@ -23,6 +23,8 @@ from riskloom.llm.words import ALPHANUMERIC, free_name, split_words, with_text_c
 WINDOW_WORDS = 10
 #: Text bytes of benchmark items that one pass over the documents searches for.
 BLOCK_BYTES = 16 << 20
+#: Text bytes of documents that are indexed together; every index is searched for all phrases.
+INDEX_BYTES = 2 << 20
 #: Every so many positions the index keeps a suffix position.
 SAMPLE_EVERY = 8
 
@@ -223,7 +225,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "
         def make(block=block):
             return lambda texts: _hits(block.value, texts)
 
-        out = with_text_columns(out, text_col, fields, make)
+        out = with_text_columns(out, text_col, fields, make, INDEX_BYTES)
         parts.append([f.name for f in fields])
     if not parts:
         return with_benchmark_hits(docs, spark.createDataFrame([("", "")], [item_id_col, item_text_col]),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text that one vectorised step holds; a longer text is a step of its own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 512 << 10
 
 _BYTES = np.arange(256)
 #: Everything but the space and the characters from tab to carriage return.
