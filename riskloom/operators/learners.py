@@ -1,50 +1,22 @@
-"""MLlib learners with the scoring presets' settings, early stopping and
-cross-validation with out-of-fold predictions.
-
-Boosting uses ``GBTClassifier``.  Its trees are prefix-stable (tree ``m`` is
-seeded by ``seed + m`` and never depends on ``maxIter``), so early stopping
-with a patience fits a chunk of rounds, reads the per-round validation loss
-with ``evaluateEachIteration`` (one distributed pass), extends the chunk only
-if the patience has not run out, and refits at the best round, which equals
-truncating the longer model.
-
-Missing and infinite inputs are encoded for the trees as ordered sentinels
-(``-inf`` lowest, ``+inf`` above every finite value, missing above that), so a
-split can still separate them.
+"""MLlib classifiers with the scoring presets' settings, and their inputs and scores.
 
 Fold-seed fits are independent Spark jobs; a small thread pool submits them
-concurrently so the cluster stays busy while each fit's per-round jobs are small.
+concurrently so the cluster stays busy while each fit's jobs are small.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
-from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import materialize
 
-NEG_SENTINEL = -1e300
-POS_SENTINEL = 1e300
-MISSING_SENTINEL = 2e300
-
-
-def tree_encoded(c: Column) -> Column:
-    """Finite stand-ins keeping the order -inf < finite < +inf < missing."""
-    return (F.when(c.isNull() | F.isnan(c), F.lit(MISSING_SENTINEL))
-            .when(c == float("inf"), F.lit(POS_SENTINEL))
-            .when(c == float("-inf"), F.lit(NEG_SENTINEL))
-            .otherwise(c))
-
-
-#: Rows per partition of a training matrix.  A boosted tree takes several small jobs, so
-#: partitions with little work would mostly wait.
+#: Rows per partition of a training matrix.
 FIT_ROWS = 50_000
 
 
@@ -58,92 +30,12 @@ def fit_ready(matrix: DataFrame, row_bound: int, id_col: str = "record_id") -> D
     return materialize(matrix.repartition(n, id_col).sortWithinPartitions(id_col))
 
 
-def assemble(df: DataFrame, inputs: list[str], label: str | None = None,
-             encode_for_trees: bool = True, out: str = "features") -> DataFrame:
+def assemble(df: DataFrame, inputs: list[str], label: str | None = None, out: str = "features") -> DataFrame:
     """Add the feature vector (and a double ``label``) for MLlib."""
-    enc = {f"__in_{c}": tree_encoded(F.col(c)) if encode_for_trees else F.col(c).cast("double")
-           for c in inputs}
-    staged = df.withColumns(enc)
-    vec = VectorAssembler(inputCols=list(enc), outputCol=out, handleInvalid="keep").transform(staged)
-    vec = vec.drop(*enc)
-    if label:
-        vec = vec.withColumn("label", F.col(label).cast("double"))
-    return vec
-
-
-@dataclass
-class BoostingParams:
-    learning_rate: float = 0.05
-    max_depth: int = 5          # at most 32 leaves, the leaf budget of the presets
-    max_trees: int = 2000
-    patience: int | None = 100  # rounds without a lower validation loss; None: no stopping
-    min_rows_per_leaf: int = 100
-    row_subsample: float = 0.8
-    column_subsample: float = 0.8
-    max_bins: int = 255
-    first_chunk: int = 200
-
-    @staticmethod
-    def patience_for(learning_rate: float) -> int:
-        return int(round(5 / learning_rate))
-
-    weight_col: str | None = None  # fit weight column; None fits with unit weights
-
-    def estimator(self, seed: int, n_trees: int) -> GBTClassifier:
-        est = GBTClassifier(
-            featuresCol="features", labelCol="label", lossType="logistic", maxIter=n_trees,
-            maxDepth=self.max_depth, stepSize=self.learning_rate,
-            subsamplingRate=self.row_subsample,
-            featureSubsetStrategy=str(self.column_subsample),
-            minInstancesPerNode=self.min_rows_per_leaf, maxBins=self.max_bins, seed=seed)
-        if self.weight_col:
-            est = est.setWeightCol(self.weight_col)
-        return est
-
-
-def stopping_round(losses, patience: int) -> tuple[int, bool]:
-    """Best round (from 1) and whether ``patience`` rounds in a row did not improve on it.
-
-    Losses are taken in order, so rounds after the stop never count.
-    """
-    best = 0
-    for i, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = i
-        elif i - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-@dataclass
-class FittedBooster:
-    model: object
-    best_iteration: int
-    rounds_run: int
-
-
-def fit_boosting(train: DataFrame, params: BoostingParams, seed: int,
-                 valid: DataFrame | None = None, refit: bool = True) -> FittedBooster:
-    """Fit boosted trees; with ``valid`` and a patience, stop early on its log-loss.
-
-    With ``refit=False`` the returned model may hold more than
-    ``best_iteration`` trees; callers then score only its first
-    ``best_iteration`` trees (see :func:`boosted_tree_nodes`).
-    """
-    if valid is None or params.patience is None:
-        model = params.estimator(seed, params.max_trees).fit(train)
-        return FittedBooster(model, params.max_trees, params.max_trees)
-    n = min(params.first_chunk, params.max_trees)
-    while True:
-        model = params.estimator(seed, n).fit(train)
-        best, stopped = stopping_round(model.evaluateEachIteration(valid), params.patience)
-        if stopped or n >= params.max_trees:
-            break
-        n = min(params.max_trees, 2 * n)
-    rounds = min(params.max_trees, best + params.patience)
-    if refit and best != n:
-        model = params.estimator(seed, best).fit(train)
-    return FittedBooster(model, best, rounds)
+    doubles = {f"__in_{c}": F.col(c).cast("double") for c in inputs}
+    vec = VectorAssembler(inputCols=list(doubles), outputCol=out, handleInvalid="keep").transform(
+        df.withColumns(doubles)).drop(*doubles)
+    return vec.withColumn("label", F.col(label).cast("double")) if label else vec
 
 
 def positive_probability(model, df: DataFrame, out: str = "probability_1") -> DataFrame:
@@ -180,41 +72,3 @@ def run_parallel(tasks: list, fn, workers: int = 16) -> list:
     """Run independent fits concurrently (each one submits its own Spark jobs)."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
         return list(pool.map(fn, tasks))
-
-
-def boosted_tree_nodes(spark: SparkSession, model, model_id: int, feature_names: list[str],
-                       path: str) -> DataFrame:
-    """Save an MLlib boosted-tree model under ``path`` and return its trees as a node table.
-
-    The node table has the catalogue layout (model_id, tree_id, node_id,
-    children, feature name, threshold, missing_left, leaf_value, cover, gain)
-    and is scored by :mod:`riskloom.operators.trees`.  Leaf values carry the
-    tree weight and MLlib's factor 2 of the logistic margin, so the
-    probability is ``sigmoid(sum of reached leaf values)`` with base value 0.
-    Thresholds are mapped back from the sentinel encoding: a split above the
-    largest finite stand-in keeps +inf on the left, and missing values
-    (the largest stand-in) always go right.
-    """
-    model.write().save(path)
-    weights = spark.createDataFrame(list(enumerate(float(w) for w in model.treeWeights)),
-                                    "tree_id int, weight double")
-    names = F.array(*[F.lit(n) for n in feature_names])
-    data = spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree_id"), "nodeData.*")
-    # One row per tree: a small broadcast.
-    j = data.join(F.broadcast(weights), "tree_id")
-    leaf = F.col("leftChild") < 0
-    raw_t = F.col("split.leftCategoriesOrThreshold")[0]
-    threshold = F.when(leaf, F.lit(None).cast("double")).when(
-        raw_t >= F.lit(POS_SENTINEL), F.lit(float("inf"))).otherwise(raw_t)
-    return j.select(
-        F.lit(int(model_id)).cast("long").alias("model_id"), F.col("tree_id").cast("int"),
-        F.col("id").alias("node_id"), F.col("leftChild").alias("left_child"),
-        F.col("rightChild").alias("right_child"),
-        F.when(leaf, F.lit(None).cast("string"))
-        .otherwise(F.element_at(names, F.col("split.featureIndex") + 1)).alias("feature"),
-        threshold.alias("threshold"),
-        F.when(leaf, F.lit(None).cast("boolean")).otherwise(F.lit(False)).alias("missing_left"),
-        F.when(leaf, 2.0 * F.col("weight") * F.col("prediction")).alias("leaf_value"),
-        F.col("rawCount").cast("double").alias("cover"),
-        F.when(leaf, F.lit(None).cast("double")).otherwise(F.col("gain")).alias("gain"))

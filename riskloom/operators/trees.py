@@ -5,7 +5,8 @@ A model is a set of binary trees whose internal nodes route a row left when
 compare as numbers) and whose leaves add ``leaf_value`` to the margin.  A
 split that cannot be evaluated (its feature or threshold is missing) sends
 every row the way missing values go (right when ``missing_left`` is missing
-too); a missing leaf value adds nothing.
+too); a missing leaf value adds nothing.  Node tables may have a column
+``left_categories``: where it is set, the listed categories go left and all others right.
 
 Models are small next to the data, so they travel to the executors as a
 broadcast variable after a size check; rows are scored in Arrow batches with
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -43,22 +45,25 @@ class Tree:
     missing_left: np.ndarray
     leaf_value: np.ndarray
     cover: np.ndarray
-    leaves: list = field(default_factory=list)   # [(leaf, [(node, goes_left), ...])]
+    categories: dict[int, np.ndarray] = field(default_factory=dict)  # node: those that go left
 
     def __post_init__(self):
-        internal = self.left >= 0
         # Splits without a feature or threshold route every row the missing way.
-        self.fixed = internal & ((self.feature < 0) | np.isnan(self.threshold))
-        if not self.leaves:
-            self.leaves = []
-            stack = [(0, [])]
-            while stack:
-                node, path = stack.pop()
-                if self.left[node] < 0:
-                    self.leaves.append((node, path))
-                else:
-                    stack.append((int(self.left[node]), path + [(node, True)]))
-                    stack.append((int(self.right[node]), path + [(node, False)]))
+        self.fixed = (self.left >= 0) & ((self.feature < 0) | np.isnan(self.threshold))
+        self.fixed[[n for n in self.categories if self.feature[n] >= 0]] = False
+
+    @cached_property
+    def leaves(self) -> list[tuple[int, list[tuple[int, bool]]]]:
+        """Each leaf with the nodes above it and the side taken there."""
+        found, stack = [], [(0, [])]
+        while stack:
+            node, path = stack.pop()
+            if self.left[node] < 0:
+                found.append((node, path))
+            else:
+                stack.append((int(self.left[node]), path + [(node, True)]))
+                stack.append((int(self.right[node]), path + [(node, False)]))
+        return found
 
     def goes_left(self, x: np.ndarray) -> np.ndarray:
         """(rows, nodes) booleans: would each row go left at each internal node."""
@@ -66,6 +71,8 @@ class Tree:
         vals = x[:, feats]
         with np.errstate(invalid="ignore"):
             left = vals <= self.threshold[None, :]
+        for node, listed in self.categories.items():
+            left[:, node] = np.isin(vals[:, node], listed)
         missing = np.isnan(vals) | self.fixed[None, :]
         return np.where(missing, self.missing_left[None, :], left)
 
@@ -177,52 +184,47 @@ def load_models(manifest: DataFrame, nodes: DataFrame,
         raise ValueError(f"{n_nodes} tree nodes exceed the broadcast bound of {max_nodes}")
     man = {r["model_id"]: r for r in manifest.select(
         "model_id", "feature_names", "base_value").collect()}
-    pdf = used.select("model_id", "tree_id", "node_id", "left_child", "right_child", "feature",
-                      "threshold", "missing_left", "leaf_value", "cover").toPandas()
+    columns = ["model_id", "tree_id", "node_id", "left_child", "right_child", "feature",
+               "threshold", "missing_left", "leaf_value", "cover"]
+    if "left_categories" in nodes.columns:
+        columns.append("left_categories")
+    table = used.select(*columns).toPandas().sort_values(["model_id", "tree_id", "node_id"])
     models = {}
-    for mid, mrow in man.items():
-        names = list(mrow["feature_names"])
-        index = {n: i for i, n in enumerate(names)}
-        trees = []
-        sub = pdf[pdf.model_id == mid]
-        for _, t in sorted(sub.groupby("tree_id"), key=lambda kv: kv[0]):
-            size = int(t.node_id.max()) + 1
-            arr = {k: np.zeros(size, dtype=dt) for k, dt in (
-                ("left", np.int64), ("right", np.int64), ("feature", np.int64),
-                ("threshold", float), ("missing_left", bool), ("leaf_value", float),
-                ("cover", float))}
-            arr["left"][:] = -1
-            arr["right"][:] = -1
-            arr["feature"][:] = -1
-            arr["threshold"][:] = np.nan
-            for r in t.itertuples(index=False):
-                k = int(r.node_id)
-                arr["left"][k] = int(r.left_child)
-                arr["right"][k] = int(r.right_child)
-                arr["cover"][k] = float(r.cover)
-                if int(r.left_child) >= 0:
-                    name = r.feature if isinstance(r.feature, str) else None
-                    if name is not None and name not in index:
-                        raise ValueError(f"model {mid}: split feature {name!r} is not an input")
-                    arr["feature"][k] = index[name] if name is not None else -1
-                    arr["threshold"][k] = _as_float(r.threshold)
-                    arr["missing_left"][k] = r.missing_left is True or r.missing_left == 1.0
-                else:
-                    value = _as_float(r.leaf_value)
-                    arr["leaf_value"][k] = 0.0 if np.isnan(value) else value
-            trees.append(Tree(**arr))
-        models[int(mid)] = TreeModel(int(mid), names, float(mrow["base_value"]), trees)
+    for mid, row in man.items():
+        names = list(row["feature_names"])
+        models[int(mid)] = TreeModel(int(mid), names, float(row["base_value"]),
+                                     _trees(int(mid), table[table["model_id"] == mid], names))
     return models
 
 
-def _as_float(v) -> float:
-    """A stored number as float; missing (None or NaN) as NaN."""
-    if v is None:
-        return float("nan")
-    try:
-        return float(v)
-    except (TypeError, ValueError):
-        return float("nan")
+def _trees(model_id: int, nodes: pd.DataFrame, names: list[str]) -> list[Tree]:
+    """A model's trees from its nodes, which are in order of tree and node."""
+    internal = nodes["left_child"].to_numpy() >= 0
+    feature = nodes["feature"].map({n: i for i, n in enumerate(names)}).fillna(-1).to_numpy(np.int64)
+    unknown = nodes["feature"][internal & (feature < 0) & nodes["feature"].notna().to_numpy()]
+    if len(unknown):
+        raise ValueError(f"model {model_id}: split feature {unknown.iloc[0]!r} is not an input")
+    number = {c: pd.to_numeric(nodes[c]).to_numpy(float) for c in ("threshold", "leaf_value", "cover")}
+    missing_left = nodes["missing_left"].eq(True).to_numpy(bool)
+    listed = nodes["left_categories"].to_numpy() if "left_categories" in nodes else np.full(len(nodes), None)
+    node = nodes["node_id"].to_numpy(np.int64)
+    starts = np.flatnonzero(np.diff(nodes["tree_id"].to_numpy(), prepend=-1))
+    trees = []
+    for a, b in zip(starts, [*starts[1:], len(nodes)]):
+        at, size = node[a:b], int(node[b - 1]) + 1
+
+        def column(values, default):
+            out = np.full(size, default)
+            out[at] = values[a:b]
+            return out
+
+        trees.append(Tree(
+            column(nodes["left_child"].to_numpy(np.int64), -1), column(nodes["right_child"].to_numpy(np.int64), -1),
+            column(np.where(internal, feature, -1), -1), column(np.where(internal, number["threshold"], np.nan), np.nan),
+            column(missing_left, False), column(np.nan_to_num(np.where(internal, 0, number["leaf_value"])), 0.0),
+            column(number["cover"], 0.0),
+            {int(node[i]): np.asarray(listed[i], float) for i in range(a, b) if listed[i] is not None}))
+    return trees
 
 
 def load_batches(manifest: DataFrame, nodes: DataFrame,

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+import pandas as pd
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,7 @@ from pyspark.errors import AnalysisException
 from riskloom import schema as S
 from riskloom.functions import features as FX
 from riskloom.functions.arith import cutoff_decision, replace_infinite
+from riskloom.operators import boosting as B
 from riskloom.operators import learners as L
 from riskloom.operators import metrics as M
 from riskloom.operators import splits as SP
@@ -45,7 +47,9 @@ class Preset:
     inputs: list[str]
     cutoff: float
     learner: str = "boosting"         # or 'forest'
-    boosting: L.BoostingParams = field(default_factory=L.BoostingParams)
+    boosting: B.BoostingParams = field(default_factory=B.BoostingParams)
+    #: Inputs that are categories; boosted trees may send any set of them to either side.
+    categorical: list[str] = field(default_factory=list)
     seeds: list[int] = field(default_factory=lambda: list(S.TRAIN_SEEDS))
     n_folds: int = S.N_FOLDS
     holdout_size: float = 0.2
@@ -77,7 +81,7 @@ def segment_records(spark: SparkSession, data_dir: str, segment: str) -> DataFra
 
 
 def design_matrix(records: DataFrame, preset: Preset, fit_rows: DataFrame | None = None) -> DataFrame:
-    """dataset, record_id, label and the assembled ``features`` vector of a preset."""
+    """dataset, record_id, label and the ``features`` of a preset: an array for boosting, else a vector."""
     if preset.learner == "forest":
         fit = PRE.forest_frame(fit_rows if fit_rows is not None
                                else records.where(F.col("dataset") == "train"))
@@ -89,17 +93,23 @@ def design_matrix(records: DataFrame, preset: Preset, fit_rows: DataFrame | None
         mat = mat.join(labels, ["dataset", S.ID])
         cols = [c for c in mat.columns
                 if c not in ("dataset", S.ID, S.LABEL, "__excluded", "__fit_w")]
-        return L.assemble(mat, cols, S.LABEL, encode_for_trees=False).select(
+        return L.assemble(mat, cols, S.LABEL).select(
             "dataset", S.ID, "label", "features", "__excluded", "__fit_w")
-    rounded = model_inputs(records, preset.inputs)
-    extra = _training_flags(rounded, preset)
+    extra = _training_flags(preset_inputs(records, preset), preset)
     if preset.learner == "estimator":
         finite = extra.withColumns({c: replace_infinite(F.col(c), 0.0) for c in preset.inputs})
         fill = Imputer(preset.inputs, "median").fit(finite.where(F.col("dataset") == "train"))
-        return L.assemble(fill.transform(finite), preset.inputs, S.LABEL, encode_for_trees=False).select(
+        return L.assemble(fill.transform(finite), preset.inputs, S.LABEL).select(
             "dataset", S.ID, "label", "features", "__excluded", "__fit_w")
-    return L.assemble(extra, preset.inputs, S.LABEL).select("dataset", S.ID, "label", "features",
-                                                            "__excluded", "__fit_w")
+    return extra.select("dataset", S.ID, F.col(S.LABEL).cast("double").alias("label"),
+                        F.array(*preset.inputs).alias("features"), "__excluded", "__fit_w")
+
+
+def preset_inputs(records: DataFrame, preset: Preset) -> DataFrame:
+    """Records with a preset's inputs in the form that its models take, categories as numbers."""
+    numeric = [c for c in preset.inputs if c not in preset.categorical]
+    return model_inputs(records, numeric).withColumns(
+        {c: B.category_code(F.col(c)) for c in preset.categorical})
 
 
 def _training_flags(df: DataFrame, preset: Preset) -> DataFrame:
@@ -118,53 +128,50 @@ def assign_folds(records: DataFrame, preset: Preset) -> DataFrame:
 
 
 # ------------------------------------------------------------- single fits
-def _boosting(preset: Preset) -> L.BoostingParams:
-    return replace(preset.boosting, weight_col="__fit_w") if preset.fit_weight else preset.boosting
+def _fit_one(preset: Preset, train: DataFrame, seed: int):
+    estimator = preset.estimator(seed) if preset.estimator else L.random_forest(
+        seed, S.FOREST["num_trees"], S.FOREST["max_depth"], S.FOREST["impurity"])
+    if preset.fit_weight:
+        estimator = estimator.setWeightCol("__fit_w")
+    return estimator.fit(train)
 
 
-def _fit_one(preset: Preset, train: DataFrame, seed: int, valid: DataFrame | None = None,
-             trees: int | None = None):
-    if preset.learner != "boosting":
-        estimator = preset.estimator(seed) if preset.estimator else L.random_forest(
-            seed, S.FOREST["num_trees"], S.FOREST["max_depth"], S.FOREST["impurity"])
-        if preset.fit_weight:
-            estimator = estimator.setWeightCol("__fit_w")
-        n = S.FOREST["num_trees"] if preset.learner == "forest" else 1
-        return L.FittedBooster(estimator.fit(train), n, n)
-    params = _boosting(preset)
-    if trees is not None:
-        params = replace(params, max_trees=trees, patience=None)
-    return L.fit_boosting(train, params, seed, valid)
-
-
-def _statement_booster(spark: SparkSession, data_dir: str, trees: int = 300,
-                       seed: int = S.TRAIN_SEEDS[0]):
-    mat = L.fit_ready(design_matrix(segment_records(spark, data_dir, "fin"), STATEMENTS),
-                      C.delivered_rows(spark, data_dir))
-    fitted = _fit_one(STATEMENTS, mat.where(F.col("dataset") == "train"), seed, trees=trees)
-    return fitted.model, mat
+def _boosting_rows(mat: DataFrame, fold: F.Column) -> DataFrame:
+    """The training rows of a matrix as boosted models learn from them."""
+    return mat.where(F.col("dataset") == "train").select(
+        F.col(S.ID).alias("id"), "label", F.when(F.col("__excluded"), 0.0).otherwise(F.col("__fit_w")).alias("weight"),
+        fold.cast("int").alias("fold"), "features")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def _score_one(spark: SparkSession, rows: DataFrame, fitted: B.FittedBooster, names: list[str]) -> DataFrame:
+    """``rows`` (dataset, record_id, features) with the probabilities of one boosted model."""
+    nodes = spark.createDataFrame(fitted.nodes.assign(model_id=1)[_NODE_COLUMNS], B.NODE_SCHEMA)
+    model = spark.createDataFrame([(1, names, fitted.base_value, fitted.best_iteration)],
+                                  "model_id long, feature_names array<string>, base_value double, best_iteration int")
+    return TR.score_rows(rows.withColumn("model_id", F.lit(1).cast("long")), TR.load_models(model, nodes))
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str, trees: int = 300,
+                      seed: int = S.TRAIN_SEEDS[0]) -> DataFrame:
     """300 boosted trees on the statements segment; test probabilities."""
-    model, mat = _statement_booster(spark, data_dir)
+    mat = materialize(design_matrix(segment_records(spark, data_dir, "fin"), STATEMENTS))
+    params = replace(STATEMENTS.boosting, max_trees=trees, patience=None)
+    fitted, = B.fit_boosters(_boosting_rows(mat, F.lit(0)), [B.Booster(0, params, seed)], STATEMENTS.inputs)
     test = mat.where(F.col("dataset") == "test")
-    return L.positive_probability(model, test).select(S.ID, F.col("probability_1").alias("probability"))
+    return _score_one(spark, test, fitted, STATEMENTS.inputs).select(S.ID, "probability")
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statements-segment test records with the fitted booster (positive-class probability)."""
-    model, mat = _statement_booster(spark, data_dir)
-    return L.positive_probability(model, mat.where(F.col("dataset") == "test")).select(
-        S.ID, F.col("probability_1").alias("probability"))
+    return fit_boosted_trees(spark, data_dir)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest preset's random forest on preprocessed inputs; test probabilities."""
     mat = L.fit_ready(design_matrix(segment_records(spark, data_dir, "fin"), FOREST_PRESET),
                       C.delivered_rows(spark, data_dir))
-    fitted = _fit_one(FOREST_PRESET, mat.where(F.col("dataset") == "train"), S.TRAIN_SEEDS[0])
-    return L.positive_probability(fitted.model, mat.where(F.col("dataset") == "test")).select(
+    model = _fit_one(FOREST_PRESET, mat.where(F.col("dataset") == "train"), S.TRAIN_SEEDS[0])
+    return L.positive_probability(model, mat.where(F.col("dataset") == "test")).select(
         S.ID, F.col("probability_1").alias("probability"))
 
 
@@ -173,7 +180,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFram
     train = C.load_train(spark, data_dir, where=FX.no_fin()).select(S.ID, S.LABEL,
                                                                      *S.NO_STATEMENT_INPUTS)
     filled = Imputer(S.NO_STATEMENT_INPUTS, "median").fit(train).transform(train)
-    mat = materialize(L.assemble(filled, S.NO_STATEMENT_INPUTS, S.LABEL, encode_for_trees=False))
+    mat = materialize(L.assemble(filled, S.NO_STATEMENT_INPUTS, S.LABEL))
     n = mat.count()
     model = L.l2_logistic(n, c).fit(mat)
     rows = [("intercept", float(model.intercept))] + [
@@ -188,9 +195,14 @@ def holdout_evaluate(spark: SparkSession, data_dir: str, preset: Preset = STATEM
     train = mat.where(F.col("dataset") == "train").withColumn(S.LABEL, F.col("label"))
     split = L.fit_ready(SP.stratified_holdout(train, preset.holdout_size, seed),
                         C.delivered_rows(spark, data_dir))
-    fitted = _fit_one(preset, split.where(~F.col("holdout")), preset.seeds[0],
-                      split.where(F.col("holdout")))
-    scored = L.positive_probability(fitted.model, split.where(F.col("holdout")))
+    held = split.where("holdout")
+    if preset.learner == "boosting":
+        booster = B.Booster(0, preset.boosting, preset.seeds[0], held_out=1)
+        fitted, = B.fit_boosters(_boosting_rows(split, F.col("holdout")), [booster], preset.inputs, preset.categorical)
+        scored = _score_one(spark, held, fitted, preset.inputs).withColumnRenamed("probability", "probability_1") \
+            .join(held.select(S.ID, "label"), S.ID)
+    else:
+        scored = L.positive_probability(_fit_one(preset, split.where(~F.col("holdout")), preset.seeds[0]), held)
     scored = scored.withColumn("decision", cutoff_decision(F.col("probability_1"), preset.cutoff))
     out = M.decision_metrics(scored, [], label="label", decision="decision")
     return out.select(*[F.col(c).cast("long") for c in ("tp", "fp", "fn", "tn")],
@@ -220,7 +232,7 @@ def cross_validate_preset(spark: SparkSession, data_dir: str, preset: Preset,
     mat = L.fit_ready(design_matrix(recs, preset).join(folds, S.ID, "left"),
                       C.delivered_rows(spark, data_dir))
     if preset.learner == "boosting":
-        rows = _fit_boosted(spark, mat, [(preset, run_dir)], saved)[0]
+        rows = _boosted_models(spark, mat, [(preset, run_dir)], saved)[0]
         return _score_boosted(spark, recs, folds, preset, run_dir, rows, saved)
     return _cv_estimator(spark, mat, folds, preset, run_dir)
 
@@ -234,10 +246,10 @@ def _cv_estimator(spark, mat, folds, preset, run_dir) -> CVResult:
         seed, k = task
         saved = _read_meta(spark, run_dir, seed, k)
         if saved is None:
-            fitted = _fit_one(preset, _fit_rows(train, k), seed)
             path = _attempt(run_dir, seed, k)
-            PipelineModel([fitted.model]).write().save(path)
-            saved = (fitted.best_iteration, fitted.rounds_run, path)
+            PipelineModel([_fit_one(preset, _fit_rows(train, k), seed)]).write().save(path)
+            trees = S.FOREST["num_trees"] if preset.learner == "forest" else 1
+            saved = (trees, trees, path)
             _write_meta(spark, run_dir, seed, k, saved)
         model = PipelineModel.load(saved[2]).stages[0]
         held = L.positive_probability(model, train.where(F.col("fold") == k)).select(
@@ -260,60 +272,70 @@ CATALOGUE_SCHEMA = ("model_id long, model_run string, seed int, fold int, "
                     "path string")
 
 
-def _fit_boosted(spark, mat, runs: list[tuple[Preset, str]], saved=None) -> list[list[tuple]]:
-    """Catalogue rows of every run's fold-seed models, fitted in one pool unless saved.
+_CATALOGUE_COLUMNS = [c.split()[0] for c in CATALOGUE_SCHEMA.split(", ")]
+_NODE_COLUMNS = [c.split()[0] for c in B.NODE_SCHEMA.split(", ")]
 
-    Models are exported as tree nodes and later scored with their first
-    ``best_iteration`` trees, so none is fitted again at its best round.
-    """
-    train = mat.where(F.col("dataset") == "train")
-    tasks = [(preset, run_dir, seed, k) for preset, run_dir in runs
-             for seed in preset.seeds for k in range(1, preset.n_folds + 1)]
-    given = {} if saved is None else {(r["model_run"], r["seed"], r["fold"]): r for r in saved[0].collect()}
 
-    def fit(task):
-        preset, run_dir, seed, k = task
-        old = given.get((preset.name, seed, k))
-        if old is not None:
-            return tuple(old[c] if c in old else old["best_iteration"] for c in _CATALOGUE_COLUMNS)
-        params, model_id = _boosting(preset), seed * 100 + k
-        meta = _read_meta(spark, run_dir, seed, k)
-        if meta is None:
-            fitted = L.fit_boosting(_fit_rows(train, k), params, seed,
-                                    train.where(F.col("fold") == k), refit=False)
-            path = _attempt(run_dir, seed, k)
-            nodes = L.boosted_tree_nodes(spark, fitted.model, model_id, preset.inputs, f"{path}/model")
-            nodes.write.mode("errorifexists").parquet(f"{path}/tree_nodes")
-            meta = (fitted.best_iteration, fitted.rounds_run, f"{path}/tree_nodes")
-            _write_meta(spark, run_dir, seed, k, meta)
-        return (model_id, preset.name, seed, k, list(preset.inputs), float(preset.cutoff),
-                float(params.learning_rate), int(params.max_depth), int(meta[0]), int(meta[1]), 0.0, meta[2])
-
-    rows = L.run_parallel(tasks, fit)
-    out, at = [], 0
-    for preset, _ in runs:
-        size = len(preset.seeds) * preset.n_folds
-        out.append(rows[at:at + size])
-        at += size
-    return out
+def _catalogue(spark: SparkSession, run_dir: str) -> dict[tuple[int, int], dict]:
+    """Models saved under a run folder, by seed and fold."""
+    try:
+        listed = spark.read.schema(CATALOGUE_SCHEMA).parquet(os.path.join(run_dir, "model_manifest")).collect()
+    except AnalysisException:
+        return {}
+    return {(r["seed"], r["fold"]): r.asDict() for r in listed}
 
 
-_CATALOGUE_COLUMNS = [c.split()[0] for c in CATALOGUE_SCHEMA.split(", ")]
+def _boosted_models(spark, mat, runs: list[tuple[Preset, str]], saved=None) -> list[list[tuple]]:
+    """Catalogue rows of every run's fold-seed models; those not saved yet are fitted together.
+
+    Trees are saved as node tables, one folder for each model.  The catalogue is written last: what a
+    stopped attempt left counts for nothing.
+    """
+    given = {} if saved is None else {(r["model_run"], r["seed"], r["fold"]): r.asDict() for r in saved[0].collect()}
+    found, wanted = [], []
+    for at, (preset, run_dir) in enumerate(runs):
+        known = _catalogue(spark, run_dir)
+        found.append([])
+        for seed in preset.seeds:
+            for k in range(1, preset.n_folds + 1):
+                old = given.get((preset.name, seed, k)) or known.get((seed, k))
+                if old:
+                    found[at].append(tuple(old.get(c, old["best_iteration"]) for c in _CATALOGUE_COLUMNS))
+                else:
+                    wanted.append((at, B.Booster(len(wanted), preset.boosting, seed, held_out=k)))
+    if not wanted:
+        return found
+    base = runs[0][0]
+    fitted = B.fit_boosters(_boosting_rows(mat, F.col("fold")), [b for _, b in wanted], base.inputs, base.categorical)
+    for at, (preset, run_dir) in enumerate(runs):
+        mine = [(b, f) for (run, b), f in zip(wanted, fitted) if run == at]
+        if not mine:
+            continue
+        path = os.path.join(run_dir, f"tree_nodes-{uuid.uuid4().hex[:12]}")
+        nodes = pd.concat([f.nodes.assign(model_id=b.seed * 100 + b.held_out) for b, f in mine])
+        spark.createDataFrame(nodes[_NODE_COLUMNS], B.NODE_SCHEMA).withColumn("model", F.col("model_id")) \
+            .repartition("model").write.partitionBy("model").parquet(path)
+        rows = [(b.seed * 100 + b.held_out, preset.name, b.seed, b.held_out, list(preset.inputs), float(preset.cutoff),
+                 float(preset.boosting.learning_rate), int(preset.boosting.max_depth), f.best_iteration, f.rounds_run,
+                 f.base_value, f"{path}/model={b.seed * 100 + b.held_out}") for b, f in mine]
+        # Appended: a resumed run adds its rows and never removes earlier ones.
+        spark.createDataFrame(rows, CATALOGUE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(run_dir, "model_manifest"))
+        found[at] = sorted(found[at] + rows, key=lambda r: (preset.seeds.index(r[2]), r[3]))
+    return found
 
 
 def _score_boosted(spark, recs, folds, preset, run_dir, rows, saved=None, test: bool = True) -> CVResult:
-    """Write a run's catalogue, and score every record once by all models that may score it."""
+    """Score every record once by all models of a run that may score it."""
     catalogue = spark.createDataFrame(rows, CATALOGUE_SCHEMA)
-    # Appended: a resumed run adds its rows and never removes earlier ones.
-    catalogue.write.mode("append").parquet(os.path.join(run_dir, "model_manifest"))
     given = set() if saved is None else {r["model_id"] for r in saved[0].select("model_id").collect()}
     fitted = [r[-1] for r in rows if r[0] not in given]
-    nodes = spark.read.parquet(*fitted) if fitted else None
+    nodes = spark.read.schema(B.NODE_SCHEMA).parquet(*fitted) if fitted else None
     if given:
         old = saved[1].where(F.col("model_id").isin(list(given)))
-        nodes = old if nodes is None else nodes.unionByName(old.select(*nodes.columns))
+        nodes = old if nodes is None else nodes.unionByName(old, allowMissingColumns=True)
     wanted = recs if test else recs.where(F.col("dataset") == "train")
-    inputs = model_inputs(wanted, preset.inputs).select("dataset", S.ID, F.array(*preset.inputs).alias("features"))
+    inputs = preset_inputs(wanted, preset).select("dataset", S.ID, F.array(*preset.inputs).alias("features"))
     ids = catalogue.select("model_id", "seed", F.col("fold").alias("model_fold"))
     scored = materialize(TR.score_fold_models(
         inputs.join(folds, S.ID, "left"), {r[0]: r[3] for r in rows}, TR.load_batches(catalogue, nodes))
@@ -398,7 +420,7 @@ def _write_fold_sets(spark: SparkSession, data_dir: str, preset: Preset, folds:
     """Write the held-out inputs that the models of a run scored, one partition per fold."""
     recs = segment_records(spark, data_dir, preset.segment)
     if preset.learner == "boosting":
-        held = model_inputs(recs.where(F.col("dataset") == "train"), preset.inputs).select(S.ID, *preset.inputs)
+        held = preset_inputs(recs.where(F.col("dataset") == "train"), preset).select(S.ID, *preset.inputs)
     else:
         held = design_matrix(recs, preset).where(F.col("dataset") == "train").select(
             S.ID, vector_to_array("features").alias("features"))
@@ -486,29 +508,23 @@ def resume_cross_validation(spark: SparkSession, data_dir: str, run_dir: str | N
     return train.unionByName(test)
 
 
-#: Depths that MLlib's trees can stand in for: at most 32 leaves limit depth 6 to that of 5.
-TREE_DEPTHS = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
-
-
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     rates: tuple[float, ...] = (0.02, 0.05, 0.1),
                     depths: tuple[int, ...] = (4, 6), base: Preset = STATEMENTS) -> DataFrame:
     """Cross-validated quality of each boosting setting on the same folds.
 
-    Folds and inputs are made once, and all models of all settings are fitted in one pool.
+    Folds and inputs are made once, and all models of all settings grow together.
     """
-    if unknown := [d for d in depths if d not in TREE_DEPTHS]:
-        raise ValueError(f"depths must be 1 to 6 (with at most 32 leaves), not {unknown}")
     labels = C.load_labels(spark, data_dir).select(S.ID, F.col(S.LABEL).alias("label"))
     recs = segment_records(spark, data_dir, base.segment)
     folds = materialize(assign_folds(recs, base))
     mat = L.fit_ready(design_matrix(recs, base).join(folds, S.ID, "left"), C.delivered_rows(spark, data_dir))
     settings = [(rate, depth) for rate in rates for depth in depths]
     runs = [(replace(base, name=f"sweep-{rate}-{depth}", boosting=replace(
-        base.boosting, learning_rate=rate, max_depth=TREE_DEPTHS[depth],
-        patience=L.BoostingParams.patience_for(rate))), work_dir(spark, "run-sweep")) for rate, depth in settings]
+        base.boosting, learning_rate=rate, max_depth=depth,
+        patience=B.BoostingParams.patience_for(rate))), work_dir(spark, "run-sweep")) for rate, depth in settings]
     rows = []
-    for (rate, depth), (preset, run_dir), models in zip(settings, runs, _fit_boosted(spark, mat, runs)):
+    for (rate, depth), (preset, run_dir), models in zip(settings, runs, _boosted_models(spark, mat, runs)):
         res = _score_boosted(spark, recs, folds, preset, run_dir, models, test=False)
         r = _cv_report(res.oof, labels, preset.metric).first()
         rows.append((rate, depth, r["CV_score"], r["train_score"], r["train_score_std"]))
@@ -571,8 +587,37 @@ def explain_run(spark: SparkSession, run_dir: str) -> DataFrame:
     # A resumed run appends catalogue rows; one row of each model will do.
     catalogue = catalogue.dropDuplicates(["model_id"])
     listed = catalogue.select("path", "feature_names").collect()  # one row per model
-    nodes = spark.read.parquet(*[r["path"] for r in listed])
+    nodes = spark.read.schema(B.NODE_SCHEMA).parquet(*[r["path"] for r in listed])
     sets = spark.read.parquet(os.path.join(run_dir, "fold_sets"))
     pairs = sets.join(F.broadcast(catalogue.select("model_id", "fold")), "fold")
     rows = pairs.select("model_id", S.ID, F.array(*listed[0]["feature_names"]).alias("features"))
     return TR.explain_batches(rows, TR.load_batches(catalogue, nodes))
+
+
+def cross_validate_categories(spark: SparkSession, data_dir: str, band: str = "[1-100]",
+                              run_dir: str | None = None) -> DataFrame:
+    """Scores of boosted trees that take the staff band as a category, by fold and for all (fold NULL).
+
+    ``small_*`` cover companies whose band is exactly ``band``.  Folds are stratified by label.  The
+    held-out probabilities are written under ``run_dir``.
+    """
+    preset = replace(STATEMENTS, name="fin_categories", inputs=[*S.STATEMENT_INPUTS, S.STAFF_RANGE],
+                     categorical=[S.STAFF_RANGE], seeds=[42],
+                     splitter=lambda train: SP.stratified_kfold(train, S.N_FOLDS, 15, label=S.LABEL))
+    run_dir = run_dir or work_dir(spark, "run-categories")
+    path = os.path.join(run_dir, "held_out_probabilities")
+    res = cross_validate_preset(spark, data_dir, preset, run_dir)
+    res.oof.select(S.ID, "fold", "probability").write.parquet(path)
+    records = C.load_train(spark, data_dir, where=FX.has_fin()).select(
+        S.ID, F.col(S.LABEL).alias("label"), F.coalesce(F.col(S.STAFF_RANGE) == band, F.lit(False)).alias("small"))
+    scored = spark.read.parquet(path).join(records, S.ID)
+    # Each record counts for its fold and for all records, and a small company once more.
+    every = F.array(F.col("fold"), F.lit(None).cast("int"))
+    sides = F.when(F.col("small"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    counted = scored.withColumn("fold", F.explode(every)).withColumn("only_small", F.explode(sides))
+    auc = M.weighted_auc(counted, ["fold", "only_small"], "probability", weight=None)
+    rows, small = F.col("positives") + F.col("negatives"), F.col("only_small")
+    return auc.groupBy("fold").agg(
+        F.sum(F.when(~small, rows)).alias("rows"), F.max(F.when(~small, F.col("auc"))).alias("auc"),
+        F.coalesce(F.sum(F.when(small, rows)), F.lit(0)).alias("small_rows"),
+        F.max(F.when(small, F.col("auc"))).alias("small_auc"))

@@ -1,4 +1,4 @@
-"""MLlib learners: tree export equivalence, early-stopping laws, the L2 logistic optimum."""
+"""Training jobs: the L2 logistic optimum, saved and resumed runs, other learners, folds and metrics."""
 
 from __future__ import annotations
 
@@ -6,61 +6,13 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import boosting as B
 from riskloom.operators import learners as L
 from riskloom.operators import trees as TR
 
 
-def _frame(spark, n=600, seed=0):
-    # Invented rows with a planted signal, missing values and infinities.
-    rng = np.random.default_rng(seed)
-    rows = []
-    for i in range(n):
-        a, b = float(rng.normal()), float(rng.normal())
-        c = None if i % 13 == 0 else float(rng.normal())
-        if i % 29 == 0:
-            b = float("inf")
-        p = 1 / (1 + np.exp(-(1.5 * a - (0 if np.isinf(b) else b))))
-        rows.append((i, a, b, c, int(rng.random() < p)))
-    return spark.createDataFrame(rows, "record_id long, a double, b double, c double, y int")
-
-
-def test_exported_trees_score_like_mllib(spark):
-    df = _frame(spark)
-    mat = L.assemble(df, ["a", "b", "c"], "y")
-    params = L.BoostingParams(max_trees=12, min_rows_per_leaf=10, max_depth=3, patience=None)
-    model = params.estimator(7, 12).fit(mat)
-    nodes = L.boosted_tree_nodes(spark, model, 1, ["a", "b", "c"],
-                                 os.path.join(tempfile.mkdtemp(dir="/tmp"), "model"))
-    catalogue = spark.createDataFrame([(1, ["a", "b", "c"], 0.0, 12)],
-                                      "model_id long, feature_names array<string>, "
-                                      "base_value double, best_iteration int")
-    models = TR.load_models(catalogue, nodes)
-    rows = df.select("record_id", F.array("a", "b", "c").alias("features"),
-                     F.lit(1).cast("long").alias("model_id"), F.lit("t").alias("dataset"))
-    mine = {r.record_id: r.probability for r in TR.score_rows(rows, models).collect()}
-    ml = {r.record_id: r.probability_1 for r in L.positive_probability(model, mat).collect()}
-    assert max(abs(mine[k] - ml[k]) for k in ml) < 1e-12
-
-
-def test_patience_takes_losses_in_order(spark):
-    losses = [5, 1, 3, 3, 3, 3, 3, 3, 0.5, 3]
-    assert [L.stopping_round(losses[:n], 5) for n in (6, 7, 10)] == [(2, False), (2, True), (2, True)]
-    assert L.stopping_round([3, 2, 1], 5) == (3, False) and L.stopping_round([1, 1, 1], 2) == (1, True)
-
-
-def test_row_order_does_not_change_a_fit(spark):
-    df = L.assemble(_frame(spark), ["a", "b", "c"], "y")
-    params = L.BoostingParams(max_trees=5, min_rows_per_leaf=10, max_depth=3, patience=None)
-    fits = []
-    for frame in (df, df.repartition(7).orderBy(F.desc("record_id"))):
-        model = L.fit_boosting(L.fit_ready(frame, 600), params, 3).model
-        fits.append({r.record_id: r.probability_1 for r in L.positive_probability(model, df).collect()})
-    assert fits[0] == fits[1]
-
-
 def test_many_nodes_are_scored_in_batches(spark, sf001):
     from riskloom.sources import outputs as O
 
@@ -78,24 +30,13 @@ def test_many_nodes_are_scored_in_batches(spark, sf001):
     assert max(abs(found[0][k] - found[1][k]) for k in found[0]) < 1e-9
 
 
-def test_early_stopping_laws(spark):
-    df = _frame(spark, seed=1)
-    mat = L.assemble(df, ["a", "b", "c"], "y").withColumn("v", F.col("record_id") % 4 == 0)
-    params = L.BoostingParams(learning_rate=0.3, max_trees=40, patience=5, first_chunk=10,
-                              min_rows_per_leaf=10, max_depth=2)
-    fitted = L.fit_boosting(mat.where(~F.col("v")), params, 3, mat.where(F.col("v")))
-    assert 1 <= fitted.best_iteration <= fitted.rounds_run <= params.max_trees
-    assert fitted.rounds_run == min(params.max_trees, fitted.best_iteration + params.patience)
-    assert len(fitted.model.trees) == fitted.best_iteration
-
-
 def test_l2_logistic_reaches_the_optimum(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 2)) * [1.0, 50.0]
     y = (rng.random(300) < 1 / (1 + np.exp(-(x[:, 0] - 0.01 * x[:, 1])))).astype(float)
     df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)],
                                "a double, b double, y int")
-    mat = L.assemble(df, ["a", "b"], "y", encode_for_trees=False)
+    mat = L.assemble(df, ["a", "b"], "y")
     model = L.l2_logistic(300, 1.0).fit(mat)
     got = np.r_[model.intercept, model.coefficients.toArray()]
     # Newton's method on C * sum(log-loss) + |w|^2 / 2 with an unpenalised intercept.
@@ -114,7 +55,7 @@ def test_trained_run_is_explained_additively(spark, sf001):
     from riskloom.plans import training as T
 
     small = T.Preset("fin_small", "fin", S.STATEMENT_INPUTS, 0.05, n_folds=2, seeds=[1],
-                     boosting=L.BoostingParams(max_trees=8, patience=3, first_chunk=4,
+                     boosting=B.BoostingParams(max_trees=8, patience=3,
                                                min_rows_per_leaf=20, max_depth=3))
     run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = T.run_preset(spark, sf001, small, run_dir=os.path.join(run_dir, "r"))
@@ -139,7 +80,7 @@ def test_resumed_cross_validation_reuses_models(spark, sf001, monkeypatch):
     from riskloom.plans import training as T
 
     small = T.Preset("fin_small", "fin", S.STATEMENT_INPUTS, 0.05, n_folds=2, seeds=[1, 2],
-                     boosting=L.BoostingParams(max_trees=6, patience=2, first_chunk=3,
+                     boosting=B.BoostingParams(max_trees=6, patience=2,
                                                min_rows_per_leaf=20, max_depth=2))
     run_dir = os.path.join(tempfile.mkdtemp(prefix="resume-", dir="/tmp"), "run")
     first = T.cross_validate_preset(spark, sf001, small, run_dir=run_dir)
@@ -153,12 +94,12 @@ def test_resumed_cross_validation_reuses_models(spark, sf001, monkeypatch):
     catalogue = spark.read.parquet(os.path.join(run_dir, "model_manifest"))
     assert catalogue.select("model_id").distinct().count() == 4
     # A catalogue that lacks one model: only that one is trained, to the same scores.
-    fits, fit = [], L.fit_boosting
-    monkeypatch.setattr(L, "fit_boosting", lambda *a, **k: fits.append(a[2]) or fit(*a, **k))
+    fits, fit = [], B.fit_boosters
+    monkeypatch.setattr(B, "fit_boosters", lambda *a, **k: fits.extend(a[1]) or fit(*a, **k))
     known = catalogue.dropDuplicates(["model_id"]).where("NOT (seed = 2 AND fold = 1)")
     nodes = spark.read.parquet(*[r["path"] for r in known.collect()])
     resumed = T.cross_validate_preset(spark, sf001, small, saved=(known, nodes))
-    assert fits == [2]
+    assert [(b.seed, b.held_out) for b in fits] == [(2, 1)]
     want = {r[:3]: r[3] for r in a_oof}
     assert all(abs(want[tuple(r)[:3]] - r["probability"]) < 1e-12 for r in resumed.oof.collect())
 
@@ -182,8 +123,21 @@ def test_other_learner_folds_and_metric(spark, sf001):
     assert 0.8 < T._cv_report(res.oof, labels, preset.metric).first()["train_score"] <= 1
 
 
-def test_sweep_refuses_depths_it_cannot_honour(spark, sf001):
+def test_sweep_scores_every_setting(spark, sf001):
+    from dataclasses import replace
+
+    from riskloom.plans import training as T
+
+    base = replace(T.STATEMENTS, n_folds=2, seeds=[1], boosting=B.BoostingParams(max_trees=4, min_rows_per_leaf=20))
+    found = T.parameter_sweep(spark, sf001, (0.1, 0.5), (1, 2), base).collect()
+    assert {(r.learning_rate, r.max_depth) for r in found} == {(0.1, 1), (0.1, 2), (0.5, 1), (0.5, 2)}
+    assert all(0 <= r.cv_score <= 1 and 0 <= r.train_score <= 1 for r in found)
+
+
+def test_categories_job_covers_every_record(spark, sf001):
     from riskloom.plans import training as T
 
-    with pytest.raises(ValueError, match="depths"):
-        T.parameter_sweep(spark, sf001, depths=(7,))
+    found = {r.fold: r for r in T.cross_validate_categories(spark, sf001).collect()}
+    folds = [found[k] for k in range(1, 6)]
+    assert len(found) == 6 and found[None].rows == sum(r.rows for r in folds)
+    assert found[None].small_rows == sum(r.small_rows for r in folds) < found[None].rows
