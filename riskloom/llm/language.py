@@ -23,8 +23,11 @@ from riskloom.llm.words import free_name, text_bytes, with_text_columns
 #: Labelled texts per language that the classifier is fitted on, about.
 SAMPLE_PER_LANGUAGE = 600
 CENTROIDS_PER_LANGUAGE = 4
-#: A text is rejected below this part of the least similarity that any text of the sample has.
-REJECT_BELOW = 0.25
+#: A text is rejected if its similarity, for its length, is below this part of what all but one in a
+#: hundred sampled texts of the language reach.
+REJECT_BELOW = 0.65
+#: Texts of fewer different trigrams are less similar to any centroid, by the root of their number.
+FULL_TRIGRAMS = 400
 UNDETERMINED = "und"
 _BITS = 12
 _SIZE = 1 << _BITS
@@ -54,8 +57,13 @@ def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _for_length(similar: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Similarities relative to what the number of different trigrams in each text allows."""
+    return similar / np.sqrt(np.clip((vectors > 0).sum(1) / FULL_TRIGRAMS, 1e-6, 1))
+
+
 def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, float]:
-    """Spherical k-means from mutually distant starts: centroids, and the least similarity to them."""
+    """Spherical k-means from mutually distant starts: centroids, and a low similarity to them."""
     centroids = vectors.mean(0, keepdims=True)
     while len(centroids) < min(k, len(vectors)):
         centroids = np.vstack((centroids, vectors[np.argmin((vectors @ centroids.T).max(1))]))
@@ -64,23 +72,29 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
         sums = np.stack([vectors[nearest == i].sum(0) for i in range(len(centroids))])
         sums = sums[np.abs(sums).sum(1) > 0]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centroids, float((vectors @ centroids.T).max(1).min())
+    return centroids, float(np.quantile(_for_length((vectors @ centroids.T).max(1), vectors), 0.01))
 
 
 @dataclass
 class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
-    least: float
+    least: np.ndarray
     languages: list[str]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Nearest language, cosine similarity, and whether the text is too far from it."""
-        similar = _unit(trigram_counts(texts), self.idf) @ self.centroids.T
+        """Nearest language, cosine similarity, and whether the text is too far from it.
+
+        A model without languages knows none, and so rejects none.
+        """
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), np.bool_)
+        vectors = _unit(trigram_counts(texts), self.idf)
+        similar = vectors @ self.centroids.T
         best = similar.argmax(1)
         score = similar[np.arange(len(best)), best]
         return ([self.languages[i] for i in best.tolist()], np.clip(score, 0, 1).astype(np.float64),
-                score < REJECT_BELOW * self.least)
+                _for_length(score, vectors) < REJECT_BELOW * self.least[best])
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -88,7 +102,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                   centroids: int = CENTROIDS_PER_LANGUAGE) -> LanguageModel:
     """Fit on a repeatable sample of about ``sample_per_language`` texts of each language.
 
-    Rows without text, letters or language teach nothing.  Clustering runs as one
+    Rows without text, letters or language teach nothing; from a table without others comes a model
+    for which every text is ``und``.  Clustering runs as one
     task per language over its bounded sample; the driver gets a few centroids each.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
@@ -119,7 +134,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     parts = sample.select("counts").mapInArrow(seen_in, "n long, seen array<long>").collect()
     total = sum(p["n"] for p in parts)
     if not total:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.ones(_SIZE, np.float32), np.zeros((0, _SIZE), np.float32), np.zeros(0), [])
     idf = (np.log((1 + total) / (1 + np.sum([p["seen"] for p in parts], axis=0))) + 1).astype(np.float32)
 
     def centres(frame: pd.DataFrame) -> pd.DataFrame:
@@ -131,7 +146,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     found = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centroid binary, least double")
                    .collect(), key=lambda r: (r["lang"], bytes(r["centroid"])))
     return LanguageModel(idf, np.stack([np.frombuffer(r["centroid"], np.float32) for r in found]),
-                         min(r["least"] for r in found), [r["lang"] for r in found])
+                         np.array([r["least"] for r in found]), [r["lang"] for r in found])
 
 
 def has_letters(text: Column) -> Column:
@@ -142,7 +157,8 @@ def with_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text"
                    name: str = "language") -> DataFrame:
     """Append a struct: ``lang``, ``score`` (0 to 1) and ``rejected``.
 
-    Null texts and texts without a letter are ``und`` with score 0, and rejected.
+    Null texts and texts without a letter are ``und`` with score 0, and rejected.  If the model knows no
+    language, all other texts are ``und`` too, but not rejected.
     Rows and columns all stay.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns]

@@ -41,8 +41,19 @@ def test_odd_texts(spark, model):
     assert found[3]["lang"] in SYLLABLES and found[5]["lang"] == "aa"
 
 
+def test_noise_is_rejected_and_short_texts_are_not(spark, model):
+    # Made-up noise: hexadecimal dumps and random letters.
+    rng = random.Random(5)
+    noise = ["".join(rng.choices("0123456789abcdef", k=rng.randint(100, 900))) for _ in range(20)]
+    noise += [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60)) for _ in range(20)]
+    texts = noise + [sentence(rng, lang, rng.randint(2, 5)) for lang in SYLLABLES for _ in range(20)]
+    found = with_languages(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), model).collect()
+    assert {r["id"] for r in found if r["language"]["rejected"]} == set(range(40))
+
+
 def test_nothing_to_learn_from(spark, model):
-    empty = spark.createDataFrame([], "text string, lang string")
-    with pytest.raises(ValueError):
-        fit_languages(empty)
-    assert with_languages(empty, model).count() == 0
+    unlabelled = spark.createDataFrame([("some text", None), ("", "aa"), (None, "aa")], "text string, lang string")
+    assert with_languages(unlabelled.limit(0), fit_languages(unlabelled.limit(0))).count() == 0
+    assert with_languages(unlabelled.limit(0), model).count() == 0
+    found = [r["language"] for r in with_languages(unlabelled, fit_languages(unlabelled)).collect()]
+    assert [tuple(f) for f in found] == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]

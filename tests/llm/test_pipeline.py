@@ -29,3 +29,16 @@ def test_stages(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in found} <= kept[2] and len({(r["shard"], r["slot"]) for r in found}) == len(found)
     assert max(sum(r["doc_id"] == i for r in found) for i in range(60)) <= 3
+
+
+def test_empty_and_unlabelled_tables(spark, tmp_path):
+    # Made-up rows without any language: nothing can be told apart, so all texts with letters stay.
+    rows = [(i, f"words of text number {i} " * 9, None, "s", 1, 1, "x") for i in range(6)] + [(9, None, None, None, None, None, None)]
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/a/benchmark.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/b/benchmark.parquet")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/b/documents.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, f"{tmp_path}/a").collect()} <= set(range(6))
+    first = corpus_pipeline.STAGES[0][1](spark, spark.read.parquet(f"{tmp_path}/a/documents.parquet"), str(tmp_path))
+    assert first.count() == 6
+    assert corpus_pipeline.run(spark, f"{tmp_path}/b").count() == 0
