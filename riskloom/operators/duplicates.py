@@ -6,15 +6,13 @@ hash of them), so NULL and -1 stay distinct.
 
 Skew: one blank profile can hold a large share of all rows.  Group
 statistics are computed with a hash aggregate (map-side partial
-aggregation collapses the hot key before the shuffle).  Attaching the
-statistics back to records splits the keys: the few hot keys, whose number
-is bounded by ``max_hot_keys`` because their row counts sum to at most the
-total, are broadcast; all other keys go through a shuffle join.
+aggregation collapses the hot key before the shuffle).  One join gives them back to
+the records: Spark broadcasts the statistics if they turn out small, and otherwise
+splits a partition that a hot key fills, since each key has a single row on the other side.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +24,9 @@ KEY_PREFIX = "__key_"
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key_cols: list[str],
-                   how: str = "inner", broadcast_right: bool = False) -> DataFrame:
+                   how: str = "inner") -> DataFrame:
     """Join on NULL-safe equality of ``key_cols``; the right side's key copies are dropped."""
     renamed = right.withColumnsRenamed({c: KEY_PREFIX + c for c in key_cols})
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b,
                   [left[c].eqNullSafe(renamed[KEY_PREFIX + c]) for c in key_cols])
     return left.join(renamed, cond, how).drop(*[KEY_PREFIX + c for c in key_cols])
@@ -45,41 +41,15 @@ def group_stats(records: DataFrame, key_cols: list[str], by: list[str] = (),
 
 
 def attach_by_key(records: DataFrame, stats: DataFrame, key_cols: list[str],
-                  by: list[str] = (), size_col: str = "group_rows",
-                  max_hot_keys: int = 1024, row_bound: int | None = None) -> DataFrame:
-    """Attach per-key statistics to every record, splitting hot keys off.
-
-    Keys with at least ``row_bound / max_hot_keys`` records are hot.  ``row_bound`` is an upper bound on the record count (for
-    example the delivered row count, known from file metadata); the sizes of
-    all keys sum to at most that, so at most ``max_hot_keys`` keys qualify
-    and their broadcast is bounded.  Hot records are matched map-side; the
-    others take a shuffle join that no longer carries the hot keys.  Without
-    a bound, one aggregate over ``stats`` supplies it.  The whole split is one
-    plan, so Spark reuses the exchanges the two branches share.
-    """
-    payload = [c for c in stats.columns if c not in key_cols and c not in by]
-    cols = list(by) + list(key_cols)
-    if row_bound is None:
-        row = stats.agg(F.sum(size_col).alias("total")).first()
-        row_bound = int(row["total"] or 0)
-    threshold = max(1, math.ceil(row_bound / max_hot_keys))
-    hot = stats.where(F.col(size_col) >= threshold)
-    cold = stats.where(F.col(size_col) < threshold)
-    marker = "__hot_match"
-    tagged = null_safe_join(records, hot.withColumn(marker, F.lit(True)), cols, "left",
-                            broadcast_right=True)
-    hot_rows = tagged.where(F.col(marker)).drop(marker)
-    cold_rows = null_safe_join(tagged.where(F.col(marker).isNull()).drop(marker, *payload),
-                               cold, cols, "inner")
-    return hot_rows.unionByName(cold_rows)
+                  by: list[str] = ()) -> DataFrame:
+    """Attach per-key statistics (one row for each key of the records) to every record."""
+    return null_safe_join(records, stats, [*by, *key_cols])
 
 
 def with_duplicate_groups(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES,
-                          by: list[str] = (), extra: dict[str, Column] | None = None,
-                          **hot_opts) -> DataFrame:
+                          by: list[str] = (), extra: dict[str, Column] | None = None) -> DataFrame:
     """Add ``duplicates_group`` (smallest record id of the group) and ``group_rows``."""
-    stats = group_stats(records, key_cols, by, extra)
-    return attach_by_key(records, stats, key_cols, by, **hot_opts)
+    return attach_by_key(records, group_stats(records, key_cols, by, extra), key_cols, by)
 
 
 def keep_last(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES,

@@ -120,11 +120,11 @@ def assign_group_folds(groups: DataFrame, n_folds: int = S.N_FOLDS, by: list[str
 
 
 def group_kfold(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES,
-                n_folds: int = S.N_FOLDS, by: list[str] = (), **hot_opts) -> DataFrame:
+                n_folds: int = S.N_FOLDS, by: list[str] = ()) -> DataFrame:
     """Records with ``duplicates_group``, ``group_rows`` and a group-respecting ``fold``."""
     stats = materialize(group_stats(records, key_cols, by))
     stats = assign_group_folds(stats, n_folds, by)
-    return attach_by_key(records, stats, key_cols, by, **hot_opts)
+    return attach_by_key(records, stats, key_cols, by)
 
 
 # ------------------------------------------------------- seeded hash splits

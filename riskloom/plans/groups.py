@@ -28,7 +28,7 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-table duplicate-group id (smallest id of the group) and group size."""
     recs = C.load_records(spark, data_dir).select("dataset", S.ID, *S.RAW_FEATURES)
-    out = D.with_duplicate_groups(recs, by=["dataset"], row_bound=C.delivered_rows(spark, data_dir))
+    out = D.with_duplicate_groups(recs, by=["dataset"])
     return out.select("dataset", S.ID, "duplicates_group", "group_rows")
 
 
@@ -37,7 +37,7 @@ def group_duplicates_across_tables(spark: SparkSession, data_dir: str) -> DataFr
     recs = C.load_records(spark, data_dir).select("dataset", S.ID, *S.RAW_FEATURES)
     extra = {"train_rows": F.count_if(F.col("dataset") == "train"),
              "test_rows": F.count_if(F.col("dataset") == "test")}
-    out = D.with_duplicate_groups(recs, extra=extra, row_bound=C.delivered_rows(spark, data_dir))
+    out = D.with_duplicate_groups(recs, extra=extra)
     return out.select("dataset", S.ID, "duplicates_group", "train_rows", "test_rows")
 
 
@@ -54,8 +54,7 @@ def duplicate_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records of both tables with flags, 32 derived features and duplicate groups."""
     recs = C.load_records(spark, data_dir)
-    grouped = D.with_duplicate_groups(recs, by=["dataset"],
-                                      row_bound=C.delivered_rows(spark, data_dir))
+    grouped = D.with_duplicate_groups(recs, by=["dataset"])
     return FX.add_features(grouped).select(
         "dataset", S.ID, "has_na", "has_fin", "no_fin", *S.DERIVED_NAMES, "duplicates_group")
 
@@ -73,7 +72,7 @@ def group_kfold(spark: SparkSession, data_dir: str, n_folds: int = S.N_FOLDS) ->
     """Greedy group folds per segment: largest group first into the lightest fold."""
     recs = C.load_train(spark, data_dir).withColumn("segment", segment_column())
     out = SP.group_kfold(recs.select("segment", S.ID, *S.RAW_FEATURES), n_folds=n_folds,
-                         by=["segment"], row_bound=C.delivered_rows(spark, data_dir, test=False))
+                         by=["segment"])
     return out.select("segment", S.ID, "fold")
 
 
@@ -146,5 +145,5 @@ def group_duplicates_dense_parity(spark: SparkSession, data_dir: str) -> DataFra
     for c in key_cols:
         order.append(F.col(c).asc_nulls_first())
     numbered = row_index(distinct, [], order, name="duplicates_group")
-    out = attach_by_key(keyed, numbered, key_cols, row_bound=C.delivered_rows(spark, data_dir))
+    out = attach_by_key(keyed, numbered, key_cols)
     return out.select("dataset", S.ID, "test_flg", "duplicates_group", "group_rows")

@@ -25,14 +25,22 @@ def test_stream_scores_equal_batch_rescoring(spark, sf001):
     assert worst < 1e-12
 
 
-def test_hot_key_split_matches_plain_join(spark, sf01):
-    recs = C.load_records(spark, sf01).select("dataset", S.ID, *S.RAW_FEATURES)
-    plain = D.with_duplicate_groups(recs, by=["dataset"], max_hot_keys=1)
-    split = D.with_duplicate_groups(recs, by=["dataset"], max_hot_keys=4096)
-    # 8,128 records / 64 keys: groups of at least 127 records (the blank profile) go hot.
-    assert split.where(F.col("group_rows") >= 127).count() > 0
-    a = sorted((r["dataset"], r[S.ID], r["duplicates_group"], r["group_rows"])
-               for r in plain.select("dataset", S.ID, "duplicates_group", "group_rows").collect())
-    b = sorted((r["dataset"], r[S.ID], r["duplicates_group"], r["group_rows"])
-               for r in split.select("dataset", S.ID, "duplicates_group", "group_rows").collect())
-    assert a == b
+def test_a_profile_that_holds_most_rows(spark):
+    # Made-up records: four in five share one profile, with missing values.
+    rows = [(i, None if i % 5 else i % 3, "x") for i in range(20_000)]
+    recs = spark.createDataFrame(rows, "record_id long, a int, b string").repartition(16)
+    with_small_partitions = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k"}
+    before = {k: spark.conf.get(k) for k in with_small_partitions}
+    try:
+        for k, v in with_small_partitions.items():
+            spark.conf.set(k, v)
+        out = D.with_duplicate_groups(recs, ["a", "b"])
+        found = out.groupBy("a", "duplicates_group", "group_rows").count().collect()
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    sizes = {a: sum(r[1] == a for r in rows) for a in (None, 0, 1, 2)}
+    assert {r.a: (r.group_rows, r["count"]) for r in found} == {a: (n, n) for a, n in sizes.items()}

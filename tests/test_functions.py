@@ -46,7 +46,7 @@ def test_keep_last_and_groups(spark):
     df = spark.createDataFrame(rows, "record_id long, a double, b double, default_12m int")
     kept = sorted(r["record_id"] for r in D.keep_last(df, ["a", "b"]).collect())
     assert kept == [1, 2, 3, 4]
-    groups = D.with_duplicate_groups(df, ["a", "b"], row_bound=4, max_hot_keys=2)
+    groups = D.with_duplicate_groups(df, ["a", "b"])
     got = {r["record_id"]: r["duplicates_group"] for r in groups.collect()}
     assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
 

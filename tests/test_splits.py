@@ -51,7 +51,7 @@ def test_group_kfold_keeps_groups_whole(spark):
     # Invented rows: key (a, b) with a hot key holding most records and NULL keys.
     rows = [(i, 1.0, None) for i in range(60)] + [(100 + i, float(i % 7), 2.0) for i in range(40)]
     df = spark.createDataFrame(rows, "record_id long, a double, b double")
-    out = SP.group_kfold(df, key_cols=["a", "b"], n_folds=5, max_hot_keys=4)
+    out = SP.group_kfold(df, key_cols=["a", "b"], n_folds=5)
     got = {r["record_id"]: (r["duplicates_group"], r["fold"]) for r in out.collect()}
     assert len(got) == 100
     folds_per_group: dict[int, set] = {}
