@@ -172,6 +172,29 @@ class RobustScaler:
                                  {c: float(v[2]) for c, v in q.items()})
 
 
+@dataclass
+class StandardScalerModel:
+    mean: dict[str, float]
+    deviation: dict[str, float]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(self.deviation[c] or 1.0) for c, m in self.mean.items()})
+
+
+@dataclass
+class StandardScaler:
+    """``(x - mean) / deviation`` with the population deviation; a deviation of 0 divides by 1."""
+
+    columns: list[str]
+
+    def fit(self, df: DataFrame) -> StandardScalerModel:
+        _check_finite(df, self.columns, "standard scaling")
+        row = df.agg(*[f(c).alias(f"{name}__{i}") for i, c in enumerate(self.columns)
+                       for name, f in (("n", F.count), ("m", F.avg), ("s", F.stddev_pop))]).first()
+        _require_present({c: row[f"n__{i}"] for i, c in enumerate(self.columns)}, "standard scaling")
+        return StandardScalerModel(*({c: float(row[f"{name}__{i}"]) for i, c in enumerate(self.columns)} for name in "ms"))
+
+
 # -------------------------------------------------------- quantile transform
 def _interp_expression(x: Column, knots: list[float]) -> Column:
     """Map ``x`` to [0, 1] through the empirical CDF given by ``knots``.
@@ -180,22 +203,15 @@ def _interp_expression(x: Column, knots: list[float]) -> Column:
     the mean of the lowest and highest matching references; values between
     knots interpolate linearly; at or beyond the end knots they map to 0 or 1.
     """
-    m = len(knots)
-    refs = [i / (m - 1) if m > 1 else 1.0 for i in range(m)]
-    distinct: list[tuple[float, int, int]] = []
-    for i, v in enumerate(knots):
-        if distinct and distinct[-1][0] == v:
-            distinct[-1] = (v, distinct[-1][1], i)
-        else:
-            distinct.append((v, i, i))
-    expr = F.when(x.isNull(), F.lit(None).cast("double"))
-    expr = expr.when(x >= F.lit(knots[-1]), F.lit(1.0)).when(x <= F.lit(knots[0]), F.lit(0.0))
-    for v, lo, hi in distinct:
-        expr = expr.when(x == F.lit(v), F.lit(0.5 * (refs[lo] + refs[hi])))
-    for (v0, _, hi0), (v1, lo1, _) in zip(distinct, distinct[1:]):
-        slope = (refs[lo1] - refs[hi0]) / (v1 - v0)
-        expr = expr.when(x < F.lit(v1), F.lit(refs[hi0]) + (x - F.lit(v0)) * F.lit(slope))
-    return expr.otherwise(F.lit(1.0))
+    last = max(len(knots) - 1, 1)
+    values = F.array(*[F.lit(v) for v in knots])
+    below, upto = (F.size(F.filter(values, test)) for test in (lambda k: k < x, lambda k: k <= x))
+    v0, v1 = F.get(values, below - 1), F.get(values, below)
+    r0, r1 = (below - 1) / F.lit(last), below / F.lit(last)
+    return (F.when(x.isNull(), F.lit(None).cast("double"))
+            .when(x >= F.lit(knots[-1]), F.lit(1.0)).when(x <= F.lit(knots[0]), F.lit(0.0))
+            .when(upto > below, 0.5 * (r1 + (upto - 1) / F.lit(last)))
+            .otherwise(r0 + (x - v0) * ((r1 - r0) / (v1 - v0))))
 
 
 @dataclass

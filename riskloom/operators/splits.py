@@ -93,30 +93,65 @@ def assign_group_folds(groups: DataFrame, n_folds: int = S.N_FOLDS, by: list[str
     by_key: dict[tuple, list] = {}
     for r in hist:
         by_key.setdefault(tuple(r[c] for c in by), []).append((int(r[size_col]), int(r["count"])))
-    sched_rows = []
-    for key, h in by_key.items():
-        for size, start, length, pattern in greedy_schedule(h, n_folds):
-            sched_rows.append((*key, size, start, length, [p + 1 for p in pattern]))
-    spark = groups.sparkSession
-    by_fields = [f for f in groups.schema.fields if f.name in by]
-    sched_schema = T.StructType(by_fields + [
-        T.StructField("__size", T.LongType()), T.StructField("__start", T.LongType()),
-        T.StructField("__len", T.LongType()),
-        T.StructField("__pattern", T.ArrayType(T.IntegerType()))])
-    schedule = spark.createDataFrame(sched_rows, sched_schema)
-    ranked = row_index(groups, list(by) + [size_col], [id_col], name="__rank")
-    cond = ((ranked[size_col] == schedule["__size"])
-            & (ranked["__rank"] >= schedule["__start"])
-            & (ranked["__rank"] < schedule["__start"] + schedule["__len"]))
-    for c in by:
-        cond = cond & ranked[c].eqNullSafe(schedule[c])
-    # Schedule rows: a handful per distinct group size, so the broadcast is small.
-    joined = ranked.join(F.broadcast(schedule), cond, "inner")
-    fold = F.element_at(F.col("__pattern"),
-                        (F.pmod(F.col("__rank") - F.col("__start"),
-                                F.size("__pattern")) + 1).cast("int"))
-    keep = [ranked[c] for c in ranked.columns if c != "__rank"]
-    return joined.select(*keep, fold.alias("fold"))
+    schedule = [(*key, size, start, length, [p + 1 for p in pattern]) for key, h in by_key.items()
+                for size, start, length, pattern in greedy_schedule(h, n_folds)]
+    return _take_turns(groups, schedule, [*by, size_col], id_col)
+
+
+def _take_turns(groups: DataFrame, schedule: list[tuple], within: list[str], id_col: str) -> DataFrame:
+    """Add the ``fold`` that the schedule gives each group by its rank among those equal in ``within``.
+
+    Schedule rows hold the values of ``within``, the first rank, the number of ranks, and the folds in turn.
+    """
+    fields = [T.StructField(f"__{c}", groups.schema[c].dataType) for c in within]
+    turns = groups.sparkSession.createDataFrame(schedule, T.StructType(fields + [
+        T.StructField("__start", T.LongType()), T.StructField("__len", T.LongType()),
+        T.StructField("__pattern", T.ArrayType(T.IntegerType()))]))
+    ranked = row_index(groups, within, [id_col], name="__rank")
+    cond = (F.col("__rank") >= F.col("__start")) & (F.col("__rank") < F.col("__start") + F.col("__len"))
+    for c in within:
+        cond = cond & ranked[c].eqNullSafe(turns[f"__{c}"])
+    # A handful of rows per distinct group size, so the broadcast is small.
+    turn = F.pmod(F.col("__rank") - F.col("__start"), F.size("__pattern")) + 1
+    return ranked.join(F.broadcast(turns), cond).select(
+        *[ranked[c] for c in groups.columns], F.element_at("__pattern", turn.cast("int")).alias("fold"))
+
+
+def balanced_schedule(histogram: list[tuple[int, int, int]], n_folds: int) -> list[tuple]:
+    """Schedule rows (size, positives, start, length, folds) for groups counted as (size, positives, groups).
+
+    Groups of both labels are dealt out first, in turn.  Those of one label then go to the folds with the
+    fewest records of that label, largest first, which evens out what came before.
+    """
+    rows, loads = [], [[0] * n_folds, [0] * n_folds]  # records without and with the label
+    totals = [max(1, sum((s - p) * g for s, p, g in histogram)), max(1, sum(p * g for _, p, g in histogram))]
+    for size, positives, count in sorted(histogram, key=lambda h: (h[1] in (0, h[0]), -h[0], h[1])):
+        if positives in (0, size):
+            label = int(positives > 0)
+            segments, loads[label] = class_schedule(loads[label], size, count)
+        else:
+            turns = sorted(range(n_folds), key=lambda f: (sum(loads[i][f] / totals[i] for i in (0, 1)), f))
+            segments = [(0, count, turns)]
+            for place, f in enumerate(turns):
+                taken = count // n_folds + (place < count % n_folds)
+                loads[0][f] += taken * (size - positives)
+                loads[1][f] += taken * positives
+        rows += [(size, positives, start, length, [f + 1 for f in folds]) for start, length, folds in segments]
+    return rows
+
+
+def balanced_group_kfold(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES, n_folds: int = S.N_FOLDS,
+                         label: str = S.LABEL) -> DataFrame:
+    """Records with a ``fold`` from 1 that keeps groups of equal keys whole and spreads each 0/1 label evenly.
+
+    Folds differ by less than two of the largest groups in either label, as long as groups
+    of a single label are enough to even out the mixed ones.
+    """
+    stats = materialize(group_stats(records, key_cols, extra={"positives": F.sum(F.col(label).cast("long"))}))
+    counted = stats.groupBy("group_rows", "positives").count().collect()  # one row per distinct size and mixture
+    groups = _take_turns(stats, balanced_schedule([tuple(r) for r in counted], n_folds),
+                         ["group_rows", "positives"], "duplicates_group")
+    return attach_by_key(records, groups, key_cols)
 
 
 def group_kfold(records: DataFrame, key_cols: list[str] = S.RAW_FEATURES,

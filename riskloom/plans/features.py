@@ -90,7 +90,8 @@ def statement_segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("dataset", S.ID)
 
 
-def _incomplete(df: DataFrame) -> F.Column:
+def has_gap(df: DataFrame) -> F.Column:
+    """Whether any raw value, the label or any derived value of a record is missing."""
     derived = [FX.derived_column(n).isNull() for n in S.DERIVED_NAMES]
     raw = [F.col(c).isNull() for c in S.RAW_FEATURES + [S.LABEL]]
     return reduce(lambda a, b: a | b, raw + derived)
@@ -99,13 +100,13 @@ def _incomplete(df: DataFrame) -> F.Column:
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training records with no missing raw, label or derived value (infinity is a value)."""
     train = C.load_train(spark, data_dir)
-    return train.where(~_incomplete(train)).select(S.ID, S.LABEL)
+    return train.where(~has_gap(train)).select(S.ID, S.LABEL)
 
 
 def keep_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training records with at least one missing raw or derived value."""
     train = C.load_train(spark, data_dir)
-    return train.where(_incomplete(train)).select(S.ID, S.LABEL)
+    return train.where(has_gap(train)).select(S.ID, S.LABEL)
 
 
 def encode_staff_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Cross-validated logistic regressions over a grid of penalties."""
+"""Cross-validated logistic regressions: penalties, preparation recipes and scores without leakage."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from riskloom.operators import learners as L
 from riskloom.operators import metrics as M
 from riskloom.operators import splits as SP
 from riskloom.operators.linear import Penalty, fit_logistic_models, logistic_probability
-from riskloom.operators.preprocess import Imputer, RobustScaler
+from riskloom.operators.preprocess import Imputer, QuantileNormalizer, RobustScaler, StandardScaler
+from riskloom.operators.stages import Step
+from riskloom.plans.features import has_gap
 from riskloom.plans.preprocess import forest_frame
 from riskloom.session import materialize, work_dir
 from riskloom.sources import company as C
+from riskloom.sources import outputs as O
 
 PENALTIES = [Penalty(kind, c) for kind in ("l1", "l2") for c in (1.0, 2.0)]
 CUTOFF = 0.06
@@ -40,14 +44,27 @@ def log_loss(scored: DataFrame, groups: list[str]) -> DataFrame:
     return scored.groupBy(*groups).agg(F.avg(-F.log(F.greatest(p, F.lit(1e-15)))).alias("log_loss"))
 
 
-def scaled_inputs(records: DataFrame, inputs: list[str]) -> DataFrame:
-    """Records with ``features`` filled by the training median and scaled by the training quartiles."""
-    frame = forest_frame(records, inputs)
-    train = frame.where(F.col("dataset") == "train")
-    fill = Imputer(inputs, "median").fit(train)
-    scale = RobustScaler(inputs).fit(fill.transform(train))
-    return scale.transform(fill.transform(frame)).select(
-        "dataset", S.ID, F.col(S.LABEL).alias("label"), F.array(*inputs).alias("features"))
+def fill_and_scale(inputs: list[str]) -> list[Estimator]:
+    """Missing values take the median; then each column is scaled by its quartiles."""
+    return [Step.of(Imputer(inputs, "median")), Step.of(RobustScaler(inputs))]
+
+
+def feature_rows(frame: DataFrame) -> DataFrame:
+    """``features`` of all columns that a pipeline made, in order, beside the key and the label."""
+    keys = [c for c in ("dataset", "fold") if c in frame.columns]
+    inputs = [c for c in frame.columns if c not in (*keys, S.ID, S.LABEL, S.STAFF_RANGE)]
+    return frame.select(*keys, S.ID, F.col(S.LABEL).alias("label"), F.array(*inputs).alias("features"))
+
+
+def prepared_rows(records: DataFrame, inputs: list[str], steps: list[Estimator] | None = None) -> DataFrame:
+    """Records with their ``features``, by steps fitted on the training rows; infinities count as 0.
+
+    Rows are staged after each step, so that none is computed again for the next one's statistics.
+    """
+    frame = materialize(forest_frame(records, inputs))
+    for step in fill_and_scale(inputs) if steps is None else steps:
+        frame = materialize(step.fit(frame.where("dataset = 'train'")).transform(frame))
+    return feature_rows(frame)
 
 
 def score_by_fold(rows: DataFrame, penalties: list[Penalty], folds: list[int],
@@ -96,7 +113,7 @@ def train_logistic_models(spark: SparkSession, data_dir: str, penalties: list[Pe
     records = C.load_records(spark, data_dir, where=FX.has_fin())
     train = records.where(F.col("dataset") == "train").select(S.ID, *S.RAW_FEATURES, S.LABEL)
     folds = materialize((splitter or SP.group_kfold)(train).select(S.ID, "fold"))
-    rows = materialize(scaled_inputs(records, inputs).join(folds, S.ID, "left"))
+    rows = materialize(prepared_rows(records, inputs).join(folds, S.ID, "left"))
     names = sorted(r["fold"] for r in folds.select("fold").distinct().collect())  # a few folds
     scored = materialize(score_by_fold(rows, penalties, names, estimator))
     scored.where(F.col("dataset") == "test").select(
@@ -112,3 +129,81 @@ def train_logistic_models(spark: SparkSession, data_dir: str, penalties: list[Pe
         same = reduce(lambda a, b: a & b, (report[g].eqNullSafe(found[g]) for g in groups))
         report = report.join(found, same).select(report["*"], *[found[c] for c in found.columns if c not in groups])
     return report
+
+
+@dataclass
+class Recipe:
+    """How a model's rows are prepared; what is not set is as in :func:`train_logistic_models`."""
+
+    name: str
+    steps: list[Estimator] | None = None
+    #: True keeps only records without a gap in any raw or derived value, False only the others.
+    complete: bool | None = None
+    splitter: Callable[[DataFrame], DataFrame] | None = None
+
+
+def standard_recipes(spark: SparkSession, data_dir: str, inputs: list[str] = S.STATEMENT_INPUTS) -> list[Recipe]:
+    """The usual recipe, and others that each change one thing."""
+    median, scale = fill_and_scale(inputs)
+    recorded = O.read_oof_scores(spark, data_dir).where("model_run = 'fin_lgbm'").select(S.ID, "fold")
+    return [
+        Recipe("base"),
+        Recipe("mean_fill", [Step.of(Imputer(inputs, "mean")), scale]),
+        Recipe("standard_scale", [median, Step.of(StandardScaler(inputs))]),
+        Recipe("normalised", [median, Step.of(QuantileNormalizer(inputs)), scale]),
+        Recipe("complete_rows", complete=True),
+        Recipe("incomplete_rows", complete=False),
+        Recipe("recorded_folds", splitter=lambda train: train.join(recorded, S.ID)),
+    ]
+
+
+def score_recipe(train: DataFrame, recipe: Recipe, inputs: list[str], penalty: Penalty = Penalty("l2")) -> DataFrame:
+    """One row: records scored, mean fold AUC, AUC and log-loss over all held-out probabilities."""
+    if recipe.complete is not None:
+        train = train.where(~has_gap(train) if recipe.complete else has_gap(train))
+    folds = materialize((recipe.splitter or SP.group_kfold)(train.select(S.ID, *S.RAW_FEATURES, S.LABEL))
+                        .select(S.ID, "fold"))
+    # Records without a fold take no part, not even in the statistics.
+    own = train.join(folds.select(S.ID), S.ID, "left_semi")
+    rows = materialize(prepared_rows(own, inputs, recipe.steps).join(folds, S.ID))
+    names = sorted(r["fold"] for r in folds.select("fold").distinct().collect())  # a few folds
+    held = materialize(score_by_fold(rows, [penalty], names).withColumn("recipe", F.lit(recipe.name)))
+    by_fold = auc(held, ["recipe", "fold"]).groupBy("recipe").agg(
+        F.when(F.count("auc") == F.count("*"), F.avg("auc")).alias("cv_score"))
+    return (held.groupBy("recipe").agg(F.count("*").alias("rows")).join(by_fold, "recipe")
+            .join(auc(held, ["recipe"]).withColumnRenamed("auc", "train_score"), "recipe")
+            .join(log_loss(held, ["recipe"]), "recipe"))
+
+
+def compare_recipes(spark: SparkSession, data_dir: str, recipes: list[Recipe] | None = None,
+                    inputs: list[str] = S.STATEMENT_INPUTS) -> DataFrame:
+    """Cross-validated scores of a logistic regression under each recipe, on companies with statements."""
+    train = materialize(C.load_records(spark, data_dir, test=False, where=FX.has_fin()))
+    chosen = standard_recipes(spark, data_dir, inputs) if recipes is None else recipes
+    return reduce(DataFrame.unionByName, L.run_parallel(
+        chosen, lambda recipe: materialize(score_recipe(train, recipe, inputs)), workers=4))
+
+
+def score_without_leakage(spark: SparkSession, data_dir: str, inputs: list[str] = S.STATEMENT_INPUTS,
+                          penalty: Penalty = Penalty("l2"), run_dir: str | None = None) -> DataFrame:
+    """Default probability of every company with statements, by a model that learnt nothing from its fold.
+
+    Equal profiles share a fold.  Filling and scaling values come from the same four folds as the weights and
+    are saved with them under ``run_dir``, as one Spark ML pipeline and one row of weights for each fold.
+    """
+    run_dir = run_dir or work_dir(spark, "run-without-leakage")
+    train = C.load_records(spark, data_dir, test=False, where=FX.has_fin())
+    folds = SP.balanced_group_kfold(train.select(S.ID, *S.RAW_FEATURES, S.LABEL)).select(S.ID, "fold")
+    frame = materialize(forest_frame(train, inputs).drop("dataset").join(folds, S.ID))
+
+    def score(fold: int) -> DataFrame:
+        prepared = Pipeline(stages=fill_and_scale(inputs)).fit(frame.where(F.col("fold") != fold))
+        prepared.write().save(os.path.join(run_dir, "preparation", f"fold={fold}"))
+        rows = materialize(feature_rows(prepared.transform(frame)))
+        weights = fit_logistic_models(rows, [penalty], [fold])[0, 0]
+        spark.createDataFrame([(fold, weights.tolist())], "fold int, weights array<double>").write.parquet(
+            os.path.join(run_dir, "weights", f"part={fold}"))
+        return rows.where(F.col("fold") == fold).select(
+            S.ID, "fold", F.col("label").alias(S.LABEL), logistic_probability("features", weights).alias("probability"))
+
+    return reduce(DataFrame.unionByName, L.run_parallel(list(range(1, S.N_FOLDS + 1)), score))
