@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from riskloom import schema as S
 from riskloom.operators import duplicates as D
 from riskloom.plans.saved_models import rescore_saved_models
-from riskloom.sources import company as C
 from riskloom.streaming.scoring import stream_score_companies
 
 
