@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import schema as S
 from riskloom.functions.arith import cutoff_decision, safe_ratio
 from riskloom.operators import metrics as M
+from riskloom.operators.calibration import monotone_rates
 from riskloom.operators.duplicates import null_safe_join
 from riskloom.session import work_dir
 from riskloom.sources import company as C
@@ -264,3 +265,44 @@ def merge_submission_files(spark: SparkSession, data_dir: str,
     merged = O.merge_submissions([lines])
     O.write_submission(merged, out_dir or work_dir(spark, "merged-submission"))
     return merged
+
+
+def audit_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered decision: is it for a known company, given once, and as scored.
+
+    One row per company to be scored or named by a file.  The three sources are stacked and
+    grouped by id, so no side is joined or broadcast.
+    """
+    def rows(df: DataFrame, known=False, file=None, delivered=None, expected=None) -> DataFrame:
+        none = F.lit(None)
+        return df.select("id", F.lit(known).alias("known"),
+                         (none if file is None else F.col(file)).cast("string").alias("file"),
+                         (none if delivered is None else F.col(delivered)).cast("int").alias("delivered"),
+                         (none if expected is None else F.col(expected)).cast("int").alias("expected"))
+
+    companies = spark.read.parquet(C.table_path(data_dir, "company_test")).select(F.col(S.ID).alias("id"))
+    stacked = rows(companies, known=True) \
+        .unionByName(rows(O.read_submission_lines(spark, data_dir), file="file_name", delivered="predict")) \
+        .unionByName(rows(make_submission(spark, data_dir), expected="predict"))
+
+    def agreed(name: str) -> F.Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    checked = stacked.groupBy("id").agg(F.bool_or("known").alias("known"), F.count_distinct("file").alias("files"),
+                                        agreed("delivered"), agreed("expected"))
+    ok = F.col("known") & (F.col("files") == 1) & (F.col("delivered") == F.col("expected"))
+    return checked.where(F.col("known") | (F.col("files") > 0)).withColumn("ok", F.coalesce(ok, F.lit(False)))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each run's latest test scores into the default rates seen at such held-out scores.
+
+    The curve of a run is its weighted isotonic regression; a run without held-out scores has no rates.
+    """
+    weight = F.coalesce(F.nanvl("weight", F.lit(None)), F.lit(1.0))
+    points = _scored(spark, data_dir).select("model_run", F.round("probability", 9).alias("score"), "label",
+                                             weight.alias("weight"))
+    scores = O.latest_test_scores(spark, data_dir).select(
+        "model_run", S.ID, F.round(M.array_mean(F.col("model_probs")), 9).alias("score"))
+    return monotone_rates(points, scores, "model_run").select("model_run", S.ID, "score",
+                                                              F.col("rate").alias("default_rate"))

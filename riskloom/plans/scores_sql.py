@@ -222,7 +222,40 @@ SELECT f.model_run, f.fold,
   count(*) FILTER (WHERE m.fold <> f.fold AND m.excluded) AS excluded_rows
 FROM folds f JOIN m USING (model_run) GROUP BY f.model_run, f.fold"""
 
+AUDIT_SUBMISSION = f"""WITH {_SCORED}, {_LATEST},
+decided AS (SELECT l.record_id AS id, ((list_sum(model_probs) / len(model_probs)) > c.cutoff)::INT AS predict
+            FROM latest l JOIN cut c USING (model_run)),
+ids AS (SELECT record_id AS id FROM company_test UNION SELECT id FROM submission_files),
+lines AS (SELECT id, count(DISTINCT file_name) AS files, CASE WHEN min(predict) = max(predict) THEN min(predict) END AS delivered
+          FROM submission_files GROUP BY id),
+wanted AS (SELECT id, CASE WHEN min(predict) = max(predict) THEN min(predict) END AS expected FROM decided GROUP BY id)
+SELECT i.id, i.id IN (SELECT record_id FROM company_test) AS known, COALESCE(l.files, 0) AS files, l.delivered, w.expected,
+       COALESCE(i.id IN (SELECT record_id FROM company_test) AND l.files = 1 AND l.delivered = w.expected, false) AS ok
+FROM ids i LEFT JOIN lines l USING (id) LEFT JOIN wanted w USING (id)"""
+
+# The isotonic rate at point i is the largest, over starts a <= i, of the smallest mean label of a..b, b >= i.
+CALIBRATE_SCORES = f"""WITH {_SCORED}, {_LATEST},
+points AS (SELECT model_run, round(probability, 9) AS score, sum(label * COALESCE(weight, 1.0)) AS y,
+                  sum(COALESCE(weight, 1.0)) AS w FROM scored WHERE COALESCE(weight, 1.0) > 0 GROUP BY ALL),
+sums AS (SELECT *, row_number() OVER o AS i, sum(y) OVER o AS ys, sum(w) OVER o AS ws
+         FROM points WINDOW o AS (PARTITION BY model_run ORDER BY score)),
+spans AS (SELECT a.model_run, a.i AS a, b.i AS b, (b.ys - a.ys + a.y) / (b.ws - a.ws + a.w) AS mean
+          FROM sums a JOIN sums b ON a.model_run = b.model_run AND a.i <= b.i),
+lows AS (SELECT model_run, b AS i, min(mean) OVER (PARTITION BY model_run, a ORDER BY b DESC) AS low FROM spans),
+curve AS (SELECT s.model_run, s.score, max(l.low) AS rate FROM lows l JOIN sums s USING (model_run, i) GROUP BY ALL),
+tests AS (SELECT model_run, record_id, round(list_sum(model_probs) / len(model_probs), 9) AS score FROM latest),
+below AS (SELECT t.*, c.score AS x0, c.rate AS y0
+          FROM tests t ASOF LEFT JOIN curve c ON t.model_run = c.model_run AND t.score >= c.score),
+around AS (SELECT t.*, c.score AS x1, c.rate AS y1
+           FROM below t ASOF LEFT JOIN curve c ON t.model_run = c.model_run AND t.score <= c.score)
+SELECT model_run, record_id, score,
+       CASE WHEN x0 IS NULL THEN y1 WHEN x1 IS NULL OR x1 = x0 THEN y0
+            ELSE y0 + (y1 - y0) * (score - x0) / (x1 - x0) END AS default_rate
+FROM around"""
+
 SQL.update({
+    "audit_submission": AUDIT_SUBMISSION,
+    "calibrate_scores": CALIBRATE_SCORES,
     "classification_report": CLASSIFICATION_REPORT,
     "cutoff_sweep": CUTOFF_SWEEP,
     "cv_summary": CV_SUMMARY,
