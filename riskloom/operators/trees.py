@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import materialize
+
 MAX_BROADCAST_NODES = 2_000_000
 
 
@@ -388,6 +390,47 @@ def explain_rows(rows: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
     return _spread(rows.select("model_id", "record_id", "features")).mapInPandas(run, SHAP_SCHEMA)
 
 
+def explain_ensemble(rows: DataFrame, batches: list[dict[int, TreeModel]]) -> DataFrame:
+    """Explain rows (record_id, features) by the mean of a run's models, which share one input list.
+
+    Returns record_id, features, ``phi`` (mean contributions, one for each feature), ``base_value`` (mean
+    expected margin) and ``probability`` (mean over the models).  Every batch adds its trees to the sums
+    that a row carries, so a record is moved once, however many models explain it.
+    """
+    place = {m: i for i, m in enumerate(sorted({m for models in batches for m in models}))}
+    inputs = {tuple(m.feature_names) for models in batches for m in models.values()}
+    if len(inputs) != 1:
+        raise ValueError("the models of a run must share one input list")
+    base = sum(m.shap_base_value() for models in batches for m in models.values()) / len(place)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    state = rows.repartition(n, "record_id").select(
+        "record_id", "features", F.array_repeat(F.lit(0.0), len(next(iter(inputs)))).alias("phi"),
+        F.array_repeat(F.lit(0.0), len(place)).alias("margins"))
+    for models in batches:
+        state = _add_explanations(state, models, place)
+        if len(batches) > 1:
+            state = materialize(state)  # so that a task holds one batch of models at a time
+    total = F.aggregate("margins", F.lit(0.0), lambda acc, m: acc + 1 / (1 + F.exp(-m)))
+    return state.select("record_id", "features", "phi", F.lit(base).alias("base_value"),
+                        (total / len(place)).alias("probability"))
+
+
+def _add_explanations(state: DataFrame, models: dict[int, TreeModel], place: dict[int, int]) -> DataFrame:
+    shared = state.sparkSession.sparkContext.broadcast(models)
+
+    def run(frames):
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            x, phi, margins = (_matrix(pdf[c]) for c in ("features", "phi", "margins"))
+            for mid, model in shared.value.items():
+                phi += model.shap(x) / len(place)
+                margins[:, place[mid]] += model.margin(x)
+            yield pdf.assign(phi=list(phi), margins=list(margins))
+
+    return state.mapInPandas(run, state.schema)
+
+
 ENSEMBLE_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("model_run", T.StringType()),
     T.StructField("probability", T.DoubleType()), T.StructField("decision", T.IntegerType())])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import schema as S
 from riskloom.functions import features as FX
-from riskloom.functions.arith import replace_infinite, round_half_even
+from riskloom.functions.arith import cutoff_decision, null_if_nan, replace_infinite, round_half_even
 from riskloom.operators import trees as TR
 from riskloom.plans.groups import segment_column
 from riskloom.session import work_dir
@@ -111,3 +111,28 @@ def explain_saved_models(spark: SparkSession, data_dir: str,
     path = out_dir or work_dir(spark, "attributions")
     out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def explain_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each company to be scored is decided as it is: every input's push on the ensemble's margin.
+
+    One row per record and model input.  ``base_value`` plus a record's ``phi`` is its mean margin
+    over the models of its run; a missing input has no value, but may have a contribution.
+    """
+    manifest, nodes = O.read_manifest(spark, data_dir), O.read_tree_nodes(spark, data_dir)
+    test = C.load_test(spark, data_dir).withColumn("segment", segment_column())
+    out = None
+    for run in manifest.groupBy("model_run").agg(  # one row per run
+            F.first("feature_names").alias("names"), F.max("cutoff").alias("cutoff")).collect():
+        rows = test.where(F.col("segment") == RUN_SEGMENT[run["model_run"]]).select(
+            S.ID, F.array(*input_columns(list(run["names"])).values()).alias("features"))
+        explained = TR.explain_ensemble(rows, TR.load_batches(
+            manifest.where(F.col("model_run") == run["model_run"]), nodes))
+        names = F.array(*[F.lit(n) for n in run["names"]])
+        part = explained.select(
+            S.ID, F.lit(run["model_run"]).alias("model_run"), "base_value",
+            cutoff_decision(F.col("probability"), run["cutoff"]).alias("predict"),
+            F.inline(F.arrays_zip(names.alias("feature"), F.col("features").alias("value"), "phi"))).select(
+            S.ID, "model_run", "feature", null_if_nan(F.col("value")).alias("value"), "phi", "base_value", "predict")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -8,7 +8,8 @@ import pytest
 
 from riskloom.plans import (explain, explain_sql, features, features_sql, fold_sets,
                             fold_sets_sql, groups, groups_sql, preprocess, preprocess_sql,
-                            saved_models, saved_models_sql, scores, scores_sql)
+                            saved_models, saved_models_sql, scores, scores_sql, screening,
+                            screening_sql)
 from riskloom.streaming import monitor, monitor_sql
 
 from .oracle import assert_same, duck
@@ -20,7 +21,8 @@ CASES = ([(features, features_sql, n) for n in sorted(features_sql.SQL)]
          + [(preprocess, preprocess_sql, n) for n in sorted(preprocess_sql.SQL)]
          + [(monitor, monitor_sql, n) for n in sorted(monitor_sql.SQL)]
          + [(fold_sets, fold_sets_sql, n) for n in sorted(fold_sets_sql.SQL)]
-         + [(saved_models, saved_models_sql, n) for n in sorted(saved_models_sql.SQL)])
+         + [(saved_models, saved_models_sql, n) for n in sorted(saved_models_sql.SQL)]
+         + [(screening, screening_sql, n) for n in sorted(screening_sql.SQL)])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
