@@ -83,8 +83,8 @@ def top_matches(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
 
     Returns (query_id, rank, <id_col>, score), ranks from 1, ties to the smaller id.  All
     rows are candidates of every query of their length.  Vectors or ids that are null, and
-    vectors with components that are null or not finite, take no part; repeated vectors
-    are candidates each.  Queries go to the tasks in blocks of bounded size.
+    vectors with components that are null or not finite, take no part; repeated rows
+    are candidates each, but asked once.  Queries go to the tasks in blocks of bounded size.
     """
     usable = stage(vectors.select(F.col(id_col).alias("id"), scaled(F.col(vector_col)).alias("v"),
                                   is_query.alias("asked")).filter("id IS NOT NULL AND v IS NOT NULL"), "vectors")
@@ -111,8 +111,11 @@ def top_matches(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", ve
         return usable.filter(F.size("v") == length).select("id", "v").mapInArrow(
             search, "query_id long, id long, score long")
 
-    length, ids, rows = None, [], []
-    for row in queries.orderBy("length", "id").toLocalIterator():
+    length, ids, rows, previous = None, [], [], None
+    for row in queries.orderBy("length", "id", "v").toLocalIterator():
+        if row == previous:
+            continue
+        previous = row
         if ids and (row["length"] != length or len(ids) == query_block):
             results.append(answer(length, ids, rows))
             ids, rows = [], []

@@ -29,3 +29,11 @@ def test_matches_all_pairs(spark, query_block):
 
 def test_no_vectors(spark):
     assert top_matches(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") == 0).count() == 0
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in (5, 6, 7, 8)] + [(8, [8.0, 1.0])] * 2
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block in (1, 4096):
+        found = top_matches(table, F.col("vec_id") >= 7, query_block=block).orderBy("query_id", "rank").collect()
+        assert [(r["query_id"], r["vec_id"]) for r in found] == [(7, 8), (7, 8), (7, 8), (7, 6), (7, 5), (8, 7), (8, 6), (8, 5)]
