@@ -3,16 +3,17 @@
 Two complete-mode aggregations run over the stream: row-level totals after
 dropping identical repeated rows, and distinct records per run and day.
 Late rows simply update the totals of their own day.  Each trigger writes
-the small per-day result table to its own ``batch=<id>`` folder; a batch
-replayed after a restart finds its folder already written and skips it, so
-nothing is removed or counted twice.  Readers take the latest batch.
+the small per-day result table as one file in a new folder below
+``batch=<id>``.  A batch replayed after a restart writes again, beside whatever
+an interrupted write left, so nothing is removed, lost or counted twice.  Readers
+take one complete file of the latest batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +27,18 @@ TEST_SCORES_SCHEMA = ("model_run string, record_id long, model_probs array<doubl
 
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(path, f"batch={batch_id}")
-        try:
-            batch.write.mode("errorifexists").parquet(target)
-        except AnalysisException as err:
-            if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-                raise
+        # One row per run and day.  A single file appears whole or not at all.
+        batch.coalesce(1).write.parquet(os.path.join(path, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}"))
     return write
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """The result table written by the most recent trigger."""
     df = spark.read.parquet(path)
-    last = df.agg(F.max("batch")).first()[0]
-    return df.where(F.col("batch") == last).drop("batch")
+    last = df.agg(F.max(F.struct("batch", "attempt"))).first()[0]
+    if last is None:
+        return df.drop("batch", "attempt")
+    return df.where((F.col("batch") == last["batch"]) & (F.col("attempt") == last["attempt"])).drop("batch", "attempt")
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -56,3 +56,12 @@ def test_monitor_restart_is_idempotent(spark, sf001):
     a = sorted(map(tuple, monitor.stream_score_monitor(spark, sf001, out_dir=out).collect()))
     b = sorted(map(tuple, monitor.stream_score_monitor(spark, sf001, out_dir=out).collect()))
     assert a == b
+
+
+def test_monitor_survives_an_interrupted_write(spark, sf001):
+    whole = sorted(map(tuple, monitor.stream_score_monitor(spark, sf001).collect()))
+    out = tempfile.mkdtemp(prefix="monitor-", dir="/tmp")
+    for name in ("rows", "records"):
+        # Made-up remains of a write that died before its file was complete.
+        os.makedirs(os.path.join(out, name, "batch=0", "attempt=a0", "_temporary", "0"))
+    assert sorted(map(tuple, monitor.stream_score_monitor(spark, sf001, out_dir=out).collect())) == whole
