@@ -27,7 +27,7 @@ def scoring_stream(spark: SparkSession, source: str, manifest: DataFrame,
 
     New files of ``source`` are picked up as they land.
     """
-    rows = (spark.readStream.schema(S.company_schema(False)).option("maxFilesPerTrigger", 1)
+    rows = (spark.readStream.schema(S.company_schema(False)).option("maxBytesPerTrigger", C.TRIGGER_BYTES)
             .parquet(source))
     rows = C.clean_company(rows, with_label=False, table="company stream")
     rows = rows.dropDuplicates([S.ID])

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskloom.plans import fold_sets
+from riskloom.sources import company as C
 from riskloom.sources import outputs as O
 from riskloom.streaming import monitor, scoring
 
@@ -65,3 +66,13 @@ def test_monitor_survives_an_interrupted_write(spark, sf001):
         # Made-up remains of a write that died before its file was complete.
         os.makedirs(os.path.join(out, name, "batch=0", "attempt=a0", "_temporary", "0"))
     assert sorted(map(tuple, monitor.stream_score_monitor(spark, sf001, out_dir=out).collect())) == whole
+
+
+def test_scoring_stream_takes_many_files_at_once(spark, sf001):
+    data, out = (tempfile.mkdtemp(prefix="stream-files-", dir="/tmp") for _ in range(2))
+    for name in ("model_manifest", "tree_nodes"):
+        spark.read.parquet(C.table_path(sf001, name)).write.parquet(C.table_path(data, name))
+    spark.read.parquet(C.table_path(sf001, "company_test")).limit(60).repartition(6).write.parquet(
+        C.table_path(data, "company_test"))
+    assert scoring.stream_score_companies(spark, data, out_dir=out).count() > 50
+    assert os.listdir(os.path.join(out, "checkpoint", "commits")).count("1") == 0
