@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.metrics import array_mean, array_spread
 from riskloom.session import work_dir
-from riskloom.sources.company import stream_path
+from riskloom.sources.company import TRIGGER_BYTES, stream_path
 
 TEST_SCORES_SCHEMA = ("model_run string, record_id long, model_probs array<double>, "
                       "scored_at timestamp")
@@ -45,7 +45,7 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
                          spread_limit: float = 0.1) -> DataFrame:
     """Records, mean probability and high-spread rows per run and UTC scoring day."""
     base = out_dir or work_dir(spark, "stream-monitor")
-    src = (spark.readStream.schema(TEST_SCORES_SCHEMA).option("maxFilesPerTrigger", 1)
+    src = (spark.readStream.schema(TEST_SCORES_SCHEMA).option("maxBytesPerTrigger", TRIGGER_BYTES)
            .parquet(stream_path(data_dir, "test_scores"))
            .withColumn("day", F.to_date("scored_at")))
     rows = (src.dropDuplicates(["model_run", "record_id", "scored_at"])

@@ -68,6 +68,17 @@ def test_monitor_survives_an_interrupted_write(spark, sf001):
     assert sorted(map(tuple, monitor.stream_score_monitor(spark, sf001, out_dir=out).collect())) == whole
 
 
+def test_small_files_share_a_trigger(spark):
+    data, out = (tempfile.mkdtemp(prefix="stream-files-", dir="/tmp") for _ in range(2))
+    scores = spark.range(60).select(
+        F.lit("fin_lgbm").alias("model_run"), F.col("id").alias("record_id"),
+        F.array(F.lit(0.1), F.lit(0.3)).alias("model_probs"), F.lit("2024-05-01").cast("timestamp").alias("scored_at"))
+    scores.repartition(12).write.parquet(os.path.join(data, "test_scores.parquet"))
+    row, = monitor.stream_score_monitor(spark, data, out_dir=out).collect()
+    assert (row["records"], row["high_spread"]) == (60, 60)
+    assert os.listdir(os.path.join(out, "checkpoint-rows", "commits")).count("1") == 0
+
+
 def test_scoring_stream_takes_many_files_at_once(spark, sf001):
     data, out = (tempfile.mkdtemp(prefix="stream-files-", dir="/tmp") for _ in range(2))
     for name in ("model_manifest", "tree_nodes"):
