@@ -36,6 +36,58 @@ from pyspark.sql import types as T
 from riskloom.session import materialize
 
 MAX_BROADCAST_NODES = 2_000_000
+#: Rows that go through all trees together; their input codes stay in a core's cache.
+STEP_ROWS = 16_384
+
+
+class LeafFinder:
+    """Finds the leaf that each row reaches, from inputs given as small codes.
+
+    Every input rules out the leaves that its code can't reach, and one leaf is left.  That
+    takes one table lookup for each input of a tree, whatever its depth.  ``goes_left`` holds
+    for each split a boolean by code.
+    """
+
+    def __init__(self, left, right, feature, goes_left):
+        order, stack = [], [0]
+        while stack:
+            node = stack.pop()
+            order.append(node)
+            if left[node] >= 0:
+                stack += [int(left[node]), int(right[node])]
+        self.leaves = np.array([n for n in order if left[n] < 0])
+        below = {int(n): 1 << i for i, n in enumerate(self.leaves)}
+        self.kind, bits = (np.uint32, 32) if len(self.leaves) <= 32 else (np.uint64, 64)
+        self.words = range(-(-len(self.leaves) // bits))
+        self.bits, full = bits, (1 << bits) - 1
+        self.tables: dict[int, np.ndarray] = {}
+        for node in reversed(order):
+            if left[node] < 0:
+                continue
+            a, b = below[int(left[node])], below[int(right[node])]
+            below[node] = a | b
+            goes = goes_left[node]
+            table = self.tables.get(int(feature[node]))
+            if table is None:
+                every = [self.kind((1 << len(self.leaves)) - 1 >> w * bits & full) for w in self.words]
+                self.tables[int(feature[node])] = table = np.repeat(every, len(goes)).reshape(-1, len(goes))
+            for w in self.words:
+                table[w] &= np.where(goes, self.kind(~(b >> w * bits) & full), self.kind(~(a >> w * bits) & full))
+
+    def places(self, codes) -> np.ndarray | int:
+        """Each row's place in ``leaves``; ``codes`` gives the codes of an input by its number."""
+        if not self.tables:
+            return 0
+        found = 0
+        for w in self.words:
+            left = None
+            for feature, table in self.tables.items():
+                possible = table[w].take(codes[feature])
+                left = possible if left is None else np.bitwise_and(left, possible, out=left)
+            # The exponent of a power of two is the place of its bit; zero has the exponent -1023.
+            place = (left.astype(np.float64).view(np.int64) >> 52) - 1023
+            found = place if len(self.words) == 1 else found + np.where(place < 0, 0, place + w * self.bits)
+        return found
 
 
 @dataclass
@@ -156,10 +208,57 @@ class TreeModel:
     base_value: float
     trees: list[Tree]
 
+    @cached_property
+    def _ends(self) -> list[tuple[np.ndarray, bool]]:
+        """By input: the values at which some tree splits, and whether one lists categories."""
+        values = [[] for _ in self.feature_names]
+        listed = [False] * len(values)
+        for t in self.trees:
+            for node in np.flatnonzero((t.left >= 0) & ~t.fixed):
+                feature = t.feature[node]
+                listed[feature] |= node in t.categories
+                values[feature].append(t.categories.get(node, t.threshold[node:node + 1]))
+        return [(np.unique(np.concatenate([*v, []])), c) for v, c in zip(values, listed)]
+
+    @cached_property
+    def _finders(self) -> list[tuple[LeafFinder, np.ndarray]]:
+        """Each tree's leaf finder and the values of its leaves."""
+        found = []
+        for t in self.trees:
+            goes = {}
+            for node in np.flatnonzero(t.left >= 0):
+                ends, listed = self._ends[max(t.feature[node], 0)]
+                codes = np.arange((len(ends) + 1) * (1 + listed) + 1)
+                if t.fixed[node]:
+                    goes[node] = np.full(len(codes), t.missing_left[node])
+                    continue
+                if node in t.categories:
+                    goes[node] = np.isin(codes, 2 * np.searchsorted(ends, t.categories[node]) + 1)
+                else:
+                    last = np.searchsorted(ends, t.threshold[node])
+                    goes[node] = codes <= (2 * last + 1 if listed else last)
+                goes[node][-1] = t.missing_left[node]
+            finder = LeafFinder(t.left, t.right, np.maximum(t.feature, 0), goes)
+            found.append((finder, t.leaf_value[finder.leaves]))
+        return found
+
+    def _codes(self, x: np.ndarray) -> list[np.ndarray]:
+        """Each input's values as their places among its split values; missing ones have the last code."""
+        out = []
+        for column, (ends, listed) in zip(x.T, self._ends):
+            code = np.searchsorted(ends, column)
+            if listed:
+                equal = ends[np.minimum(code, len(ends) - 1)] == column if len(ends) else False
+                code = 2 * code + equal
+            out.append(np.where(np.isnan(column), (len(ends) + 1) * (1 + listed), code))
+        return out
+
     def margin(self, x: np.ndarray) -> np.ndarray:
         out = np.full(x.shape[0], self.base_value, dtype=float)
-        for t in self.trees:
-            out += t.predict(x)
+        for start in range(0, len(x), STEP_ROWS):
+            codes, part = self._codes(x[start:start + STEP_ROWS]), out[start:start + STEP_ROWS]
+            for finder, values in self._finders:
+                part += values[finder.places(codes)]
         return out
 
     def shap_base_value(self) -> float:

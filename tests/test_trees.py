@@ -105,3 +105,33 @@ def test_unevaluable_split_routes_the_missing_way():
                                     - expectation_fixed(x[row], set(s)))
         assert np.allclose(phi[row], want, atol=1e-12)
     assert np.allclose(model.shap_base_value() + phi.sum(axis=1), model.margin(x), atol=1e-12)
+
+
+def test_margins_follow_each_tree():
+    rng = np.random.default_rng(3)
+
+    def tree(splits):
+        # A random tree: each step splits one of its leaves.
+        left, right, leaves = [-1], [-1], [0]
+        for _ in range(splits):
+            node = leaves.pop(rng.integers(len(leaves)))
+            left[node], right[node] = len(left), len(left) + 1
+            leaves += [len(left), len(left) + 1]
+            left += [-1, -1]
+            right += [-1, -1]
+        n, inner = len(left), np.array(left) >= 0
+        feature = np.where(inner, rng.integers(-1, 3, n), -1)
+        threshold = np.where(inner & (rng.random(n) < 0.9), rng.integers(-3, 4, n) / 2, np.nan)
+        categories = {int(i): np.array([-1.0, 0.5, 1.0]) for i in np.flatnonzero(inner & (feature == 2))}
+        return Tree(np.array(left), np.array(right), feature, threshold, rng.random(n) < 0.5,
+                    np.where(inner, 0.0, rng.normal(size=n)), np.ones(n), categories)
+
+    x = np.round(rng.normal(size=(500, 3)) * 2) / 2
+    x[rng.random(x.shape) < 0.1] = np.nan
+    x[:3] = np.inf, -np.inf, 0.5
+    for splits in (0, 1, 7, 31, 32, 63, 64, 150):
+        trees = [tree(splits) for _ in range(4)]
+        expected = np.full(len(x), 0.25)
+        for t in trees:
+            expected += t.predict(x)
+        assert np.array_equal(TreeModel(1, ["a", "b", "c"], 0.25, trees).margin(x), expected)
