@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom import schema as S
+from riskloom.operators import stats
 from riskloom.operators.preprocess import Imputer, OneHotEncoder, RobustScaler
+from riskloom.operators.ranking import prefix_sums
 from riskloom.operators.stats import distributed_quantiles, most_frequent_values
 from riskloom.plans import features, preprocess, training
 from riskloom.sources import company as C
@@ -69,6 +72,20 @@ def test_median_beside_infinities(spark):
     assert found == {"a": -inf, "b": inf, "c": None, "d": 1.0, "e": -inf}
 
 
+def test_quantiles_sort_few_values(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.normal(size=4000), None: rng.integers(-3, 4, 500).astype(float),
+              "close": 1 + rng.permutation(777) * 1e-9, "one": np.array([7.0])}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, value double")
+    ranked = []
+    monkeypatch.setattr(stats, "prefix_sums", lambda df, *rest: ranked.append(df.where("g = 'a'").count()) or prefix_sums(df, *rest))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
+    found = {r["g"]: (r["n"], r["quantiles"]) for r in distributed_quantiles(rows, ["g"], probs).collect()}
+    assert found == {g: (len(v), pytest.approx(np.quantile(v, probs).tolist(), abs=1e-15)) for g, v in groups.items()}
+    # Only values around the wanted ones are ranked.
+    assert 6 <= ranked[0] < 400
+
+
 def test_most_frequent_takes_the_smallest_on_ties(spark):
     df = spark.createDataFrame([(1.0, 4.0), (2.0, None), (2.0, 3.0), (1.0, None), (None, 3.0)], "x double, y double")
     assert {r[0]: r[1] for r in most_frequent_values(df, ["x", "y"]).collect()} == {"x": 1.0, "y": 3.0}
@@ -78,6 +95,11 @@ def test_distinct_records_need_no_sorting(spark, sf001):
     assert "SortAggregate" not in _plan(C.load_train(spark, sf001))
 
 
+def test_rows_to_fit_are_computed_once(spark, sf001):
+    # Statistics read staged rows instead of finding distinct records again.
+    assert "Exchange" not in _plan(preprocess._fit_rows(spark, sf001))
+
+
 def test_preprocessed_matrix(spark):
     schema = "dataset string, record_id long, band string, x double, y double"
     rows = spark.createDataFrame([("train", i, "ab"[i % 2], None if i == 3 else float(i), float(i * i)) for i in range(9)], schema)
