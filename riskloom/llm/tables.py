@@ -1,23 +1,11 @@
-"""Staging of intermediate tables, row numbers, and connected components."""
+"""Row numbers and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import work_dir
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    This cuts lineage, survives lost executors, and tells the planner the
-    table's true size, so that joins with it broadcast only what is small.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from riskloom.session import stage
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where each value of a feature stands among all others, and what follows from that.
 
-All functions take long rows (one per record and feature, NULL for a missing value)
-and first count the rows of each distinct value, so ties collapse before anything is
-sorted and no task holds a whole feature.
+All functions first count the rows of each distinct value, so ties collapse before anything is
+sorted and no task holds a whole feature.  Most take long rows: one per record and feature, NULL for
+a missing value.
 """
 
 from __future__ import annotations
@@ -10,12 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.duplicates import null_safe_join
 from riskloom.operators.ranking import prefix_sums
+from riskloom.session import stage
+
+#: Records whose features are kept together, and rows of a feature that one task ranks, about.
+BLOCK_ROWS = 50_000
+RANK_ROWS = 2_000_000
 
 
 def value_counts(long: DataFrame, keys: list[str], counts: dict[str, Column]) -> DataFrame:
@@ -51,47 +57,155 @@ def distribution_distance(long: DataFrame, keys: list[str], first: Column, secon
                                      F.max(F.abs(share("first") - share("second"))).alias("distance"))
 
 
-def separation(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """Present values and ROC AUC per feature from :func:`value_counts` of ``bad`` and ``good``."""
-    return ranked.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("bad") + F.col("good"))), F.lit(0)).alias("present"),
-        F.try_divide(F.sum(F.col("bad") * (F.col("good_below") + F.col("good") / 2)),
-                     F.sum("bad").cast("double") * F.sum("good")).alias("auc"))
+def _ordered(values: pa.Array) -> np.ndarray:
+    """Integers in the order of some doubles: NULL lowest, NaN highest."""
+    x = values.fill_null(0.0).to_numpy(zero_copy_only=False) + 0.0  # no negative zero
+    x[np.isnan(x)] = np.nan
+    bits = x.view(np.int64)
+    out = bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
+    out[values.is_null().to_numpy(zero_copy_only=False)] = _MISSING
+    return out
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // max(size, 1) or 1}").astype(np.int64)
 
 
-def rank_correlations(long: DataFrame, ranked: DataFrame, group: str, record: str) -> DataFrame:
-    """Pearson correlation of mean ranks for every ordered pair of features of a group.
+_MISSING = np.iinfo(np.int64).min
+_BLOCK = pa.schema([("group", pa.string()), ("block", pa.int64()), ("position", pa.int32()), ("part", pa.int32()),
+                    ("size", pa.int32()), *[(c, pa.binary()) for c in ("values", "bad", "good", "codes")]])
+_RANKED = pa.schema([*list(_BLOCK)[:5], ("ranks", pa.binary()), *[(c, pa.int64()) for c in ("bad", "good", "present")],
+                     ("wins", pa.float64())])
+_PRODUCTS = pa.schema([("group", pa.string()), ("position", pa.int32()), ("other", pa.int32()), ("product", pa.float64())])
 
-    ``long`` and ``ranked`` name features by ``position``, and every record of a group has a row for
-    each.  Ranks are centred and scaled to (-1, 1), so one sum of products per pair is all that is
-    needed; each task adds up its own.  NULL where a feature is constant.
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.float64(): "double"}
+    return ", ".join(f"`{f.name}` {names.get(f.type, str(f.type))}" for f in schema)
+
+
+def _part_ends(rows: DataFrame, parts: int) -> dict[tuple[str, int], np.ndarray]:
+    """Values that cut each feature into parts of about equal numbers of rows, from some of the rows.
+
+    They only share out the work: any ends give the same ranks.
+    """
+    if parts < 2:
+        return {}
+    shares = [i / parts for i in range(1, parts)]
+    found = rows.sample(min(1.0, 2000 / RANK_ROWS), seed=1).select(
+        "group", F.posexplode("features").alias("position", "value")).groupBy("group", "position").agg(
+        F.percentile_approx("value", shares).alias("ends")).where(F.col("ends").isNotNull()).collect()
+    return {(r["group"], r["position"]): np.unique(_ordered(pa.array(r["ends"], pa.float64()))) for r in found}
+
+
+def _blocks(ends: dict[tuple[str, int], np.ndarray]):
+    """Stage that counts each feature's distinct values in a block of records, and keeps which record has which."""
+    def block_rows(table: pa.Table, group: str, block: int) -> Iterator[pa.RecordBatch]:
+        label = table.column("label").to_numpy()
+        flat = _ordered(pa.concat_arrays([c.flatten() for c in table.column("features").chunks]))
+        for position, column in enumerate(np.ascontiguousarray(flat.reshape(len(table), -1).T)):
+            values, codes = np.unique(column, return_inverse=True)
+            bad, good = (np.bincount(codes[label == k], minlength=len(values)) for k in (1, 0))
+            at = {"group": group, "block": block, "position": position}
+            cuts = [0, *np.searchsorted(values, ends.get((group, position), []), side="right").tolist(), len(values)]
+            rows = [at | {"part": i, "size": b - a, "values": values[a:b].tobytes(), "bad": _packed(bad[a:b]),
+                          "good": _packed(good[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            rows.append(at | {"part": -1, "size": len(codes), "codes": _packed(codes)})
+            yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK)
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[pa.RecordBatch]] = {}
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for group in pc.unique(batch.column("group")).to_pylist():
+                mine = held.setdefault(group, [])
+                mine.append(batch.filter(pc.equal(batch.column("group"), group)))
+                if sum(map(len, mine)) >= BLOCK_ROWS:
+                    yield from block_rows(pa.Table.from_batches(held.pop(group)), group, number)
+                    number += 1
+        for group, mine in held.items():
+            yield from block_rows(pa.Table.from_batches(mine), group, number)
+            number += 1
+    return make
+
+
+def _rank(table: pa.Table) -> pa.Table:
+    """Twice the mean rank of each block's values within one part of a feature, and the part's totals."""
+    rows = table.select(["group", "block", "position", "part", "size"]).to_pylist()
+    values, place = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in table.column("values")]),
+                              return_inverse=True)
+    bad, good = (np.bincount(place, np.concatenate([
+        _unpacked(v.as_py(), r["size"]) for v, r in zip(table.column(name), rows)]), len(values)).astype(np.int64)
+        for name in ("bad", "good"))
+    own = bad + good
+    ranks = (2 * np.cumsum(own) - own)[place]
+    end = 0
+    for row in rows:
+        row["ranks"] = _packed(ranks[end:end + row["size"]])
+        end += row["size"]
+    rows[0] |= {"bad": int(bad.sum()), "good": int(good.sum()), "present": int(own[values != _MISSING].sum()),
+                "wins": float((bad * (np.cumsum(good) - good / 2)).sum())}
+    return pa.Table.from_pylist(rows, schema=_RANKED)
+
+
+def _products(table: pa.Table) -> pa.Table:
+    """Sums of products of all features' ranks over one block of records."""
+    codes, ranks = {}, {}
+    for r in sorted(table.to_pylist(), key=lambda r: (r["position"], r["part"])):
+        if r["part"] < 0:
+            codes[r["position"]] = _unpacked(r["codes"], r["size"])
+        else:
+            ranks.setdefault(r["position"], []).append(
+                (_unpacked(r["ranks"], r["size"]) + 2 * r["below"] - r["records"]) / max(r["records"], 1))
+    x = np.stack([np.concatenate(ranks[i])[codes[i]] for i in sorted(codes)])
+    total = x @ x.T
+    position, other = np.indices(total.shape, np.int32)
+    return pa.table([pa.array([table.column("group")[0].as_py()] * total.size), position.ravel(), other.ravel(),
+                     total.ravel()], schema=_PRODUCTS)
+
+
+def rank_features(records: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """How well each feature's ranks separate the labels, and how they correlate, by group.
+
+    ``records`` has (group string, label, features array<double>), about ``size`` rows.  Returns (group,
+    position, present, auc), and (group, position, other, correlation) for every ordered pair of features.
+    Missing values rank lowest, equal ones share their mean rank; the correlation is Pearson's, NULL
+    where a feature is constant.
+
+    Records stay together in blocks.  Only a block's distinct values travel to be ranked, each feature's
+    in parts of neighbouring values, and only their ranks come back.
     """
-    sizes = ranked.where(F.col("position") == 0).groupBy(group).agg(F.sum(F.col("bad") + F.col("good")).alias("records"))
-    own, below = F.col("bad") + F.col("good"), F.col("bad_below") + F.col("good_below")
-    ranks = ranked.join(F.broadcast(sizes), group).select(
-        group, "position", "value", ((2 * below + own - F.col("records")) / F.col("records")).alias("rank"))
-    vectors = null_safe_join(long, ranks, [group, "position", "value"]).groupBy(group, record).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("position", "rank"))), lambda e: e["rank"]).alias("ranks"))
-
-    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[str, np.ndarray] = {}
-        for frame in frames:
-            for name, part in frame.groupby(group):
-                x = np.stack(part["ranks"].to_list())
-                sums[name] = sums.get(name, 0) + x.T @ x
-        for name, total in sums.items():
-            left, right = np.indices(total.shape)
-            yield pd.DataFrame({group: name, "position": left.ravel(), "other": right.ravel(),
-                                "product": total.ravel()})
-
-    total = vectors.select(group, "ranks").mapInPandas(
-        products, f"{group} string, position int, other int, product double") \
-        .groupBy(group, "position", "other").agg(F.sum("product").alias("product"))
-    # One row per pair of features from here on.
-    norms = total.where(F.col("position") == F.col("other")).select(
-        group, "position", F.sqrt("product").alias("norm"))
-    return total.join(norms, [group, "position"]).join(
-        norms.select(group, F.col("position").alias("other"), F.col("norm").alias("other_norm")), [group, "other"]) \
+    rows = records.select("group", F.col("label").cast("double"), F.col("features").cast("array<double>"))
+    ends = _part_ends(rows, size // RANK_ROWS + 1)
+    blocks = stage(rows.mapInArrow(_blocks(ends), _ddl(_BLOCK)), "feature_blocks")
+    ranked = stage(blocks.where("part >= 0").groupBy("group", "position", "part").applyInArrow(
+        _rank, _ddl(_RANKED)), "feature_ranks")
+    # One row per part of a feature.
+    feature = Window.partitionBy("group", "position")
+    before = feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranked.where(F.col("wins").isNotNull()).select(
+        "group", "position", "part", "bad", "good", "present", "wins",
+        F.coalesce(F.sum(F.col("bad") + F.col("good")).over(before), F.lit(0)).alias("below"),
+        F.coalesce(F.sum("good").over(before), F.lit(0)).alias("good_below"),
+        F.sum(F.col("bad") + F.col("good")).over(feature).alias("records"))
+    separation = parts.groupBy("group", "position").agg(
+        F.sum("present").alias("present"),
+        F.try_divide(F.sum(F.col("wins") + F.col("bad") * F.col("good_below")),
+                     F.sum("bad").cast("double") * F.sum("good")).alias("auc"))
+    placed = ranked.select("group", "block", "position", "part", "size", "ranks").join(
+        F.broadcast(parts.select("group", "position", "part", "below", "records")), ["group", "position", "part"])
+    total = (blocks.where("part < 0").select("group", "block", "position", "part", "size", "codes")
+             .unionByName(placed, allowMissingColumns=True).groupBy("group", "block").applyInArrow(_products, _ddl(_PRODUCTS))
+             .groupBy("group", "position", "other").agg(F.sum("product").alias("product")))
+    total = stage(total, "rank_products")  # one row per pair of features
+    norms = total.where(F.col("position") == F.col("other")).select("group", "position", F.sqrt("product").alias("norm"))
+    return separation, total.join(norms, ["group", "position"]).join(
+        norms.select("group", F.col("position").alias("other"), F.col("norm").alias("other_norm")), ["group", "other"]) \
         .where(F.col("position") != F.col("other")) \
-        .select(group, "position", "other",
+        .select("group", "position", "other",
                 F.try_divide("product", F.col("norm") * F.col("other_norm")).alias("correlation"))

@@ -52,16 +52,18 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ``auc`` ranks companies by the input, missing values lowest.  ``repeats`` is the input with an
     auc farther from 0.5 whose ranks correlate most with this one's.
     """
-    inputs = {"fin": CANDIDATES, "nofin": CANDIDATES}
     keys = ["segment", "position"]
-    long = _long(C.load_train(spark, data_dir), inputs, S.ID, S.LABEL)
-    ranked = DI.value_counts(long, keys, {"bad": F.col(S.LABEL) == 1, "good": F.col(S.LABEL) == 0})
+    records = C.load_train(spark, data_dir).select(
+        segment_column().alias("group"), F.col(S.LABEL).alias("label"),
+        F.array(*[_value(n) for n in CANDIDATES]).alias("features"))
+    separation, pairs = (found.withColumnRenamed("group", "segment") for found in DI.rank_features(
+        records, C.delivered_rows(spark, data_dir, test=False)))
     # One row per segment and candidate.
-    scores = _features(spark, inputs).join(DI.separation(ranked, keys), keys, "left").withColumn(
+    scores = _features(spark, {"fin": CANDIDATES, "nofin": CANDIDATES}).join(separation, keys, "left").withColumn(
         "gap", F.round(F.abs(F.col("auc") - 0.5), 9))
     others = scores.select("segment", F.col("position").alias("other"), F.col("feature").alias("other_feature"),
                            F.col("gap").alias("other_gap"))
-    pairs = DI.rank_correlations(long.drop(S.LABEL), ranked, "segment", S.ID).where(F.col("correlation").isNotNull())
+    pairs = pairs.where(F.col("correlation").isNotNull())
     better = (F.col("other_gap") > F.col("gap")) | (
         (F.col("other_gap") == F.col("gap")) & (F.col("other_feature") < F.col("feature")))
     closest = pairs.join(scores, keys).join(others, ["segment", "other"]).where(better).groupBy(*keys).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,32 @@ def test_decision_explanations_add_up_in_one_or_several_batches(spark, sf001):
     for a, b in zip(one, two):
         assert a[1] == pytest.approx(b[1]) and a[1][1] == 0.0
         assert a[2:] == pytest.approx(b[2:])
+
+
+def test_ranks_made_in_parts_match_whole_columns(spark, monkeypatch):
+    monkeypatch.setattr(DI, "RANK_ROWS", 60)
+    rng = np.random.default_rng(8)
+    size, inf = 400, float("inf")
+    # Made-up features: distinct values, many ties, both infinities and gaps, and a constant.
+    label = rng.integers(0, 2, size)
+    columns = [rng.normal(size=size) + label, rng.integers(-2, 3, size) * 1.0,
+               rng.choice([-inf, -1.0, 0.0, 2.5, inf, np.nan], size), np.ones(size)]
+    group = np.where(rng.random(size) < 0.7, "a", "b")
+    rows = [(str(g), int(y), [None if np.isnan(v) else float(v) for v in x])
+            for g, y, x in zip(group, label, zip(*columns))]
+    frame = spark.createDataFrame(rows, "group string, label int, features array<double>").repartition(3)
+    separation, correlations = DI.rank_features(frame, size)
+    separation = {(r["group"], r["position"]): (r["present"], r["auc"]) for r in separation.collect()}
+    correlations = {(r["group"], r["position"], r["other"]): r["correlation"] for r in correlations.collect()}
+    assert len(separation) == 8 and len(correlations) == 24
+    for g in "ab":
+        mine, y = group == g, label[group == g]
+        ranks = [pd.Series(c[mine]).rank(na_option="top").to_numpy() for c in columns]
+        for i, rank in enumerate(ranks):
+            bad, good = rank[y == 1], rank[y == 0]
+            auc = ((bad[:, None] > good).sum() + (bad[:, None] == good).sum() / 2) / len(bad) / len(good)
+            assert separation[g, i] == (np.isfinite(columns[i][mine]).sum() + np.isinf(columns[i][mine]).sum(),
+                                        pytest.approx(auc))
+            for j in set(range(4)) - {i}:
+                expected = None if 3 in (i, j) else pytest.approx(np.corrcoef(rank, ranks[j])[0, 1])
+                assert correlations[g, i, j] == expected
