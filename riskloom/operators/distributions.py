@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ranking import prefix_sums
+from riskloom.operators.stats import MISSING, ordered_codes
 from riskloom.session import stage
 
 #: Records whose features are kept together, and rows of a feature that one task ranks, about.
@@ -57,16 +58,6 @@ def distribution_distance(long: DataFrame, keys: list[str], first: Column, secon
                                      F.max(F.abs(share("first") - share("second"))).alias("distance"))
 
 
-def _ordered(values: pa.Array) -> np.ndarray:
-    """Integers in the order of some doubles: NULL lowest, NaN highest."""
-    x = values.fill_null(0.0).to_numpy(zero_copy_only=False) + 0.0  # no negative zero
-    x[np.isnan(x)] = np.nan
-    bits = x.view(np.int64)
-    out = bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
-    out[values.is_null().to_numpy(zero_copy_only=False)] = _MISSING
-    return out
-
-
 def _packed(counts: np.ndarray) -> bytes:
     """Counts in as few bytes each as the largest one needs."""
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
@@ -76,7 +67,6 @@ def _unpacked(packed: bytes, size: int) -> np.ndarray:
     return np.frombuffer(packed, f"u{len(packed) // max(size, 1) or 1}").astype(np.int64)
 
 
-_MISSING = np.iinfo(np.int64).min
 _BLOCK = pa.schema([("group", pa.string()), ("block", pa.int64()), ("position", pa.int32()), ("part", pa.int32()),
                     ("size", pa.int32()), *[(c, pa.binary()) for c in ("values", "bad", "good", "codes")]])
 _RANKED = pa.schema([*list(_BLOCK)[:5], ("ranks", pa.binary()), *[(c, pa.int64()) for c in ("bad", "good", "present")],
@@ -100,14 +90,14 @@ def _part_ends(rows: DataFrame, parts: int) -> dict[tuple[str, int], np.ndarray]
     found = rows.sample(min(1.0, 2000 / RANK_ROWS), seed=1).select(
         "group", F.posexplode("features").alias("position", "value")).groupBy("group", "position").agg(
         F.percentile_approx("value", shares).alias("ends")).where(F.col("ends").isNotNull()).collect()
-    return {(r["group"], r["position"]): np.unique(_ordered(pa.array(r["ends"], pa.float64()))) for r in found}
+    return {(r["group"], r["position"]): np.unique(ordered_codes(pa.array(r["ends"], pa.float64()))) for r in found}
 
 
 def _blocks(ends: dict[tuple[str, int], np.ndarray]):
     """Stage that counts each feature's distinct values in a block of records, and keeps which record has which."""
     def block_rows(table: pa.Table, group: str, block: int) -> Iterator[pa.RecordBatch]:
         label = table.column("label").to_numpy()
-        flat = _ordered(pa.concat_arrays([c.flatten() for c in table.column("features").chunks]))
+        flat = ordered_codes(pa.concat_arrays([c.flatten() for c in table.column("features").chunks]))
         for position, column in enumerate(np.ascontiguousarray(flat.reshape(len(table), -1).T)):
             values, codes = np.unique(column, return_inverse=True)
             bad, good = (np.bincount(codes[label == k], minlength=len(values)) for k in (1, 0))
@@ -148,7 +138,7 @@ def _rank(table: pa.Table) -> pa.Table:
     for row in rows:
         row["ranks"] = _packed(ranks[end:end + row["size"]])
         end += row["size"]
-    rows[0] |= {"bad": int(bad.sum()), "good": int(good.sum()), "present": int(own[values != _MISSING].sum()),
+    rows[0] |= {"bad": int(bad.sum()), "good": int(good.sum()), "present": int(own[values != MISSING].sum()),
                 "wins": float((bad * (np.cumsum(good) - good / 2)).sum())}
     return pa.Table.from_pylist(rows, schema=_RANKED)
 

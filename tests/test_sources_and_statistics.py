@@ -15,7 +15,7 @@ from riskloom import schema as S
 from riskloom.operators import stats
 from riskloom.operators.preprocess import Imputer, OneHotEncoder, RobustScaler
 from riskloom.operators.ranking import prefix_sums
-from riskloom.operators.stats import distributed_quantiles, most_frequent_values
+from riskloom.operators.stats import distributed_quantiles, most_frequent_values, wide_quantiles
 from riskloom.plans import features, preprocess, training
 from riskloom.sources import company as C
 from riskloom.streaming import monitor, scoring
@@ -86,6 +86,23 @@ def test_quantiles_sort_few_values(spark, monkeypatch):
     assert 6 <= ranked[0] < 400
 
 
+def test_quantiles_of_wide_rows_move_no_values(spark):
+    rng = np.random.default_rng(4)
+    inf, size = float("inf"), 900
+    # Made-up columns: distinct values, ties with gaps, close values, infinities, nothing.
+    columns = {"a": rng.normal(size=size) * 10.0 ** rng.integers(-9, 9, size),
+               "b": np.where(rng.random(size) < 0.3, np.nan, rng.integers(-3, 4, size)),
+               "c": 1 + rng.permutation(size) * 1e-13, "d": rng.choice([-inf, 0.0, inf], size), "e": np.full(size, np.nan)}
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*columns.values())]
+    frame = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(4)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
+    found = wide_quantiles(frame, list(columns), probs)
+    for name in "abc":
+        present = columns[name][~np.isnan(columns[name])]
+        assert found[name] == pytest.approx(np.quantile(present, probs).tolist(), rel=1e-15, abs=1e-300)
+    assert found["d"] == [-inf, -inf, -inf, 0.0, inf, inf] and found["e"] is None
+
+
 def test_most_frequent_takes_the_smallest_on_ties(spark):
     df = spark.createDataFrame([(1.0, 4.0), (2.0, None), (2.0, 3.0), (1.0, None), (None, 3.0)], "x double, y double")
     assert {r[0]: r[1] for r in most_frequent_values(df, ["x", "y"]).collect()} == {"x": 1.0, "y": 3.0}
